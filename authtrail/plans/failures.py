@@ -140,3 +140,20 @@ def source_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     valid = rg.valid_logins(t.login_capture, t.databases, t.rules)
     reg = rg.registry_rebuild(valid, extra_aggs={"n_rows": F.count("*")})
     return rp.source_activity_summary(t.login_capture, t.failure_capture, reg, ledger_rows(spark, root))
+
+
+# Reference SQL (DuckDB over the same tables), used by the tests. The key is the
+# SHA-256 of the length-prefixed fields joined by '|', as the job computes it.
+
+FAILURE_EVENT_KEYS_SQL = """
+SELECT source_id, file_name, file_offset, event_data,
+       sha256(concat_ws('|',
+         coalesce(CAST(length(source_id) AS VARCHAR) || ':' || source_id, '~'),
+         coalesce(CAST(length(file_name) AS VARCHAR) || ':' || file_name, '~'),
+         coalesce(CAST(length(CAST(file_offset AS VARCHAR)) AS VARCHAR) || ':' || CAST(file_offset AS VARCHAR), '~'),
+         coalesce(CAST(length(event_data) AS VARCHAR) || ':' || event_data, '~'))) AS event_key,
+       count(*) AS n_copies
+FROM failure_capture
+WHERE event_data IS NOT NULL
+GROUP BY source_id, file_name, file_offset, event_data
+"""

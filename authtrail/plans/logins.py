@@ -197,3 +197,10 @@ def ordered_candidates(spark: SparkSession, root: str) -> DataFrame:
 def newest_events(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     """The newest raw login events."""
     return rp.newest_events(_t(spark, root).login_capture, n)
+
+
+# Reference SQL (DuckDB over the same tables), used by the tests.
+
+EVENT_LOG_SCAN_SQL = """
+SELECT source_id, file_name, file_offset, timestamp_utc, event_data FROM login_capture
+"""

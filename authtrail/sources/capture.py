@@ -25,9 +25,23 @@ def event_log_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return reader.format(fmt).load(path).select(*RAW_COLUMNS)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the session's parallelism).
+
+    Parsing payloads is the costly step and runs per scan split. A capture of many
+    files already has many splits and is left alone; a capture held in a few large
+    row groups would otherwise be parsed by a few tasks, so its rows are dealt out
+    round-robin first.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_capture(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One capture table (``login_capture`` or ``failure_capture``) of a table folder."""
-    return event_log_scan(spark, _table_path(root, table))
+    return spread(event_log_scan(spark, _table_path(root, table)))
 
 
 def read_databases(spark: SparkSession, root: str) -> DataFrame:
