@@ -94,13 +94,12 @@ def resolve_database(events: DataFrame, databases: DataFrame) -> DataFrame:
     """Add ``db_name`` from the event's server catalog; unknown or null ids give null.
 
     The catalog holds one row per (source_id, database_id), so each event keeps exactly
-    one row. Spark broadcasts the catalog when its size allows and otherwise shuffles.
+    one row (copies of a catalog row are reduced to one first). Spark broadcasts the
+    catalog when its size allows and otherwise shuffles.
     """
-    catalog = databases.select(
-        F.col("source_id").alias("_db_source"),
-        F.col("database_id").alias("_db_id"),
-        F.col("db_name"),
-    )
+    catalog = databases.groupBy(
+        F.col("source_id").alias("_db_source"), F.col("database_id").alias("_db_id")
+    ).agg(F.min("db_name").alias("db_name"))
     cond = (F.col("source_id") == F.col("_db_source")) & (F.col("database_id") == F.col("_db_id"))
     return events.join(catalog, cond, "left").drop("_db_source", "_db_id")
 

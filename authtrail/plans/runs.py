@@ -90,11 +90,13 @@ def _record_bookmarks(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Append the batch's marks, apply retention, write bookmark version ``run``.
 
-    Returns (bookmarks after, marks added, marks purged).
+    Retention applies to this tracker's marks only; other trackers' rows are kept as
+    they are. Returns (bookmarks after, marks added, marks purged).
     """
+    mine = F.col("tracker") == F.lit(tracker)
     appended = bm.bookmark_append(marks, batch, tracker).persist(StorageLevel.MEMORY_AND_DISK)
     added = appended.join(marks.select("source_id", "tracker", "timestamp_utc"), ["source_id", "tracker", "timestamp_utc"], "left_anti")
-    kept = bm.bookmark_retention(appended, now)
+    kept = bm.bookmark_retention(appended.filter(mine), now).unionByName(appended.filter(~mine))
     after = stores.bookmarks.write(kept, run)
     purged = appended.join(after.select("source_id", "tracker", "timestamp_utc"), ["source_id", "tracker", "timestamp_utc"], "left_anti")
     return after, added, purged

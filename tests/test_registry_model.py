@@ -40,3 +40,22 @@ def test_quarantine_and_daily_counts_match_model(spark, folder):
     assert login_jobs.quarantine_logins(spark, root).count() == len(rejects)
     assert login_jobs.first_login_per_day(spark, root).count() == len(model.daily(valid))
     assert login_jobs.identity_fingerprint(spark, root).count() == len(valid)
+
+
+LEDGER_TEXT = ["source_id", "host_name", "program_name", "db_name", "nt_user_name", "login_name",
+               "original_login_name", "client_net_address", "failed_at", "event_data"]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_ledger_matches_model(spark, folder):
+    from authtrail.plans import failures as failure_jobs
+    import collections
+
+    root = data_dir(folder)
+    rows, rejects = model.ledger(_rows(root, "failure_capture"), _rows(root, "server_databases"))
+    got = failure_jobs.ledger_backfill(spark, root).collect()
+    want = collections.Counter(tuple(r[c] for c in LEDGER_TEXT) for r in rows)
+    have = collections.Counter(tuple(r[c] for c in LEDGER_TEXT) for r in got)
+    assert want == have
+    assert all(r.event_date == r.failed_at.date() and len(r.event_key) == 64 for r in got)
+    assert failure_jobs.quarantine_failures(spark, root).count() == rejects
