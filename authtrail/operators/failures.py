@@ -117,6 +117,7 @@ def classify_failures(raw: DataFrame, databases: DataFrame) -> DataFrame:
         F.col("session_nt_username").alias("original_login_name"),
         _first_match(F.col("message"), CLIENT_ADDRESS_PATTERN).alias("client_net_address"),
         F.col("event_timestamp").alias("failed_at"),
+        "message",
     )
     checks = value_checks(FAILURE_NAME_CHECKS, not_null=["failed_at"])
     reasons = F.coalesce(
@@ -127,6 +128,16 @@ def classify_failures(raw: DataFrame, databases: DataFrame) -> DataFrame:
     return rows.withColumn("reasons", reasons)
 
 
+#: The reason of a failed-login message: the first sentence after "Reason: " (any
+#: further diagnostic detail is left out, so one reason gives one group).
+REASON_PATTERN = r"Reason: (.+?\.)(?=\s|$)"
+
+
+def failure_reason(message: Column) -> Column:
+    """Reason text of a failed-login message; null when it states none."""
+    return _first_match(message, REASON_PATTERN)
+
+
 def ledger_rows(valid_failures: DataFrame) -> DataFrame:
     """Ledger columns of valid failures: adds ``event_date`` and ``event_key``."""
     return with_event_key(valid_failures.withColumn("event_date", F.to_date("failed_at"))).select(*LEDGER_COLUMNS)

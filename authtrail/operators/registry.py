@@ -38,6 +38,11 @@ def identity_key_column() -> Column:
     return identity_key(*[F.col(c) for c in ["source_id", *IDENTITY_TEXT, "is_dac"]])
 
 
+def identity_fingerprint(df: DataFrame) -> DataFrame:
+    """Add ``identity_key``: SHA-256 of the server, the six folded identity texts and the DAC flag."""
+    return df.withColumn("identity_key", identity_key_column())
+
+
 def classify_logins(
     raw: DataFrame,
     databases: DataFrame,

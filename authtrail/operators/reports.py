@@ -180,3 +180,33 @@ def source_activity_summary(
         F.min("first_event").alias("first_event"),
         F.max("last_event").alias("last_event"),
     )
+
+
+def failures_by_reason(failures_with_message: DataFrame) -> DataFrame:
+    """Failed logins per server and stated reason, with distinct login names and addresses.
+
+    Tells locked or expired accounts apart from bad passwords and unknown logins.
+    """
+    from authtrail.operators.failures import failure_reason
+
+    rows = failures_with_message.withColumn("reason", failure_reason(F.col("message")))
+    return rows.groupBy("source_id", "reason").agg(
+        F.count("*").alias("n_failures"),
+        F.count_distinct("login_name").alias("n_login_names"),
+        F.count_distinct("client_net_address").alias("n_client_addresses"),
+        F.min("failed_at").alias("first_failed"),
+        F.max("failed_at").alias("last_failed"),
+    )
+
+
+def client_address_daily_spread(ledger: DataFrame) -> DataFrame:
+    """Per client address and day: failures, distinct servers and distinct login names.
+
+    One address failing on many servers under many names in a day is spraying
+    guesses across the fleet.
+    """
+    return ledger.groupBy("client_net_address", "event_date").agg(
+        F.count("*").alias("n_failures"),
+        F.count_distinct("source_id").alias("n_sources"),
+        F.count_distinct("login_name").alias("n_login_names"),
+    )

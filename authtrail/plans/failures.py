@@ -157,3 +157,17 @@ FROM failure_capture
 WHERE event_data IS NOT NULL
 GROUP BY source_id, file_name, file_offset, event_data
 """
+
+
+def failures_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Failed logins per server and stated reason (locked, expired, bad password...)."""
+    from authtrail.operators.quality import split
+
+    t = _t(spark, root)
+    valid, _ = split(fl.classify_failures(t.failure_capture, t.databases), F.col("category") == F.lit("failure"))
+    return rp.failures_by_reason(valid)
+
+
+def client_address_daily_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per client address and day: failures, servers and login names."""
+    return rp.client_address_daily_spread(ledger_rows(spark, root))

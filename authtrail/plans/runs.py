@@ -73,7 +73,7 @@ def _counts(df: DataFrame, stage: str) -> DataFrame:
     return df.groupBy("source_id").agg(F.count("*").alias("n_rows")).withColumn("stage", F.lit(stage))
 
 
-def _metrics(sources: DataFrame, stages: list[str], parts: list[DataFrame]) -> DataFrame:
+def run_metrics(sources: DataFrame, stages: list[str], parts: list[DataFrame]) -> DataFrame:
     """One row per source and stage, zero counts included (stages are exploded, not joined)."""
     grid = sources.select("source_id", F.explode(F.array(*[F.lit(s) for s in stages])).alias("stage"))
     counted = parts[0]
@@ -130,7 +130,7 @@ def run_login_tracker(
     else:
         after, added, purged = marks, marks.limit(0), marks.limit(0)
     changes = upserted.filter(F.col("change").isNotNull())
-    metrics = _metrics(
+    metrics = run_metrics(
         raw.select("source_id").distinct(),
         LOGIN_STAGES,
         [
@@ -170,7 +170,7 @@ def run_failure_tracker(
         after, added, purged = _record_bookmarks(stores, run, marks, batch, "failures", now)
     else:
         after, added, purged = marks, marks.limit(0), marks.limit(0)
-    metrics = _metrics(
+    metrics = run_metrics(
         raw.select("source_id").distinct(),
         FAILURE_STAGES,
         [

@@ -77,3 +77,16 @@ def test_ledger_replay_check_prunes_by_date(spark):
     plan = fl.ledger_new_rows(store.read(), fl.ledger_backfill_rows(raw_rows(spark, [row]), databases(spark)))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "event_date" in text and "Cartesian" not in text
+
+
+def test_failure_reason_is_first_sentence(spark):
+    from authtrail.operators.failures import failure_reason
+
+    msgs = [
+        "Login failed for user 'a'. Reason: The account is locked out. [CLIENT: 10.0.0.1]",
+        "Login failed for user 'a'. Reason: The account is locked out. Additional diagnostic detail: x. [CLIENT: 10.0.0.1]",
+        "Login failed for user 'a'.",
+    ]
+    df = spark.createDataFrame([(m,) for m in msgs], "message string")
+    got = [r.r for r in df.select(failure_reason(df.message).alias("r")).collect()]
+    assert got == ["The account is locked out.", "The account is locked out.", None]
