@@ -157,10 +157,13 @@ def ledger_backfill_rows(raw: DataFrame, databases: DataFrame) -> DataFrame:
 def ledger_new_rows(ledger: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch rows whose ``event_key`` the stored ledger lacks; repeats within the batch kept.
 
-    The join also matches on ``event_date`` (a function of the key's event), which lets
-    Spark prune the stored ledger to the batch's dates.
+    ``event_date`` is a function of the keyed event, so only the stored partitions of
+    the batch's dates can hold a match: the ledger is first semi-joined with those
+    dates (a handful of rows), which lets Spark prune its partitions at run time, and
+    then anti-joined on (event_date, event_key).
     """
-    stored = ledger.select("event_date", "event_key")
+    dates = batch.select("event_date").distinct()
+    stored = ledger.select("event_date", "event_key").join(dates, "event_date", "left_semi")
     return batch.join(stored, ["event_date", "event_key"], "left_anti").select(*LEDGER_COLUMNS)
 
 

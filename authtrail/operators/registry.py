@@ -192,6 +192,21 @@ def registry_rebuild(valid: DataFrame, extra_aggs: dict[str, Column] | None = No
     )
 
 
+def registry_from_daily(daily: DataFrame) -> DataFrame:
+    """The registry from daily candidates (equal to ``registry_rebuild`` of their valid rows).
+
+    Daily candidates are far fewer than logins; use this when the candidates are
+    computed anyway, so the logins are parsed and shuffled once.
+    """
+    batch = _batch_per_identity(daily)
+    return batch.select(
+        *[F.col(f"b_first.{c}").alias(c) for c in _SPELLED],
+        F.col("b_first.event_timestamp").alias("first_seen"),
+        F.col("b_last.ts").alias("last_active"),
+        "identity_key",
+    )
+
+
 def _batch_per_identity(daily: DataFrame) -> DataFrame:
     """Per identity of a batch of daily candidates: earliest row and latest day's login."""
     first = F.min(F.struct(*[F.col(c) for c in ["event_timestamp", "file_name", "file_offset", *_SPELLED]]))
@@ -240,13 +255,7 @@ def refresh_last_active(registry: DataFrame, daily: DataFrame) -> DataFrame:
 def new_identities(daily: DataFrame, registry: DataFrame) -> DataFrame:
     """One registry row per batch identity the registry lacks (even with several days)."""
     fresh = daily.join(registry.select("identity_key"), "identity_key", "left_anti")
-    batch = _batch_per_identity(fresh)
-    return batch.select(
-        *[F.col(f"b_first.{c}").alias(c) for c in _SPELLED],
-        F.col("b_first.event_timestamp").alias("first_seen"),
-        F.col("b_last.ts").alias("last_active"),
-        "identity_key",
-    )
+    return registry_from_daily(fresh)
 
 
 def registry_upsert(registry: DataFrame, daily: DataFrame) -> DataFrame:
@@ -281,18 +290,20 @@ def fingerprint_audit(daily: DataFrame, registry: DataFrame) -> DataFrame:
         *_SPELLED,
         "first_seen",
         F.col("identity_key").alias("stored_key"),
-        identity_key_column().alias("_match"),
-    )
+        identity_key_column().alias("match_key"),
+    ).alias("r")
     cand = daily.select(
-        F.col("identity_key").alias("_match"),
+        F.col("identity_key").alias("match_key"),
         F.col("identity_key").alias("candidate_key"),
-        F.col("event_timestamp"),
-        *[fold(F.col(c)).alias(f"_c_{c}") for c in IDENTITY_TEXT],
-        F.col("source_id").alias("_c_source_id"),
-        F.col("is_dac").alias("_c_is_dac"),
-    )
-    cond = [reg["_match"] == cand["_match"], reg["source_id"] == cand["_c_source_id"], reg["is_dac"] == cand["_c_is_dac"]]
-    cond += [fold(reg[c]) == cand[f"_c_{c}"] for c in IDENTITY_TEXT]
-    cond += [reg["first_seen"] <= cand["event_timestamp"], reg["stored_key"] != cand["candidate_key"]]
+        F.col("event_timestamp").alias("candidate_time"),
+        *[fold(F.col(c)).alias(f"c_{c}") for c in IDENTITY_TEXT],
+        F.col("source_id").alias("c_source_id"),
+        F.col("is_dac").alias("c_is_dac"),
+    ).alias("c")
+    r, c = (lambda n: F.col(f"r.{n}")), (lambda n: F.col(f"c.{n}"))
+    cond = [r("match_key") == c("match_key"), r("source_id") == c("c_source_id"), r("is_dac") == c("c_is_dac")]
+    cond += [fold(r(n)) == c(f"c_{n}") for n in IDENTITY_TEXT]
+    cond += [r("first_seen") <= c("candidate_time"), r("stored_key") != c("candidate_key")]
     j = reg.join(cand, cond, "inner")
-    return j.select(*[reg[c] for c in _SPELLED], reg["first_seen"], cand["event_timestamp"])
+    return j.select(*[r(n).alias(n) for n in _SPELLED], r("first_seen").alias("first_seen"),
+                    c("candidate_time").alias("event_timestamp"))

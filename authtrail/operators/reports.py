@@ -138,10 +138,11 @@ def heavy_client_hosts(valid: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Client hosts (folded) sending at least ``min_share`` of all valid logins.
 
     Counts per host are combined on the map side, so the hot host costs one row per
-    task; the total is a scalar subquery over the same rows.
+    task; the total is a scalar subquery over the per-host counts, whose shuffle Spark
+    reuses.
     """
-    total = valid.select(F.count("*")).scalar()
     per_host = valid.groupBy(fold(F.col("host_name")).alias("host_name")).agg(F.count("*").alias("n"))
+    total = per_host.select(F.sum("n")).scalar()
     shares = per_host.select("host_name", (F.col("n") / total).cast("double").alias("share_approx"))
     return shares.filter(F.col("share_approx") >= min_share)
 

@@ -241,9 +241,22 @@ SPLIT_AT = dt.datetime(2026, 10, 16)
 REPLAY_FROM = dt.datetime(2026, 10, 12)
 
 
+def _is_midnight(t: dt.datetime) -> bool:
+    return t == dt.datetime.combine(t.date(), dt.time())
+
+
 def _registry_and_batch(spark: SparkSession, root: str, split_at: dt.datetime, replay_from: dt.datetime):
+    """Registry of valid logins before ``split_at``; daily candidates from ``replay_from`` on.
+
+    When both bounds are midnights, whole days fall on either side, so both come from
+    one set of daily candidates and the logins are parsed once.
+    """
     t = Tables(spark, root)
     valid = rg.valid_logins(t.login_capture, t.databases, t.rules)
+    if _is_midnight(split_at) and _is_midnight(replay_from):
+        daily = rg.first_login_per_day(valid)
+        registry = rg.registry_from_daily(daily.filter(F.col("event_timestamp") < F.lit(split_at)))
+        return registry, daily.filter(F.col("event_timestamp") >= F.lit(replay_from))
     registry = rg.registry_rebuild(valid.filter(F.col("event_timestamp") < F.lit(split_at)))
     daily = rg.first_login_per_day(valid.filter(F.col("event_timestamp") >= F.lit(replay_from)))
     return registry, daily
@@ -287,13 +300,13 @@ def fingerprint_audit(spark: SparkSession, root: str) -> DataFrame:
     Keys of registry rows whose host name ends in 7 are reversed, which must be found.
     """
     t = Tables(spark, root)
-    valid = rg.valid_logins(t.login_capture, t.databases, t.rules)
-    registry = rg.registry_rebuild(valid)
+    daily = rg.first_login_per_day(rg.valid_logins(t.login_capture, t.databases, t.rules))
+    registry = rg.registry_from_daily(daily)
     drifted = registry.withColumn(
         "identity_key",
         F.when(F.lower(F.col("host_name")).endswith("7"), F.reverse("identity_key")).otherwise(F.col("identity_key")),
     )
-    return rg.fingerprint_audit(rg.first_login_per_day(valid), drifted)
+    return rg.fingerprint_audit(daily, drifted)
 
 
 def daily_registry_replay(spark: SparkSession, root: str) -> DataFrame:

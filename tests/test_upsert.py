@@ -75,3 +75,17 @@ def test_retried_runs_lose_and_double_nothing(spark):
     ledger = runs.track_failures(spark, root)
     replayed = runs.failure_run_replay(spark, root)
     assert ledger.exceptAll(replayed).count() == 0 and replayed.exceptAll(ledger).count() == 0
+
+
+def test_registry_from_daily_equals_rebuild(spark):
+    valid = login_jobs.valid_login_rows(spark, data_dir("odd"))
+    a, b = rg.registry_from_daily(rg.first_login_per_day(valid)), rg.registry_rebuild(valid)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_upsert_split_off_midnight_matches_too(spark):
+    root = data_dir("odd")
+    split, start = dt.datetime(2026, 10, 16, 7, 30), dt.datetime(2026, 10, 12, 13, 0)
+    upserted = rg.registry_upsert(*runs._registry_and_batch(spark, root, split, start))
+    full = login_jobs.registry_rebuild(spark, root)
+    assert upserted.exceptAll(full).count() == 0 and full.exceptAll(upserted).count() == 0
