@@ -45,16 +45,19 @@ def capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     """Capture exports under ``path`` as a stream with the fixed raw schema.
 
     ``path`` is a folder (new files are picked up as they land) or a single file.
+    A single file is one scan split, so its rows are dealt out round-robin to the
+    session's parallelism before parsing; a folder of exports is read as it is.
     """
     reader = spark.readStream.schema(RAW)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet") and not path.endswith("/"):
-        # A single file: streaming sources need a folder as base path, so the file is
-        # matched by a glob under its own folder.
+        # Streaming sources need a folder as base path, so the file is matched by a
+        # glob under its own folder.
         parent, name = os.path.split(path.rstrip("/"))
         reader = reader.option("basePath", parent)
-        path = f"{parent}/{name[:-1]}[{name[-1]}]"
+        glob = f"{parent}/{name[:-1]}[{name[-1]}]"
+        return reader.parquet(glob).repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 
