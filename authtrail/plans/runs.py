@@ -94,11 +94,12 @@ def _record_bookmarks(
     they are. Returns (bookmarks after, marks added, marks purged).
     """
     mine = F.col("tracker") == F.lit(tracker)
-    appended = bm.bookmark_append(marks, batch, tracker).persist(StorageLevel.MEMORY_AND_DISK)
-    added = appended.join(marks.select("source_id", "tracker", "timestamp_utc"), ["source_id", "tracker", "timestamp_utc"], "left_anti")
+    key = ["source_id", "tracker", "timestamp_utc"]
+    appended = bm.bookmark_append(marks, batch, tracker)
     kept = bm.bookmark_retention(appended.filter(mine), now).unionByName(appended.filter(~mine))
     after = stores.bookmarks.write(kept, run)
-    purged = appended.join(after.select("source_id", "tracker", "timestamp_utc"), ["source_id", "tracker", "timestamp_utc"], "left_anti")
+    added = appended.join(marks.select(*key), key, "left_anti")
+    purged = appended.join(after.select(*key), key, "left_anti")
     return after, added, purged
 
 
@@ -143,6 +144,9 @@ def run_login_tracker(
             _counts(changes.filter(F.col("change") == "inserted"), "inserted"),
         ],
     )
+    metrics = write_table(metrics, f"{stores.folder}/metrics/logins/run={run:08d}")
+    for cached in (batch, classified, upserted):
+        cached.unpersist()
     return RunResult(registry, rejects, after, metrics)
 
 
@@ -182,6 +186,9 @@ def run_failure_tracker(
             _counts(new_rows, "inserted"),
         ],
     )
+    metrics = write_table(metrics, f"{stores.folder}/metrics/failures/run={run:08d}")
+    for cached in (batch, classified):
+        cached.unpersist()
     return RunResult(stores.ledger.read(), rejects, after, metrics)
 
 
