@@ -199,3 +199,30 @@ def legacy_round(t):
 
 def sha(*parts):
     return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()
+
+
+LOGIN_FIELDS = ["client_hostname", "client_app_name", "username", "nt_username", "session_nt_username"]
+
+
+def shred(raw, kind):
+    """Typed rows of one event kind, field by field, as the shredding jobs define them."""
+    out = []
+    for r in raw:
+        ok, root = parse(r["event_data"])
+        if not ok or root.get("name") != kind:
+            continue
+        row = dict(r)
+        for a in LOGIN_FIELDS:
+            row[a] = _first(root, "action", a)
+        row["database_id"] = _int(_first(root, "action", "database_id"))
+        row["event_timestamp"] = parse_ts(root.get("timestamp"))
+        if kind == "login":
+            row["is_dac"] = _first(root, "data", "is_dac")
+            row["is_cached"] = _first(root, "data", "is_cached")
+        else:
+            for n in ["error_number", "severity", "state"]:
+                row[n] = _int(_first(root, "data", n))
+            row["message"] = _first(root, "data", "message")
+            row["destination"] = _first(root, "data", "destination", "text")
+        out.append(row)
+    return out
