@@ -8,7 +8,8 @@ retry: the retry reads the same rows, and both the registry upsert and the ledge
 append are idempotent.
 
 A run's number is the bookmark version it will write. A retried run gets the same
-number, reads the registry version below it and overwrites its own.
+number, reads the registry version below it and writes a new attempt of its own
+version, which readers then prefer; nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from authtrail.schemas import (
     REGISTRY_SCHEMA,
     REJECT_COLUMNS,
 )
-from authtrail.sources.store import LedgerStore, VersionedTable, run_folder, write_table
+from authtrail.sources.store import Attempts, LedgerStore, VersionedTable, run_folder, write_table
 
 DEFAULT_NOW = dt.datetime(2026, 10, 21, 0, 30)
 LOGIN_STAGES = ["purged", "read", "bookmarked", "staged", "rejected", "updated", "inserted"]
@@ -61,7 +62,11 @@ class TrackerStores:
         self.ledger = LedgerStore(spark, f"{self.folder}/ledger", LEDGER_SCHEMA)
 
     def rejects_path(self, tracker: str, run: int) -> str:
-        return f"{self.folder}/rejects/{tracker}/run={run:08d}"
+        return Attempts(self.spark, f"{self.folder}/rejects/{tracker}", "run=").new_path(run)
+
+    def run_path(self, kind: str, run: int) -> str:
+        """A new folder for one attempt of run ``run``'s ``kind`` output (metrics, staging)."""
+        return Attempts(self.spark, f"{self.folder}/{kind}", "run=").new_path(run)
 
     def seed_bookmarks(self, marks: DataFrame) -> None:
         """Start the bookmark log from an existing one (version 1)."""
@@ -144,7 +149,7 @@ def run_login_tracker(
             _counts(changes.filter(F.col("change") == "inserted"), "inserted"),
         ],
     )
-    metrics = write_table(metrics, f"{stores.folder}/metrics/logins/run={run:08d}")
+    metrics = write_table(metrics, stores.run_path("metrics/logins", run))
     for cached in (batch, classified, upserted):
         cached.unpersist()
     return RunResult(registry, rejects, after, metrics)
@@ -167,7 +172,7 @@ def run_failure_tracker(
     valid, rejects = split(classified, F.col("category") == F.lit("failure"))
     rejects = write_table(rejects.select(*REJECT_COLUMNS), stores.rejects_path("failures", run))
     new_rows = fl.ledger_new_rows(stores.ledger.read(), fl.ledger_rows(valid))
-    new_rows = write_table(new_rows, f"{stores.folder}/staging/failures/run={run:08d}")
+    new_rows = write_table(new_rows, stores.run_path("staging/failures", run))
     stores.ledger.append(new_rows)
 
     if write_bookmarks:
@@ -186,7 +191,7 @@ def run_failure_tracker(
             _counts(new_rows, "inserted"),
         ],
     )
-    metrics = write_table(metrics, f"{stores.folder}/metrics/failures/run={run:08d}")
+    metrics = write_table(metrics, stores.run_path("metrics/failures", run))
     for cached in (batch, classified):
         cached.unpersist()
     return RunResult(stores.ledger.read(), rejects, after, metrics)

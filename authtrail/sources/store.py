@@ -2,10 +2,11 @@
 
 Plain Parquet cannot be updated in place, and overwriting a table that is being read
 fails. So mutable tables are *versioned snapshots*: version ``n`` lives in
-``<path>/v=<n>`` and counts only once Spark's commit has written its ``_SUCCESS``
-marker. Readers take the highest committed version, and a run that is retried writes
-the same version number again, reading a version below its own. One writer per
-table is assumed.
+``<path>/v=<n>_<attempt>`` and counts only once Spark's commit has written its
+``_SUCCESS`` marker. Readers take the highest committed version (and of a version,
+its latest committed attempt). A run that is retried writes a new attempt of the
+same version number, reading a version below its own. Nothing is overwritten or
+deleted. One writer per table is assumed.
 
 The ledger is append-only and partitioned by ``event_date``.
 
@@ -56,6 +57,49 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+class Attempts:
+    """Numbered outputs (table versions, stream batches) that are never overwritten.
+
+    Output ``n`` is written to ``<path>/<prefix><n>_<attempt>``, a folder no earlier
+    attempt used, and counts once Spark's commit has written its ``_SUCCESS`` marker.
+    A retried or re-run output is a second attempt of the same number; readers take
+    the most recently committed attempt of each number. Nothing is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, prefix: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.prefix = prefix
+
+    def new_path(self, number: int) -> str:
+        return f"{self.path}/{self.prefix}{number:08d}_{uuid.uuid4().hex[:12]}"
+
+    def committed(self) -> dict[int, str]:
+        """Number -> path of its most recently committed attempt (one folder listing)."""
+        fs, jpath = _fs(self.spark, self.path)
+        if not fs.exists(jpath):
+            return {}
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        chosen: dict[int, tuple[int, str]] = {}
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if not (status.isDirectory() and name.startswith(self.prefix)):
+                continue
+            marker = hadoop_path(status.getPath(), "_SUCCESS")
+            if not fs.exists(marker):
+                continue
+            number = int(name[len(self.prefix):].split("_", 1)[0])
+            stamp = fs.getFileStatus(marker).getModificationTime()
+            if number not in chosen or stamp >= chosen[number][0]:
+                chosen[number] = (stamp, status.getPath().toString())
+        return {n: p for n, (_, p) in chosen.items()}
+
+    def write(self, df: DataFrame, number: int) -> str:
+        path = self.new_path(number)
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+
 class VersionedTable:
     """A table kept as numbered snapshot versions under one folder."""
 
@@ -63,22 +107,11 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:08d}"
+        self.attempts = Attempts(spark, self.path, "v=")
 
     def committed_versions(self) -> list[int]:
         """Versions whose write completed, in ascending order (a folder listing)."""
-        fs, jpath = _fs(self.spark, self.path)
-        if not fs.exists(jpath):
-            return []
-        found = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[2:]))
-        return sorted(found)
+        return sorted(self.attempts.committed())
 
     def latest_version(self, below: int | None = None) -> int | None:
         versions = [v for v in self.committed_versions() if below is None or v < below]
@@ -86,16 +119,17 @@ class VersionedTable:
 
     def read(self, version: int | None = None, below: int | None = None) -> DataFrame:
         """A committed version (the latest, or the latest below ``below``); empty if none."""
+        committed = self.attempts.committed()
         if version is None:
             version = self.latest_version(below=below)
-        if version is None:
+        if version is None or version not in committed:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(version))
+        return self.spark.read.schema(self.schema).parquet(committed[version])
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as ``version`` (replacing a failed or retried attempt); read it back."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(version))
-        return self.read(version)
+        """Write ``df`` as a new attempt of ``version`` and read it back."""
+        path = self.attempts.write(df.select(*self.schema.fieldNames()), version)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def next_version(self) -> int:
         latest = self.latest_version()
@@ -126,8 +160,8 @@ class LedgerStore:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a complete table and return it read back, which also cuts the lineage."""
-    writer = df.write.mode("overwrite")
+    """Write a complete table to a new path and return it read back (cutting the lineage)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -71,7 +71,7 @@ def alerts_stream_run(spark: SparkSession, root: str, folder: str, trigger: dict
     q = sq.start_new_identity_alerts(sq.valid_login_stream(raw, t.databases, t.rules), f"{folder}/alerts",
                                      f"{folder}/checkpoint", trigger)
     q.awaitTermination()
-    return spark.read.parquet(f"{folder}/alerts").select("source_id", *IDENTITY_TEXT, "is_dac", "first_seen")
+    return sq.read_alerts(spark, f"{folder}/alerts").select("source_id", *IDENTITY_TEXT, "is_dac", "first_seen")
 
 
 def stream_new_identity_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 * The registry stream applies one replay-safe upsert per micro-batch in
   ``foreachBatch``; micro-batch ``n`` writes registry version ``n + 1`` and reads the
-  version below its own, so a batch re-run after a restart overwrites its own output.
+  version below its own, so a batch re-run after a restart writes a new attempt of
+  the same version instead of applying its rows twice.
 * The ledger stream is stateless and writes to a checkpointed file sink, which
   commits each micro-batch exactly once.
 * Daily first logins and hourly failure counts use event-time windows with
@@ -31,7 +32,7 @@ from authtrail.operators import registry as rg
 from authtrail.operators.logins import DEFAULT_PROGRAM_RULES, program_rules_list
 from authtrail.operators.quality import split
 from authtrail.schemas import IDENTITY_TEXT, LEDGER_COLUMNS, RAW, REJECT_COLUMNS
-from authtrail.sources.store import VersionedTable, _exists
+from authtrail.sources.store import Attempts, VersionedTable
 from authtrail.schemas import REGISTRY_SCHEMA
 
 #: Default trigger: run until caught up, then stop. A scheduled deployment passes
@@ -84,7 +85,7 @@ def start_registry_stream(
         version = batch_id + 1
         classified = rg.classify_logins(batch, databases, rule_list).persist(StorageLevel.MEMORY_AND_DISK)
         valid, rejects = split(classified, F.col("category") == F.lit("login"))
-        rejects.select(*REJECT_COLUMNS).write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id:08d}")
+        Attempts(batch.sparkSession, rejects_path, "batch=").write(rejects.select(*REJECT_COLUMNS), batch_id)
         before = registry.read(below=version)
         registry.write(rg.registry_upsert(before, rg.first_login_per_day(valid)), version)
         classified.unpersist()
@@ -157,9 +158,11 @@ def start_new_identity_alerts(
 ) -> StreamingQuery:
     """Emit each identity once, in the micro-batch where it first appears.
 
-    A batch's alerts go to ``batch=<id>``; a re-run batch overwrites its own folder
-    and compares only with earlier batches, so a restart emits nothing twice.
+    A batch's alerts are one attempt of output ``batch_id``; a re-run batch writes a
+    new attempt that readers prefer, and compares only with earlier batches, so a
+    restart emits nothing twice.
     """
+    alerts = Attempts(valid_stream.sparkSession, alerts_path, "batch=")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -169,11 +172,20 @@ def start_new_identity_alerts(
             *[F.col(f"f.{c}").alias(c) for c in ["source_id", *IDENTITY_TEXT, "is_dac"]],
             F.col("f.event_timestamp").alias("first_seen"),
         )
-        if _exists(spark, alerts_path):
-            earlier = spark.read.parquet(alerts_path).filter(F.col("batch") < batch_id).select("identity_key")
-            per_identity = per_identity.join(earlier, "identity_key", "left_anti")
-        per_identity.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
+        earlier = [p for n, p in alerts.committed().items() if n < batch_id]
+        if earlier:
+            seen = spark.read.parquet(*earlier).select("identity_key")
+            per_identity = per_identity.join(seen, "identity_key", "left_anti")
+        alerts.write(per_identity, batch_id)
 
     return valid_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(
         **(trigger or CATCH_UP)
     ).start()
+
+
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """All emitted alerts: the committed attempt of every batch."""
+    paths = list(Attempts(spark, alerts_path, "batch=").committed().values())
+    if not paths:
+        return spark.createDataFrame([], "identity_key string")
+    return spark.read.parquet(*paths)
