@@ -191,3 +191,16 @@ FROM marked m LEFT JOIN rows r
   ON r.tracker = m.tracker AND r.source_id = m.source_id AND r.log_family = m.log_family
 GROUP BY m.source_id, m.tracker, m.log_family, m.timestamp_utc, m.is_stale
 """
+
+
+#: Jobs of this module that take (spark, table folder).
+JOBS = [
+    "log_family",
+    "latest_bookmark",
+    "batch_high_water_mark",
+    "resume_scan",
+    "stale_bookmark_rescan",
+    "bookmark_append",
+    "bookmark_retention",
+    "bookmark_lag",
+]

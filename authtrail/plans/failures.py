@@ -171,3 +171,27 @@ def failures_by_reason(spark: SparkSession, root: str) -> DataFrame:
 def client_address_daily_spread(spark: SparkSession, root: str) -> DataFrame:
     """Per client address and day: failures, servers and login names."""
     return rp.client_address_daily_spread(ledger_rows(spark, root))
+
+
+#: Jobs of this module that take (spark, table folder).
+JOBS = [
+    "shred_errors",
+    "failed_login_filter",
+    "buffer_destination_filter",
+    "extract_login_name",
+    "extract_client_address",
+    "failure_event_keys",
+    "quarantine_failures",
+    "ledger_backfill",
+    "ledger_append",
+    "recent_failures",
+    "oldest_events",
+    "failures_by_client_address",
+    "failures_by_login_daily",
+    "failure_hourly_bursts",
+    "ledger_lookup_by_login",
+    "failed_logins_never_succeeded",
+    "source_activity_summary",
+    "failures_by_reason",
+    "client_address_daily_spread",
+]

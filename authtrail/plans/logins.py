@@ -204,3 +204,35 @@ def newest_events(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
 EVENT_LOG_SCAN_SQL = """
 SELECT source_id, file_name, file_offset, timestamp_utc, event_data FROM login_capture
 """
+
+
+#: Jobs of this module that take (spark, table folder).
+JOBS = [
+    "event_log_scan",
+    "select_event_kind",
+    "shred_logins",
+    "decode_login_fields",
+    "drop_cached_logins",
+    "normalize_program",
+    "event_time_columns",
+    "legacy_time_rounding",
+    "resolve_database",
+    "identity_fingerprint",
+    "quarantine_logins",
+    "first_login_per_day",
+    "first_login_per_day_raw",
+    "registry_rebuild",
+    "registry_rebuild_legacy_times",
+    "connection_overview",
+    "registry_backfill",
+    "registry_lookup_by_login",
+    "dac_connections",
+    "dormant_identities",
+    "new_identities_per_day",
+    "active_days_per_identity",
+    "approx_distinct_identities_per_source",
+    "heavy_client_hosts",
+    "program_label_usage",
+    "ordered_candidates",
+    "newest_events",
+]

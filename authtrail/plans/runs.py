@@ -338,3 +338,21 @@ def daily_registry_replay(spark: SparkSession, root: str) -> DataFrame:
     for version, day in enumerate(days, start=1):
         registry = store.write(rg.registry_upsert(registry, staged.filter(F.col("event_date") == F.lit(day))), version)
     return registry
+
+
+#: Jobs of this module that take (spark, table folder).
+JOBS = [
+    "track_logins",
+    "track_failures",
+    "login_run_metrics",
+    "failure_run_metrics",
+    "recent_connections",
+    "login_run_replay",
+    "failure_run_replay",
+    "refresh_last_active",
+    "new_identities",
+    "registry_upsert",
+    "registry_run_changes",
+    "fingerprint_audit",
+    "daily_registry_replay",
+]

@@ -94,3 +94,13 @@ def failures_per_hour_run(spark: SparkSession, root: str, folder: str, delay: st
 def stream_failures_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly failed-login counts per server, emitted when each hour closes (2-hour watermark)."""
     return failures_per_hour_run(spark, root, run_folder(spark, "stream-failures-per-hour"))
+
+
+#: Jobs of this module that take (spark, table folder).
+JOBS = [
+    "stream_logins",
+    "stream_failures",
+    "stream_first_login_per_day",
+    "stream_new_identity_alerts",
+    "stream_failures_per_hour",
+]
