@@ -27,9 +27,9 @@ from authtrail.operators.logins import (
     normalize_program,
     resolve_database,
 )
-from authtrail.operators.quality import LOGIN_NAME_CHECKS, payload_reasons, split, value_checks
+from authtrail.operators.quality import payload_reasons, split, value_checks
 from authtrail.operators.shred import ACTIONS, parse_capture
-from authtrail.schemas import DAILY_COLUMNS, IDENTITY_TEXT, RAW_COLUMNS, REGISTRY_COLUMNS
+from authtrail.schemas import DAILY_COLUMNS, IDENTITY_TEXT, MAX_NAME_LENGTH, RAW_COLUMNS, REGISTRY_COLUMNS
 
 _SPELLED = ["source_id", *IDENTITY_TEXT, "is_dac"]
 
@@ -43,19 +43,21 @@ def identity_fingerprint(df: DataFrame) -> DataFrame:
     return df.withColumn("identity_key", identity_key_column())
 
 
-def classify_logins(
-    raw: DataFrame,
-    databases: DataFrame,
-    rules: DataFrame | Iterable[Sequence[str]] = DEFAULT_PROGRAM_RULES,
+#: Checks on a login row's own fields, and the catalog check on its database name.
+ROW_CHECKS = {n: MAX_NAME_LENGTH for n in IDENTITY_TEXT if n != "db_name"}
+DB_CHECKS = {"db_name": MAX_NAME_LENGTH}
+
+
+def login_events(
+    raw: DataFrame, rules: DataFrame | Iterable[Sequence[str]] = DEFAULT_PROGRAM_RULES
 ) -> DataFrame:
-    """Every raw row once, with a ``category`` and its ``reasons``.
+    """Every raw row once, categorised and checked on everything except the catalog.
 
     Categories: ``malformed`` (null or bad payload), ``other`` (another event kind),
-    ``cached`` (cached login) and ``login``. Malformed rows and login rows that fail a
-    check have non-empty reasons. Login rows carry the registry columns:
-    ``host_name``, ``program_name`` (after the rules), ``db_name``, ``nt_user_name``,
-    ``login_name`` (decoded user name), ``original_login_name``, ``is_dac``,
-    ``event_timestamp``, ``event_date`` and, when valid, ``identity_key``.
+    ``cached`` (cached login) and ``login``. Login rows carry ``host_name``,
+    ``program_name`` (after the rules), ``nt_user_name``, ``login_name`` (decoded user
+    name), ``original_login_name``, ``database_id``, ``is_dac``, ``event_timestamp``
+    and ``event_date``; ``row_reasons`` lists failed checks of the row's own fields.
     """
     ev = F.col("event")
     shredded = parse_capture(raw).select(
@@ -68,8 +70,7 @@ def classify_logins(
         data_value(ev, "is_cached").alias("is_cached"),
         parse_event_timestamp(ev["_timestamp"]).alias("event_timestamp"),
     )
-    rows = resolve_database(normalize_program(decode_login_fields(shredded), rules), databases)
-    rows = rows.select(
+    rows = normalize_program(decode_login_fields(shredded), rules).select(
         *RAW_COLUMNS,
         F.when(~F.col("xml_ok"), F.lit("malformed"))
         .when(~F.col("is_login"), F.lit("other"))
@@ -78,27 +79,146 @@ def classify_logins(
         .alias("category"),
         F.col("client_hostname").alias("host_name"),
         "program_name",
-        "db_name",
         F.col("nt_username").alias("nt_user_name"),
         F.col("username").alias("login_name"),
         F.col("session_nt_username").alias("original_login_name"),
+        "database_id",
         "is_dac",
         "event_timestamp",
         F.to_date("event_timestamp").alias("event_date"),
     )
-    checks = value_checks(LOGIN_NAME_CHECKS, not_null=["event_timestamp"])
-    reasons = F.coalesce(
+    row_reasons = F.coalesce(
         payload_reasons(F.col("event_data"), F.col("category") != F.lit("malformed")),
-        F.when(F.col("category") == F.lit("login"), checks),
+        F.when(F.col("category") == F.lit("login"), value_checks(ROW_CHECKS, not_null=["event_timestamp"])),
         F.array().cast("array<string>"),
     )
-    rows = rows.withColumn("reasons", reasons)
-    return rows.withColumn(
+    return rows.withColumn("row_reasons", row_reasons)
+
+
+def classify_logins(
+    raw: DataFrame,
+    databases: DataFrame,
+    rules: DataFrame | Iterable[Sequence[str]] = DEFAULT_PROGRAM_RULES,
+) -> DataFrame:
+    """Every raw row once, with a ``category``, its ``reasons`` and, per row, ``db_name``.
+
+    As :func:`login_events`, plus the database name looked up per row and its check.
+    Valid login rows also get ``identity_key``. The per-row lookup suits incremental
+    batches; whole-capture aggregates use :func:`identity_groups`, which looks names up
+    after aggregating.
+    """
+    rows = resolve_database(login_events(raw, rules), databases)
+    is_login = F.col("category") == F.lit("login")
+    reasons = F.when(is_login, F.concat(F.col("row_reasons"), value_checks(DB_CHECKS))).otherwise(F.col("row_reasons"))
+    rows = rows.withColumn("reasons", reasons).drop("row_reasons")
+    return rows.withColumn("identity_key", F.when(is_login & (F.size("reasons") == 0), identity_key_column()))
+
+
+def catalog_status(pairs: DataFrame, databases: DataFrame) -> DataFrame:
+    """Database name and catalog check (``db_reasons``) for (source_id, database_id) pairs."""
+    return resolve_database(pairs, databases).withColumn("db_reasons", value_checks(DB_CHECKS))
+
+
+def login_rejects(
+    raw: DataFrame,
+    databases: DataFrame,
+    rules: DataFrame | Iterable[Sequence[str]] = DEFAULT_PROGRAM_RULES,
+) -> DataFrame:
+    """Rejected raw rows with reasons, without looking names up row by row.
+
+    The catalog is consulted once per distinct (server, database id) that login rows
+    name; only pairs that fail (unknown ids, names over 128 characters, usually a
+    handful) are joined back to the rows.
+    """
+    events = login_events(raw, rules)
+    is_login = F.col("category") == F.lit("login")
+    pairs = events.filter(is_login).select("source_id", "database_id").distinct()
+    bad = catalog_status(pairs, databases).filter(F.size("db_reasons") > 0).select(
+        F.col("source_id").alias("_bad_source"), F.col("database_id").alias("_bad_db"), "db_reasons"
+    )
+    cond = (F.col("source_id") == F.col("_bad_source")) & F.col("database_id").eqNullSafe(F.col("_bad_db"))
+    j = events.join(bad, cond, "left")
+    reasons = F.when(is_login, F.concat(F.col("row_reasons"), F.coalesce(F.col("db_reasons"), F.array().cast("array<string>"))))
+    reasons = reasons.otherwise(F.col("row_reasons"))
+    out = j.withColumn("reasons", reasons)
+    return out.filter(F.size("reasons") > 0).select(*RAW_COLUMNS, "reasons")
+
+
+_ROW_TEXT = ["host_name", "program_name", "nt_user_name", "login_name", "original_login_name"]
+
+
+def identity_groups(
+    raw: DataFrame,
+    databases: DataFrame,
+    rules: DataFrame | Iterable[Sequence[str]] = DEFAULT_PROGRAM_RULES,
+    per_day: bool = False,
+) -> DataFrame:
+    """Valid logins aggregated per identity (and day), names looked up after aggregating.
+
+    First level: valid rows grouped by server, folded texts, DAC flag and *database id*
+    (plus day), combining on the map side so payloads never cross the network. Second
+    level: those groups (about one per identity) get their database name from the
+    catalog, the name check, the identity key, and are merged by identity. The result
+    equals grouping the valid rows by identity directly. Columns: ``identity_key``,
+    [``event_date``], ``f`` (earliest row: time, file, offset, payload and spellings),
+    ``l`` (first login of the latest day) and ``n_rows``.
+    """
+    events = login_events(raw, rules)
+    ok = events.filter((F.col("category") == F.lit("login")) & (F.size("row_reasons") == 0))
+    keys = [F.col("source_id")] + [fold(F.col(c)).alias(f"_k_{c}") for c in _ROW_TEXT]
+    keys += [F.col("is_dac"), F.col("database_id")] + ([F.col("event_date")] if per_day else [])
+    first = F.min(F.struct(*[F.col(c) for c in ["event_timestamp", "file_name", "file_offset", "event_data", "source_id", *_ROW_TEXT, "is_dac"]]))
+    pre = ok.groupBy(*keys).agg(first.alias("p"), _latest_day_first_login().alias("l"), F.count("*").alias("n"))
+    resolved = catalog_status(pre, databases).filter(F.size("db_reasons") == 0)
+    spelled = {c: F.col(f"p.{c}") for c in ["source_id", *_ROW_TEXT, "is_dac"]}
+    spelled["db_name"] = F.col("db_name")
+    key = identity_key(*[spelled[c] for c in _SPELLED])
+    merged_first = F.struct(
+        *[F.col(f"p.{c}").alias(c) for c in ["event_timestamp", "file_name", "file_offset", "event_data"]],
+        *[spelled[c].alias(c) for c in _SPELLED],
+    )
+    staged = resolved.select(key.alias("identity_key"), *(["event_date"] if per_day else []), merged_first.alias("f"), "l", "n")
+    group = ["identity_key"] + (["event_date"] if per_day else [])
+    return staged.groupBy(*group).agg(F.min("f").alias("f"), F.min("l").alias("l"), F.sum("n").alias("n_rows"))
+
+
+def registry_from_capture(
+    raw: DataFrame,
+    databases: DataFrame,
+    rules: DataFrame | Iterable[Sequence[str]] = DEFAULT_PROGRAM_RULES,
+    with_counts: bool = False,
+) -> DataFrame:
+    """``registry_rebuild`` of a whole capture via :func:`identity_groups`.
+
+    With ``with_counts`` the valid-row count of each identity is kept as ``n_rows``.
+    """
+    g = identity_groups(raw, databases, rules)
+    return g.select(
+        *[F.col(f"f.{c}").alias(c) for c in _SPELLED],
+        F.col("f.event_timestamp").alias("first_seen"),
+        F.col("l.ts").alias("last_active"),
         "identity_key",
-        F.when((F.col("category") == F.lit("login")) & (F.size("reasons") == 0), identity_key_column()),
+        *(["n_rows"] if with_counts else []),
     )
 
 
+def daily_from_capture(
+    raw: DataFrame,
+    databases: DataFrame,
+    rules: DataFrame | Iterable[Sequence[str]] = DEFAULT_PROGRAM_RULES,
+) -> DataFrame:
+    """``first_login_per_day`` of a whole capture via :func:`identity_groups`."""
+    g = identity_groups(raw, databases, rules, per_day=True)
+    return g.select(
+        *[F.col(f"f.{c}").alias(c) for c in _SPELLED],
+        "event_date",
+        F.col("f.event_timestamp").alias("event_timestamp"),
+        F.col("f.file_name").alias("file_name"),
+        F.col("f.file_offset").alias("file_offset"),
+        "identity_key",
+    ).select(*DAILY_COLUMNS)
+
+
 def quarantine_logins(
     raw: DataFrame,
     databases: DataFrame,
@@ -192,25 +312,30 @@ def registry_rebuild(valid: DataFrame, extra_aggs: dict[str, Column] | None = No
     )
 
 
-def registry_from_daily(daily: DataFrame) -> DataFrame:
+def registry_from_daily(daily: DataFrame, with_days: bool = False) -> DataFrame:
     """The registry from daily candidates (equal to ``registry_rebuild`` of their valid rows).
 
     Daily candidates are far fewer than logins; use this when the candidates are
-    computed anyway, so the logins are parsed and shuffled once.
+    computed anyway, so the logins are parsed and shuffled once. With ``with_days``
+    the number of active days (``n_active_days``) is kept.
     """
-    batch = _batch_per_identity(daily)
+    batch = _batch_per_identity(daily, with_days)
     return batch.select(
         *[F.col(f"b_first.{c}").alias(c) for c in _SPELLED],
         F.col("b_first.event_timestamp").alias("first_seen"),
         F.col("b_last.ts").alias("last_active"),
         "identity_key",
+        *(["n_active_days"] if with_days else []),
     )
 
 
-def _batch_per_identity(daily: DataFrame) -> DataFrame:
+def _batch_per_identity(daily: DataFrame, with_days: bool = False) -> DataFrame:
     """Per identity of a batch of daily candidates: earliest row and latest day's login."""
     first = F.min(F.struct(*[F.col(c) for c in ["event_timestamp", "file_name", "file_offset", *_SPELLED]]))
-    return daily.groupBy("identity_key").agg(first.alias("b_first"), _latest_day_first_login().alias("b_last"))
+    aggs = [first.alias("b_first"), _latest_day_first_login().alias("b_last")]
+    if with_days:
+        aggs.append(F.count("*").alias("n_active_days"))
+    return daily.groupBy("identity_key").agg(*aggs)
 
 
 def _upsert(registry: DataFrame, daily: DataFrame) -> DataFrame:

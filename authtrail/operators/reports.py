@@ -134,14 +134,18 @@ def approx_distinct_identities_per_source(valid: DataFrame, rsd: float = 0.01) -
     )
 
 
-def heavy_client_hosts(valid: DataFrame, min_share: float = 0.01) -> DataFrame:
+def heavy_client_hosts(valid: DataFrame, min_share: float = 0.01, count_column: str | None = None) -> DataFrame:
     """Client hosts (folded) sending at least ``min_share`` of all valid logins.
 
+    ``valid`` holds valid login rows, or rows that stand for ``count_column`` of them
+    (such as registry rows with their row counts).
+
     Counts per host are combined on the map side, so the hot host costs one row per
     task; the total is a scalar subquery over the per-host counts, whose shuffle Spark
     reuses.
     """
-    per_host = valid.groupBy(fold(F.col("host_name")).alias("host_name")).agg(F.count("*").alias("n"))
+    count = F.sum(count_column) if count_column else F.count("*")
+    per_host = valid.groupBy(fold(F.col("host_name")).alias("host_name")).agg(count.alias("n"))
     total = per_host.select(F.sum("n")).scalar()
     shares = per_host.select("host_name", (F.col("n") / total).cast("double").alias("share_approx"))
     return shares.filter(F.col("share_approx") >= min_share)

@@ -137,8 +137,7 @@ def source_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     from authtrail.operators import registry as rg
 
     t = _t(spark, root)
-    valid = rg.valid_logins(t.login_capture, t.databases, t.rules)
-    reg = rg.registry_rebuild(valid, extra_aggs={"n_rows": F.count("*")})
+    reg = rg.registry_from_capture(t.login_capture, t.databases, t.rules, with_counts=True)
     return rp.source_activity_summary(t.login_capture, t.failure_capture, reg, ledger_rows(spark, root))
 
 

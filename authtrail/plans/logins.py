@@ -95,13 +95,14 @@ def _write_rejects(rejects: DataFrame, folder: str) -> DataFrame:
 def quarantine_logins(spark: SparkSession, root: str) -> DataFrame:
     """Login rows the registry cannot store, with reasons; written apart from valid rows."""
     t = _t(spark, root)
-    _, rejects = rg.quarantine_logins(t.login_capture, t.databases, t.rules)
+    rejects = rg.login_rejects(t.login_capture, t.databases, t.rules)
     return _write_rejects(rejects, run_folder(spark, "quarantine-logins"))
 
 
 def first_login_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Each identity's earliest valid login per UTC day."""
-    return rg.first_login_per_day(valid_login_rows(spark, root))
+    t = _t(spark, root)
+    return rg.daily_from_capture(t.login_capture, t.databases, t.rules)
 
 
 def first_login_per_day_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -110,8 +111,9 @@ def first_login_per_day_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def registry_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    """The registry over the whole login capture, in one aggregation."""
-    return rg.registry_rebuild(valid_login_rows(spark, root))
+    """The registry over the whole login capture (names looked up after aggregating)."""
+    t = _t(spark, root)
+    return rg.registry_from_capture(t.login_capture, t.databases, t.rules)
 
 
 def registry_rebuild_legacy_times(spark: SparkSession, root: str) -> DataFrame:
@@ -136,10 +138,9 @@ def registry_backfill(spark: SparkSession, root: str) -> DataFrame:
     """
     t = _t(spark, root)
     folder = run_folder(spark, "registry-backfill")
-    valid, rejects = rg.quarantine_logins(t.login_capture, t.databases, t.rules)
-    _write_rejects(rejects, folder)
+    _write_rejects(rg.login_rejects(t.login_capture, t.databases, t.rules), folder)
     store = VersionedTable(spark, f"{folder}/registry", REGISTRY_SCHEMA)
-    return store.write(rg.registry_rebuild(valid), 1)
+    return store.write(rg.registry_from_capture(t.login_capture, t.databases, t.rules), 1)
 
 
 def registry_lookup_by_login(spark: SparkSession, root: str, login: str = "gw_pool") -> DataFrame:
@@ -166,9 +167,7 @@ def new_identities_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def active_days_per_identity(spark: SparkSession, root: str) -> DataFrame:
     """Distinct UTC days with a valid login, per identity."""
-    reg = rg.registry_rebuild(
-        valid_login_rows(spark, root), extra_aggs={"n_active_days": F.count_distinct("event_date")}
-    )
+    reg = rg.registry_from_daily(first_login_per_day(spark, root), with_days=True)
     return rp.active_days_per_identity(reg)
 
 
@@ -179,7 +178,9 @@ def approx_distinct_identities_per_source(spark: SparkSession, root: str) -> Dat
 
 def heavy_client_hosts(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Client hosts sending at least 1% of all valid logins."""
-    return rp.heavy_client_hosts(valid_login_rows(spark, root), min_share)
+    t = _t(spark, root)
+    counted = rg.registry_from_capture(t.login_capture, t.databases, t.rules, with_counts=True)
+    return rp.heavy_client_hosts(counted, min_share, count_column="n_rows")
 
 
 def program_label_usage(spark: SparkSession, root: str) -> DataFrame:

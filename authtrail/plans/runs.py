@@ -264,11 +264,11 @@ def _registry_and_batch(spark: SparkSession, root: str, split_at: dt.datetime, r
     one set of daily candidates and the logins are parsed once.
     """
     t = Tables(spark, root)
-    valid = rg.valid_logins(t.login_capture, t.databases, t.rules)
     if _is_midnight(split_at) and _is_midnight(replay_from):
-        daily = rg.first_login_per_day(valid)
+        daily = rg.daily_from_capture(t.login_capture, t.databases, t.rules)
         registry = rg.registry_from_daily(daily.filter(F.col("event_timestamp") < F.lit(split_at)))
         return registry, daily.filter(F.col("event_timestamp") >= F.lit(replay_from))
+    valid = rg.valid_logins(t.login_capture, t.databases, t.rules)
     registry = rg.registry_rebuild(valid.filter(F.col("event_timestamp") < F.lit(split_at)))
     daily = rg.first_login_per_day(valid.filter(F.col("event_timestamp") >= F.lit(replay_from)))
     return registry, daily
@@ -312,7 +312,7 @@ def fingerprint_audit(spark: SparkSession, root: str) -> DataFrame:
     Keys of registry rows whose host name ends in 7 are reversed, which must be found.
     """
     t = Tables(spark, root)
-    daily = rg.first_login_per_day(rg.valid_logins(t.login_capture, t.databases, t.rules))
+    daily = rg.daily_from_capture(t.login_capture, t.databases, t.rules)
     registry = rg.registry_from_daily(daily)
     drifted = registry.withColumn(
         "identity_key",
@@ -329,8 +329,8 @@ def daily_registry_replay(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     folder = run_folder(spark, "daily-registry-replay")
-    valid = rg.valid_logins(t.login_capture, t.databases, t.rules)
-    staged = write_table(rg.first_login_per_day(valid), f"{folder}/daily", partition_by=["event_date"])
+    staged = write_table(rg.daily_from_capture(t.login_capture, t.databases, t.rules), f"{folder}/daily",
+                         partition_by=["event_date"])
     staged = spark.read.schema(DAILY_SCHEMA).parquet(f"{folder}/daily")
     days = [r["event_date"] for r in staged.select("event_date").distinct().orderBy("event_date").collect()]
     store = VersionedTable(spark, f"{folder}/registry", REGISTRY_SCHEMA)
