@@ -130,7 +130,11 @@ def login_rejects(
     name; only pairs that fail (unknown ids, names over 128 characters, usually a
     handful) are joined back to the rows.
     """
-    events = login_events(raw, rules)
+    return rejects_from_events(login_events(raw, rules), databases)
+
+
+def rejects_from_events(events: DataFrame, databases: DataFrame) -> DataFrame:
+    """:func:`login_rejects` from already classified :func:`login_events` rows."""
     is_login = F.col("category") == F.lit("login")
     pairs = events.filter(is_login).select("source_id", "database_id").distinct()
     bad = catalog_status(pairs, databases).filter(F.size("db_reasons") > 0).select(
@@ -163,7 +167,11 @@ def identity_groups(
     [``event_date``], ``f`` (earliest row: time, file, offset, payload and spellings),
     ``l`` (first login of the latest day) and ``n_rows``.
     """
-    events = login_events(raw, rules)
+    return groups_from_events(login_events(raw, rules), databases, per_day)
+
+
+def groups_from_events(events: DataFrame, databases: DataFrame, per_day: bool = False) -> DataFrame:
+    """:func:`identity_groups` from already classified :func:`login_events` rows."""
     ok = events.filter((F.col("category") == F.lit("login")) & (F.size("row_reasons") == 0))
     keys = [F.col("source_id")] + [fold(F.col(c)).alias(f"_k_{c}") for c in _ROW_TEXT]
     keys += [F.col("is_dac"), F.col("database_id")] + ([F.col("event_date")] if per_day else [])
@@ -192,7 +200,12 @@ def registry_from_capture(
 
     With ``with_counts`` the valid-row count of each identity is kept as ``n_rows``.
     """
-    g = identity_groups(raw, databases, rules)
+    return registry_from_events(login_events(raw, rules), databases, with_counts)
+
+
+def registry_from_events(events: DataFrame, databases: DataFrame, with_counts: bool = False) -> DataFrame:
+    """:func:`registry_from_capture` from already classified :func:`login_events` rows."""
+    g = groups_from_events(events, databases)
     return g.select(
         *[F.col(f"f.{c}").alias(c) for c in _SPELLED],
         F.col("f.event_timestamp").alias("first_seen"),

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authtrail.operators import failures as fl
 from authtrail.operators import reports as rp
 from authtrail.operators import shred
+from authtrail.operators.quality import split
 from authtrail.plans.logins import _write_rejects, registry_rebuild
 from authtrail.plans.tables import Tables
 from authtrail.schemas import LEDGER_SCHEMA, RAW_COLUMNS
@@ -71,11 +73,16 @@ def ledger_backfill(spark: SparkSession, root: str) -> DataFrame:
     """
     t = _t(spark, root)
     folder = run_folder(spark, "ledger-backfill")
-    rows, rejects = fl.quarantine_failures(t.failure_capture, t.databases)
-    _write_rejects(rejects, folder)
-    store = LedgerStore(spark, f"{folder}/ledger", LEDGER_SCHEMA)
-    store.append(rows)
-    return store.read()
+    # Both outputs read the classified capture; it is parsed once and kept for the two writes.
+    classified = fl.classify_failures(t.failure_capture, t.databases).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, rejects = split(classified, F.col("category") == F.lit("failure"))
+        _write_rejects(rejects, folder)
+        store = LedgerStore(spark, f"{folder}/ledger", LEDGER_SCHEMA)
+        store.append(fl.ledger_rows(valid))
+        return store.read()
+    finally:
+        classified.unpersist()
 
 
 def ledger_append(
@@ -160,7 +167,6 @@ GROUP BY source_id, file_name, file_offset, event_data
 
 def failures_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Failed logins per server and stated reason (locked, expired, bad password...)."""
-    from authtrail.operators.quality import split
 
     t = _t(spark, root)
     valid, _ = split(fl.classify_failures(t.failure_capture, t.databases), F.col("category") == F.lit("failure"))
