@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authtrail.functions.text import log_family as log_family_of
-from authtrail.schemas import BOOKMARK_COLUMNS, RAW_COLUMNS
+from authtrail.schemas import BOOKMARK_COLUMNS
 
 #: Bookmarks older than the current UTC hour minus this many hours are purged.
 RETENTION_HOURS = 24

@@ -167,7 +167,6 @@ GROUP BY source_id, file_name, file_offset, event_data
 
 def failures_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Failed logins per server and stated reason (locked, expired, bad password...)."""
-
     t = _t(spark, root)
     valid, _ = split(fl.classify_failures(t.failure_capture, t.databases), F.col("category") == F.lit("failure"))
     return rp.failures_by_reason(valid)

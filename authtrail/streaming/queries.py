@@ -29,11 +29,10 @@ from authtrail.functions.text import fold
 from authtrail.functions.times import instant_to_ntz, ntz_to_instant
 from authtrail.operators import failures as fl
 from authtrail.operators import registry as rg
-from authtrail.operators.logins import DEFAULT_PROGRAM_RULES, program_rules_list
+from authtrail.operators.logins import program_rules_list
 from authtrail.operators.quality import split
 from authtrail.schemas import IDENTITY_TEXT, LEDGER_COLUMNS, RAW, REJECT_COLUMNS
 from authtrail.sources.store import Attempts, VersionedTable
-from authtrail.schemas import REGISTRY_SCHEMA
 
 #: Default trigger: run until caught up, then stop. A scheduled deployment passes
 #: ``{"processingTime": "15 minutes"}`` instead.

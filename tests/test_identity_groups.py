@@ -1,7 +1,5 @@
 """Looking database names up after aggregating gives exactly the row-by-row results."""
 
-import collections
-
 import pytest
 from pyspark.sql import functions as F
 

@@ -157,3 +157,20 @@ def test_plan_parses_once_and_has_no_python_or_cartesian(spark):
     plan = rg.registry_rebuild(valid).filter(F.col("is_dac"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_xml(") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "Cartesian" not in plan
+
+
+def test_event_log_scan_reads_json_exports_with_the_fixed_schema(spark, tmp_path):
+    from authtrail.sources.capture import event_log_scan
+
+    lines = [
+        '{"source_id": "s1", "file_name": "a__0_1.xel", "file_offset": 512, '
+        '"timestamp_utc": "2026-10-01T08:00:00.123456", "event_data": "<event name=\\"login\\"/>"}',
+        '{"source_id": "s1", "file_name": "a__0_1.xel", "file_offset": 1024, "timestamp_utc": "2026-10-01T09:00:00", "event_data": null}',
+    ]
+    path = tmp_path / "export.json"
+    path.write_text("\n".join(lines))
+    df = event_log_scan(spark, str(path), "json")
+    assert df.dtypes == [("source_id", "string"), ("file_name", "string"), ("file_offset", "bigint"),
+                         ("timestamp_utc", "timestamp_ntz"), ("event_data", "string")]
+    rows = df.collect()
+    assert rows[0].timestamp_utc == dt.datetime(2026, 10, 1, 8, 0, 0, 123456) and rows[1].event_data is None
