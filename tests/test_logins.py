@@ -159,9 +159,13 @@ def test_plan_parses_once_and_has_no_python_or_cartesian(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "Cartesian" not in plan
 
 
-def test_event_log_scan_reads_json_exports_with_the_fixed_schema(spark, tmp_path):
+def test_event_log_scan_reads_json_exports_with_the_fixed_schema(spark):
+    import pathlib
+    import tempfile
+
     from authtrail.sources.capture import event_log_scan
 
+    tmp_path = pathlib.Path(tempfile.mkdtemp(prefix="authtrail-json-"))
     lines = [
         '{"source_id": "s1", "file_name": "a__0_1.xel", "file_offset": 512, '
         '"timestamp_utc": "2026-10-01T08:00:00.123456", "event_data": "<event name=\\"login\\"/>"}',
