@@ -493,3 +493,146 @@ NEW_IDENTITY_ALERTS_SQL = f"""
 WITH {_REGISTRY_CTE}
 SELECT {', '.join(_SPELLED)}, first_seen FROM registry
 """
+
+
+# Quarantines: the reasons, in the order and wording the jobs use.
+
+
+def _reasons(checks: list[tuple[str, int | None]]) -> str:
+    items = []
+    for column, limit in checks:
+        items.append(f"CASE WHEN {column} IS NULL THEN '{column} is null' END")
+        if limit is not None:
+            items.append(f"CASE WHEN length({column}) > {limit} THEN '{column} longer than {limit}' END")
+    return f"list_filter([{', '.join(items)}], lambda x: x IS NOT NULL)"
+
+
+_PAYLOAD_REASONS = (
+    "CASE WHEN event_data IS NULL THEN ['event_data is null'] "
+    f"WHEN NOT ({_WELL_FORMED}) THEN ['event_data is not well-formed xml'] END"
+)
+
+_LOGIN_CHECKS = [(c, 128) for c in ["host_name", "program_name", "nt_user_name", "login_name", "original_login_name"]]
+
+QUARANTINE_LOGINS_SQL = f"""
+WITH {_VALID_LOGINS_TEMPLATE.replace('__SHRED__', _shred('login_capture', 'login', _LOGIN_EXTRA)).split('valid AS (')[0].rstrip().rstrip(',')},
+checked AS (
+  SELECT source_id, file_name, file_offset, event_data,
+         list_concat({_reasons(_LOGIN_CHECKS + [('event_timestamp', None)])}, {_reasons([('db_name', 128)])}) AS reasons
+  FROM logins
+)
+SELECT c.source_id, c.file_name, c.file_offset, l.timestamp_utc, c.event_data, c.reasons
+FROM checked c JOIN (SELECT DISTINCT source_id, file_name, file_offset, timestamp_utc, event_data FROM login_capture) l
+  USING (source_id, file_name, file_offset, event_data)
+WHERE len(c.reasons) > 0
+UNION ALL
+SELECT source_id, file_name, file_offset, timestamp_utc, event_data, {_PAYLOAD_REASONS} AS reasons
+FROM login_capture WHERE event_data IS NULL OR NOT ({_WELL_FORMED})
+"""
+
+_FAILURE_CHECKS = [(c, 128) for c in _TEXT] + [("client_net_address", 48), ("failed_at", None)]
+
+QUARANTINE_FAILURES_SQL = f"""
+{_LEDGER_TEMPLATE.replace('__SHRED__', _shred('failure_capture', 'error_reported', _ERROR_EXTRA)).split(chr(10) + 'SELECT source_id, ' + ', '.join(_TEXT))[0]}
+SELECT f.source_id, f.file_name, f.file_offset, l.timestamp_utc, f.event_data, {_reasons(_FAILURE_CHECKS)} AS reasons
+FROM failures f JOIN (SELECT DISTINCT source_id, file_name, file_offset, timestamp_utc, event_data FROM failure_capture) l
+  USING (source_id, file_name, file_offset, event_data)
+WHERE len({_reasons(_FAILURE_CHECKS)}) > 0
+UNION ALL
+SELECT source_id, file_name, file_offset, timestamp_utc, event_data, {_PAYLOAD_REASONS} AS reasons
+FROM failure_capture WHERE event_data IS NULL OR NOT ({_WELL_FORMED})
+"""
+
+FIRST_LOGIN_PER_DAY_RAW_SQL = f"""
+WITH {_DECODED},
+rows AS (SELECT *, CAST(event_timestamp AS DATE) AS event_date FROM decoded
+         WHERE NOT is_cached AND event_timestamp IS NOT NULL)
+SELECT source_id,
+       {', '.join(f'arg_min({c}, {_ORDER}) AS {c}' for c in ['client_hostname', 'client_app_name', 'username', 'nt_username', 'session_nt_username'])},
+       database_id, is_dac, is_cached, event_date, min(event_timestamp) AS event_timestamp
+FROM rows
+GROUP BY source_id, lower(rtrim(client_hostname)), lower(rtrim(client_app_name)), lower(rtrim(username)),
+         lower(rtrim(nt_username)), lower(rtrim(session_nt_username)), database_id, is_dac, is_cached, event_date
+"""
+
+# Upserts of the rows from 2026-10-12 onto the registry of the rows before 2026-10-16.
+
+_SPLIT = f"""{_VALID_LOGINS},
+old_rows AS (SELECT *, max(event_date) OVER (PARTITION BY identity_key) AS last_day
+             FROM valid WHERE event_timestamp < TIMESTAMP '2026-10-16 00:00:00'),
+before AS (
+  SELECT {', '.join(f'arg_min({c}, {_ORDER}) AS {c}' for c in _SPELLED)},
+         min(event_timestamp) AS first_seen,
+         min(event_timestamp) FILTER (WHERE event_date = last_day) AS last_active, identity_key
+  FROM old_rows GROUP BY identity_key
+),
+batch AS (
+  SELECT identity_key, event_date, min(event_timestamp) AS t,
+         {', '.join(f'arg_min({c}, {_ORDER}) AS {c}' for c in _SPELLED)}
+  FROM valid WHERE event_timestamp >= TIMESTAMP '2026-10-12 00:00:00' GROUP BY identity_key, event_date
+),
+latest AS (SELECT identity_key, arg_max(t, event_date) AS t FROM batch GROUP BY identity_key),
+refreshed AS (
+  SELECT b.*, CASE WHEN l.t IS NOT NULL AND b.first_seen < l.t AND b.last_active < CAST(CAST(l.t AS DATE) AS TIMESTAMP)
+                   THEN l.t ELSE b.last_active END AS new_last_active
+  FROM before b LEFT JOIN latest l USING (identity_key)
+),
+inserted AS (
+  SELECT {', '.join(f'arg_min({c}, t) AS {c}' for c in _SPELLED)}, min(t) AS first_seen,
+         arg_max(t, event_date) AS last_active, identity_key
+  FROM batch WHERE identity_key NOT IN (SELECT identity_key FROM before) GROUP BY identity_key
+)"""
+
+REFRESH_LAST_ACTIVE_SQL = f"""
+WITH {_SPLIT}
+SELECT {', '.join(_SPELLED)}, first_seen, new_last_active AS last_active, identity_key FROM refreshed
+"""
+
+NEW_IDENTITIES_SQL = f"""
+WITH {_SPLIT}
+SELECT {_REGISTRY_COLS} FROM inserted
+"""
+
+REGISTRY_RUN_CHANGES_SQL = f"""
+WITH {_SPLIT}
+SELECT {', '.join(_SPELLED)}, 'refreshed' AS change, first_seen, last_active AS old_last_active,
+       new_last_active AS last_active
+FROM refreshed WHERE new_last_active <> last_active
+UNION ALL
+SELECT {', '.join(_SPELLED)}, 'inserted', first_seen, NULL, last_active FROM inserted
+"""
+
+FINGERPRINT_AUDIT_SQL = f"""
+WITH {_REGISTRY_CTE},
+drifted AS (
+  SELECT *, CASE WHEN ends_with(lower(host_name), '7') THEN reverse(identity_key) ELSE identity_key END AS stored_key
+  FROM registry
+),
+daily AS ({FIRST_LOGIN_PER_DAY_SQL.replace('WITH ' + _VALID_LOGINS, 'SELECT * FROM (WITH ' + _VALID_LOGINS, 1)}))
+SELECT {', '.join(f'r.{c}' for c in _SPELLED)}, r.first_seen, d.event_timestamp
+FROM drifted r JOIN daily d
+  ON r.source_id = d.source_id AND r.is_dac = d.is_dac
+ AND {' AND '.join(f'lower(rtrim(r.{c})) = lower(rtrim(d.{c}))' for c in _TEXT)}
+ AND r.first_seen <= d.event_timestamp AND r.stored_key <> d.identity_key
+"""
+
+# Windowed streams: the days and hours a watermark has closed.
+
+STREAM_FIRST_LOGIN_PER_DAY_SQL = f"""
+WITH {_VALID_LOGINS}
+SELECT source_id, {', '.join(f'lower(rtrim({c})) AS {c}' for c in _TEXT)}, is_dac, event_date,
+       min(event_timestamp) AS first_login
+FROM valid
+WHERE CAST(event_date AS TIMESTAMP) + INTERVAL 1 DAY
+      <= (SELECT max(event_timestamp) FROM valid) - INTERVAL 6 HOUR
+GROUP BY ALL
+"""
+
+STREAM_FAILURES_PER_HOUR_SQL = f"""
+WITH {_LEDGER_CTE}
+SELECT source_id, date_trunc('hour', failed_at) AS window_start,
+       date_trunc('hour', failed_at) + INTERVAL 1 HOUR AS window_end, count(*) AS n_failures
+FROM ledger
+WHERE date_trunc('hour', failed_at) + INTERVAL 1 HOUR <= (SELECT max(failed_at) FROM ledger) - INTERVAL 2 HOUR
+GROUP BY ALL
+"""

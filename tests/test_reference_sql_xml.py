@@ -27,6 +27,13 @@ CASES = [
     (failures.failed_logins_never_succeeded, sql.FAILED_LOGINS_NEVER_SUCCEEDED_SQL),
     (failures.source_activity_summary, sql.SOURCE_ACTIVITY_SUMMARY_SQL),
     (failures.failures_by_reason, sql.FAILURES_BY_REASON_SQL),
+    (logins.quarantine_logins, sql.QUARANTINE_LOGINS_SQL),
+    (failures.quarantine_failures, sql.QUARANTINE_FAILURES_SQL),
+    (logins.first_login_per_day_raw, sql.FIRST_LOGIN_PER_DAY_RAW_SQL),
+    (runs.refresh_last_active, sql.REFRESH_LAST_ACTIVE_SQL),
+    (runs.new_identities, sql.NEW_IDENTITIES_SQL),
+    (runs.registry_run_changes, sql.REGISTRY_RUN_CHANGES_SQL),
+    (runs.fingerprint_audit, sql.FINGERPRINT_AUDIT_SQL),
     (runs.track_logins, sql.TRACK_LOGINS_SQL),
     (runs.track_failures, sql.TRACK_FAILURES_SQL),
 ]
