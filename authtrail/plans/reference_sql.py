@@ -636,3 +636,85 @@ FROM ledger
 WHERE date_trunc('hour', failed_at) + INTERVAL 1 HOUR <= (SELECT max(failed_at) FROM ledger) - INTERVAL 2 HOUR
 GROUP BY ALL
 """
+
+
+# Run metrics: per source of the capture and stage, as of 2026-10-21 00:30 (retention
+# cutoff 2026-10-20 00:00), from the bookmark log's marks of the tracker.
+
+
+def _bookmark_stages(capture: str, tracker: str) -> str:
+    return f"""
+sources AS (SELECT DISTINCT source_id FROM {capture}),
+fresh AS (
+  SELECT source_id, '{tracker}' AS tracker, log_family, timestamp_utc, file_name, file_offset
+  FROM (SELECT *, {_FAMILY} AS log_family,
+               row_number() OVER (PARTITION BY source_id, {_FAMILY}
+                                  ORDER BY timestamp_utc DESC, file_name DESC, file_offset DESC) AS rn
+        FROM batch)
+  WHERE rn = 1
+),
+added AS (
+  SELECT f.* FROM fresh f
+  WHERE NOT EXISTS (SELECT 1 FROM capture_bookmarks b WHERE b.source_id = f.source_id
+                    AND b.tracker = f.tracker AND b.timestamp_utc = f.timestamp_utc)
+),
+appended AS (
+  SELECT source_id, tracker, log_family, timestamp_utc, file_name, file_offset
+  FROM capture_bookmarks WHERE tracker = '{tracker}'
+  UNION ALL SELECT * FROM added
+),
+purged AS (
+  SELECT * FROM (SELECT *, max(timestamp_utc) OVER (PARTITION BY source_id, tracker, log_family) AS newest
+                 FROM appended)
+  WHERE NOT (timestamp_utc >= TIMESTAMP '2026-10-20 00:00:00' OR timestamp_utc = newest)
+),
+malformed AS (SELECT source_id FROM batch WHERE event_data IS NULL OR NOT ({_WELL_FORMED}))"""
+
+
+def _grid(capture_stages: list[str]) -> str:
+    values = ", ".join(f"('{s}')" for s in capture_stages)
+    return f"""
+SELECT s.source_id, g.stage, coalesce(c.n, 0) AS n_rows
+FROM sources s CROSS JOIN (VALUES {values}) g(stage)
+LEFT JOIN counts c ON c.source_id = s.source_id AND c.stage = g.stage
+"""
+
+
+LOGIN_RUN_METRICS_SQL = f"""
+WITH {_batch('login_capture', 'logins')}, {_registry_cte('batch')}, {_bookmark_stages('login_capture', 'logins')},
+rejected AS (
+  SELECT source_id FROM logins
+  WHERE len(list_concat({_reasons(_LOGIN_CHECKS + [('event_timestamp', None)])}, {_reasons([('db_name', 128)])})) > 0
+  UNION ALL SELECT source_id FROM malformed
+),
+counts AS (
+  SELECT source_id, 'purged' AS stage, count(*) AS n FROM purged GROUP BY 1
+  UNION ALL SELECT source_id, 'read', count(*) FROM batch GROUP BY 1
+  UNION ALL SELECT source_id, 'bookmarked', count(*) FROM added GROUP BY 1
+  UNION ALL SELECT source_id, 'staged', count(DISTINCT (identity_key, event_date)) FROM valid GROUP BY 1
+  UNION ALL SELECT source_id, 'rejected', count(*) FROM rejected GROUP BY 1
+  UNION ALL SELECT source_id, 'inserted', count(*) FROM registry GROUP BY 1
+)
+{_grid(['purged', 'read', 'bookmarked', 'staged', 'rejected', 'updated', 'inserted'])}
+"""
+
+_FAILURE_CTES = (
+    _LEDGER_TEMPLATE.replace("__SHRED__", _shred("batch", "error_reported", _ERROR_EXTRA))
+    .split("\nSELECT source_id, " + ", ".join(_TEXT))[0]
+    .replace("WITH ", "", 1)
+)
+
+FAILURE_RUN_METRICS_SQL = f"""
+WITH {_batch('failure_capture', 'failures')}, {_FAILURE_CTES}, {_bookmark_stages('failure_capture', 'failures')},
+checked AS (SELECT source_id, len({_reasons(_FAILURE_CHECKS)}) AS n_reasons FROM failures),
+counts AS (
+  SELECT source_id, 'purged' AS stage, count(*) AS n FROM purged GROUP BY 1
+  UNION ALL SELECT source_id, 'read', count(*) FROM batch GROUP BY 1
+  UNION ALL SELECT source_id, 'bookmarked', count(*) FROM added GROUP BY 1
+  UNION ALL SELECT source_id, 'failed_logins', count(*) FROM checked GROUP BY 1
+  UNION ALL SELECT source_id, 'rejected', count(*) FROM
+    (SELECT source_id FROM checked WHERE n_reasons > 0 UNION ALL SELECT source_id FROM malformed) GROUP BY 1
+  UNION ALL SELECT source_id, 'inserted', count(*) FROM checked WHERE n_reasons = 0 GROUP BY 1
+)
+{_grid(['purged', 'read', 'bookmarked', 'failed_logins', 'rejected', 'inserted'])}
+"""

@@ -34,6 +34,8 @@ CASES = [
     (runs.new_identities, sql.NEW_IDENTITIES_SQL),
     (runs.registry_run_changes, sql.REGISTRY_RUN_CHANGES_SQL),
     (runs.fingerprint_audit, sql.FINGERPRINT_AUDIT_SQL),
+    (runs.login_run_metrics, sql.LOGIN_RUN_METRICS_SQL),
+    (runs.failure_run_metrics, sql.FAILURE_RUN_METRICS_SQL),
     (runs.track_logins, sql.TRACK_LOGINS_SQL),
     (runs.track_failures, sql.TRACK_FAILURES_SQL),
 ]
