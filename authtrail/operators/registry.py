@@ -170,8 +170,14 @@ def identity_groups(
     return groups_from_events(login_events(raw, rules), databases, per_day)
 
 
-def groups_from_events(events: DataFrame, databases: DataFrame, per_day: bool = False) -> DataFrame:
-    """:func:`identity_groups` from already classified :func:`login_events` rows."""
+def groups_from_events(
+    events: DataFrame, databases: DataFrame, per_day: bool = False, merge: bool = True
+) -> DataFrame:
+    """:func:`identity_groups` from already classified :func:`login_events` rows.
+
+    With ``merge=False`` the name-resolved first-level groups are returned unmerged
+    (several rows may share an ``identity_key``), which suits distinct counts.
+    """
     ok = events.filter((F.col("category") == F.lit("login")) & (F.size("row_reasons") == 0))
     keys = [F.col("source_id")] + [fold(F.col(c)).alias(f"_k_{c}") for c in _ROW_TEXT]
     keys += [F.col("is_dac"), F.col("database_id")] + ([F.col("event_date")] if per_day else [])
@@ -186,6 +192,8 @@ def groups_from_events(events: DataFrame, databases: DataFrame, per_day: bool =
         *[spelled[c].alias(c) for c in _SPELLED],
     )
     staged = resolved.select(key.alias("identity_key"), *(["event_date"] if per_day else []), merged_first.alias("f"), "l", "n")
+    if not merge:
+        return staged
     group = ["identity_key"] + (["event_date"] if per_day else [])
     return staged.groupBy(*group).agg(F.min("f").alias("f"), F.min("l").alias("l"), F.sum("n").alias("n_rows"))
 

@@ -181,8 +181,14 @@ def active_days_per_identity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_identities_per_source(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct identities per server, without building the registry."""
-    return rp.approx_distinct_identities_per_source(valid_login_rows(spark, root))
+    """Approximate distinct identities per server, without building the registry.
+
+    The sketch runs over the name-resolved first-level groups (about one row per
+    identity), so neither the final merge nor a per-row catalog lookup is needed.
+    """
+    t = _t(spark, root)
+    groups = rg.groups_from_events(rg.login_events(t.login_capture, t.rules), t.databases, merge=False)
+    return rp.approx_distinct_identities_per_source(groups.select(F.col("f.source_id").alias("source_id"), "identity_key"))
 
 
 def heavy_client_hosts(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:

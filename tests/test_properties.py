@@ -57,3 +57,12 @@ def test_session_time_zone_does_not_change_results(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1]
+
+
+def test_approximate_identity_counts_are_within_five_percent(spark):
+    for folder in ("odd", "sf0.1"):
+        root = data_dir(folder)
+        exact = {r.source_id: r.n for r in login_jobs.registry_rebuild(spark, root).groupBy("source_id").agg(F.count("*").alias("n")).collect()}
+        approx = {r.source_id: r.n_identities_approx for r in login_jobs.approx_distinct_identities_per_source(spark, root).collect()}
+        assert set(exact) == set(approx)
+        assert all(abs(approx[s] - exact[s]) <= 0.05 * exact[s] for s in exact)
