@@ -38,3 +38,19 @@ def numbered(df: DataFrame, order: list, name: str, row_number: str = "row_numbe
     return placed.withColumn("_part", part).join(F.broadcast(starts), "_part").withColumn(
         row_number, F.col("_start") + F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     ).drop("_part", "_start", "_place")
+
+
+def most_frequent(counts: DataFrame, column: str, limit: int) -> DataFrame:
+    """The rows with the highest counts, ``limit`` rows at most and never part of a tie.
+
+    A histogram of the counts gives the lowest count that still fits, so nothing is sorted.
+    Counts within 3% of one another share a bar.
+    """
+    bar = F.floor(F.log2(F.col(column).cast("double")) * 24)
+    left, lowest = limit, None
+    for row in counts.where(F.col(column) > 0).groupBy(bar.alias("bar")).agg(F.count("*").alias("n")).orderBy(F.desc("bar")).collect():
+        left -= row["n"]
+        if left < 0:
+            break
+        lowest = row["bar"]
+    return counts.where((F.col(column) > 0) & (bar >= lowest)) if lowest is not None else counts.limit(0)
