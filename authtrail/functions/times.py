@@ -11,9 +11,16 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_event_timestamp(text: Column) -> Column:
-    """ISO-8601 ``...Z`` text to ``timestamp_ntz``; digits beyond micros dropped, null if bad."""
-    stripped = F.regexp_replace(text, r"(?i)z$", "")
-    return stripped.try_cast("timestamp_ntz")
+    """ISO-8601 date and time to a UTC ``timestamp_ntz``; null if unreadable or without a time.
+
+    ``Z`` or no zone means UTC, an offset such as ``+02:00`` is applied. Digits beyond
+    microseconds are dropped.
+    """
+    zone = r"(?i)(?:z|([+-])(\d\d):?(\d\d))$"
+    local = F.when(text.rlike(r"\d[Tt ]\d+:\d"), F.regexp_replace(text, zone, "").try_cast("timestamp_ntz"))
+    part = lambda k: F.regexp_extract(text, r"[Tt ].*?([+-])(\d\d):?(\d\d)$", k)
+    minutes = (part(2).try_cast("int") * 60 + part(3).try_cast("int")) * F.when(part(1) == "-", -1).otherwise(1)
+    return F.when(part(1) == "", local).otherwise(local - F.make_dt_interval(mins=minutes))
 
 
 def ntz_micros(t: Column) -> Column:

@@ -19,8 +19,10 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# An optional XML declaration, then the root element, which must be named event.
-_ROOT_IS_EVENT = r"^\s*(<\?xml[^>]*\?>\s*)?<event[\s/>]"
+# What may stand before and after the root element: a declaration, comments and white space.
+_AROUND = r"\s*(?:(?:<\?.*?\?>|<!--.*?-->)\s*)*"
+_ROOT = rf"(?s)^{_AROUND}<([^\s/>!?<]+)"
+_EMPTY_ROOT = rf"{_ROOT}(?:\s[^<>]*)?/>"
 
 
 def parse_event(event_data: Column) -> Column:
@@ -29,13 +31,21 @@ def parse_event(event_data: Column) -> Column:
 
 
 def is_well_formed(event_data: Column, event: Column) -> Column:
-    """True when the payload parsed cleanly and its root element is ``event``."""
-    return (
-        event_data.isNotNull()
-        & event.isNotNull()
-        & event["_corrupt_record"].isNull()
-        & event_data.rlike(_ROOT_IS_EVENT)
+    """True when the payload parsed cleanly and is one element with nothing after it.
+
+    The parser stops at the end of the first element, so what follows is checked here. An
+    element that holds another one of its own name is not accepted; events hold none.
+    """
+    empty = event_data.rlike(_EMPTY_ROOT)
+    ends = F.when(empty, event_data.rlike(rf"{_EMPTY_ROOT}{_AROUND}$")).otherwise(
+        event_data.rlike(rf"{_ROOT}[\s>].*</\1\s*>{_AROUND}$") & ~event_data.rlike(rf"{_ROOT}[\s>].*?</\1\s*>.*?</\1\s*>")
     )
+    return event_data.isNotNull() & event.isNotNull() & event["_corrupt_record"].isNull() & ends
+
+
+def is_event(event_data: Column) -> Column:
+    """True when the root element is named ``event``."""
+    return F.regexp_extract(event_data, _ROOT, 1) == F.lit("event")
 
 
 def _first_named(children: Column, name: str) -> Column:

@@ -14,10 +14,6 @@ from authtrail.functions.times import legacy_stored_time
 #: so they are collapsed to one label. (column, case-insensitive prefix, label).
 DEFAULT_PROGRAM_RULES = [("client_app_name", "DatabaseMail - ", "DatabaseMail")]
 
-#: Rules are configuration, turned into one CASE expression; more than this many
-#: means the table is not a rule table.
-MAX_PROGRAM_RULES = 1000
-
 _RULE_COLUMNS = {"client_app_name", "session_nt_username"}
 
 
@@ -47,13 +43,11 @@ def drop_cached_logins(logins: DataFrame) -> DataFrame:
 def program_rules_list(rules: DataFrame | Iterable[Sequence[str]]) -> list[tuple[str, str, str]]:
     """Rules as (column, prefix, label) in rule order.
 
-    A rule table is small configuration; it is read to the driver once to build one
-    expression, and its size is checked.
+    A rule table is configuration that people write; it is read to the driver once to
+    build one expression, whatever the number of rules.
     """
     if isinstance(rules, DataFrame):
-        rows = rules.orderBy("rule_order").limit(MAX_PROGRAM_RULES + 1).collect()
-        if len(rows) > MAX_PROGRAM_RULES:
-            raise ValueError(f"more than {MAX_PROGRAM_RULES} program rules")
+        rows = rules.orderBy("rule_order").collect()
         listed = [(r["column_name"], r["prefix"], r["label"]) for r in rows]
     else:
         listed = [tuple(r) for r in rules]

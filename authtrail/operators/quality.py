@@ -45,16 +45,3 @@ def split(classified: DataFrame, checked: Column) -> tuple[DataFrame, DataFrame]
     valid = classified.filter(checked & (F.size("reasons") == 0))
     rejects = classified.filter(F.size("reasons") > 0).select(*RAW_COLUMNS, "reasons")
     return valid, rejects
-
-
-def quarantine_rows(
-    df: DataFrame, names: dict[str, int], not_null: list[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejects with ``reasons``) for any frame, by null and length checks.
-
-    ``names`` maps a column to its maximum length; ``not_null`` lists further columns
-    that must be set. Rejects keep all columns plus ``reasons``.
-    """
-    checked = df.withColumn("reasons", value_checks(names, not_null))
-    valid = checked.filter(F.size("reasons") == 0).drop("reasons")
-    return valid, checked.filter(F.size("reasons") > 0)

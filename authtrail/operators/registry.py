@@ -160,7 +160,7 @@ def identity_groups(
     """Valid logins aggregated per identity (and day), names looked up after aggregating.
 
     First level: valid rows grouped by server, folded texts, DAC flag and *database id*
-    (plus day), combining on the map side so payloads never cross the network. Second
+    (plus day), combining on the map side, so one payload per group and task is shuffled. Second
     level: those groups (about one per identity) get their database name from the
     catalog, the name check, the identity key, and are merged by identity. The result
     equals grouping the valid rows by identity directly. Columns: ``identity_key``,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authtrail.functions.times import parse_event_timestamp
-from authtrail.functions.xml import action_value, data_text, data_value, is_well_formed, parse_event
+from authtrail.functions.xml import action_value, data_text, data_value, is_event, is_well_formed, parse_event
 from authtrail.schemas import RAW_COLUMNS
 
 #: The six client actions both event kinds carry.
@@ -19,9 +19,14 @@ ACTIONS = ["client_hostname", "client_app_name", "username", "nt_username", "ses
 
 
 def parse_capture(raw: DataFrame) -> DataFrame:
-    """Raw rows plus ``event`` (the parsed struct) and ``xml_ok`` (well-formed, root ``event``)."""
+    """Raw rows plus ``event`` (the parsed struct) and ``xml_ok`` (well-formed).
+
+    A root element of another name is no event: its ``event`` has no kind.
+    """
     parsed = raw.select(*raw.columns, F.explode(F.array(parse_event(F.col("event_data")))).alias("event"))
-    return parsed.withColumn("xml_ok", is_well_formed(F.col("event_data"), F.col("event")))
+    event = F.col("event")
+    kind = F.when(is_event(F.col("event_data")), event["_name"])
+    return parsed.withColumns({"xml_ok": is_well_formed(F.col("event_data"), event), "event": event.withField("_name", kind)})
 
 
 def _parsed(df: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,16 +72,13 @@ def ledger_backfill(spark: SparkSession, root: str) -> DataFrame:
     """
     t = _t(spark, root)
     folder = run_folder(spark, "ledger-backfill")
-    # Both outputs read the classified capture; it is parsed once and kept for the two writes.
-    classified = fl.classify_failures(t.failure_capture, t.databases).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid, rejects = split(classified, F.col("category") == F.lit("failure"))
-        _write_rejects(rejects, folder)
-        store = LedgerStore(spark, f"{folder}/ledger", LEDGER_SCHEMA)
-        store.append(fl.ledger_rows(valid))
-        return store.read()
-    finally:
-        classified.unpersist()
+    # Each output parses the capture anew: a kept copy would be as large as the capture.
+    classified = fl.classify_failures(t.failure_capture, t.databases)
+    valid, rejects = split(classified, F.col("category") == F.lit("failure"))
+    _write_rejects(rejects, folder)
+    store = LedgerStore(spark, f"{folder}/ledger", LEDGER_SCHEMA)
+    store.append(fl.ledger_rows(valid))
+    return store.read()
 
 
 def ledger_append(

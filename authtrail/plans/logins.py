@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,11 +95,7 @@ def _write_rejects(rejects: DataFrame, folder: str) -> DataFrame:
 def quarantine_logins(spark: SparkSession, root: str) -> DataFrame:
     """Login rows the registry cannot store, with reasons; written apart from valid rows."""
     t = _t(spark, root)
-    events = rg.login_events(t.login_capture, t.rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _write_rejects(rg.rejects_from_events(events, t.databases), run_folder(spark, "quarantine-logins"))
-    finally:
-        events.unpersist()
+    return _write_rejects(rg.login_rejects(t.login_capture, t.databases, t.rules), run_folder(spark, "quarantine-logins"))
 
 
 def first_login_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -143,13 +138,10 @@ def registry_backfill(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     folder = run_folder(spark, "registry-backfill")
     store = VersionedTable(spark, f"{folder}/registry", REGISTRY_SCHEMA)
-    # Both outputs read the parsed capture; it is parsed once and kept for the two writes.
-    events = rg.login_events(t.login_capture, t.rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_rejects(rg.rejects_from_events(events, t.databases), folder)
-        return store.write(rg.registry_from_events(events, t.databases), 1)
-    finally:
-        events.unpersist()
+    # Each output parses the capture anew: a kept copy would be as large as the capture.
+    events = rg.login_events(t.login_capture, t.rules)
+    _write_rejects(rg.rejects_from_events(events, t.databases), folder)
+    return store.write(rg.registry_from_events(events, t.databases), 1)
 
 
 def registry_lookup_by_login(spark: SparkSession, root: str, login: str = "gw_pool") -> DataFrame:

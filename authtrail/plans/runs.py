@@ -121,8 +121,9 @@ def run_login_tracker(
     marks_version = stores.bookmarks.latest_version()
     run = (marks_version or 0) + 1
     marks = stores.bookmarks.read(marks_version)
-    batch = bm.stale_bookmark_rescan(raw, marks, "logins").persist(StorageLevel.MEMORY_AND_DISK)
-    classified = rg.classify_logins(batch, databases, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    # The batch is what arrived since the last run; written once, it is not looked for again.
+    batch = write_table(bm.stale_bookmark_rescan(raw, marks, "logins"), stores.run_path("batches/logins", run))
+    classified = rg.classify_logins(batch, databases, rules)
     valid, rejects = split(classified, F.col("category") == F.lit("login"))
     rejects = write_table(rejects.select(*REJECT_COLUMNS), stores.rejects_path("logins", run))
     daily = rg.first_login_per_day(valid)
@@ -150,8 +151,7 @@ def run_login_tracker(
         ],
     )
     metrics = write_table(metrics, stores.run_path("metrics/logins", run))
-    for cached in (batch, classified, upserted):
-        cached.unpersist()
+    upserted.unpersist()
     return RunResult(registry, rejects, after, metrics)
 
 
@@ -167,8 +167,8 @@ def run_failure_tracker(
     marks_version = stores.bookmarks.latest_version()
     run = (marks_version or 0) + 1
     marks = stores.bookmarks.read(marks_version)
-    batch = bm.stale_bookmark_rescan(raw, marks, "failures").persist(StorageLevel.MEMORY_AND_DISK)
-    classified = fl.classify_failures(batch, databases).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = write_table(bm.stale_bookmark_rescan(raw, marks, "failures"), stores.run_path("batches/failures", run))
+    classified = fl.classify_failures(batch, databases)
     valid, rejects = split(classified, F.col("category") == F.lit("failure"))
     rejects = write_table(rejects.select(*REJECT_COLUMNS), stores.rejects_path("failures", run))
     new_rows = fl.ledger_new_rows(stores.ledger.read(), fl.ledger_rows(valid))
@@ -192,8 +192,6 @@ def run_failure_tracker(
         ],
     )
     metrics = write_table(metrics, stores.run_path("metrics/failures", run))
-    for cached in (batch, classified):
-        cached.unpersist()
     return RunResult(stores.ledger.read(), rejects, after, metrics)
 
 

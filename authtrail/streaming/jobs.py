@@ -20,7 +20,7 @@ def registry_stream_run(spark: SparkSession, root: str, folder: str, trigger: di
     t = Tables(spark, root)
     raw = sq.capture_stream(spark, source_path or t.login_capture_path(), max_files_per_trigger)
     registry = VersionedTable(spark, f"{folder}/registry", REGISTRY_SCHEMA)
-    q = sq.start_registry_stream(raw, t.databases, t.rules, registry, f"{folder}/rejects", f"{folder}/checkpoint", trigger)
+    q = sq.start_registry_stream(raw, lambda: t.databases, lambda: t.rules, registry, f"{folder}/rejects", f"{folder}/checkpoint", trigger)
     q.awaitTermination()
     return registry.read()
 
@@ -34,9 +34,9 @@ def ledger_stream_run(spark: SparkSession, root: str, folder: str, trigger: dict
                       max_files_per_trigger: int | None = None, source_path: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     raw = sq.capture_stream(spark, source_path or t.failure_capture_path(), max_files_per_trigger)
-    q = sq.start_ledger_stream(raw, t.databases, f"{folder}/ledger", f"{folder}/checkpoint", trigger)
+    q = sq.start_ledger_stream(raw, lambda: t.databases, f"{folder}/ledger", f"{folder}/checkpoint", trigger)
     q.awaitTermination()
-    return spark.read.parquet(f"{folder}/ledger")
+    return sq.read_batches(spark, f"{folder}/ledger")
 
 
 def stream_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def alerts_stream_run(spark: SparkSession, root: str, folder: str, trigger: dict
     q = sq.start_new_identity_alerts(sq.valid_login_stream(raw, t.databases, t.rules), f"{folder}/alerts",
                                      f"{folder}/checkpoint", trigger)
     q.awaitTermination()
-    return sq.read_alerts(spark, f"{folder}/alerts").select("source_id", *IDENTITY_TEXT, "is_dac", "first_seen")
+    return sq.read_batches(spark, f"{folder}/alerts").select("source_id", *IDENTITY_TEXT, "is_dac", "first_seen")
 
 
 def stream_new_identity_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -18,9 +18,8 @@ Late rows are never dropped by the registry, ledger and alert streams.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,8 +44,6 @@ def capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     """Capture exports under ``path`` as a stream with the fixed raw schema.
 
     ``path`` is a folder (new files are picked up as they land) or a single file.
-    A single file is one scan split, so its rows are dealt out round-robin to the
-    session's parallelism before parsing; a folder of exports is read as it is.
     """
     reader = spark.readStream.schema(RAW)
     if max_files_per_trigger:
@@ -57,7 +54,7 @@ def capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
         parent, name = os.path.split(path.rstrip("/"))
         reader = reader.option("basePath", parent)
         glob = f"{parent}/{name[:-1]}[{name[-1]}]"
-        return reader.parquet(glob).repartition(spark.sparkContext.defaultParallelism)
+        return reader.parquet(glob)
     return reader.parquet(path)
 
 
@@ -70,24 +67,25 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **kw) -> Stream
 
 def start_registry_stream(
     raw_stream: DataFrame,
-    databases: DataFrame,
-    rules: DataFrame | Iterable[Sequence[str]],
+    read_databases: Callable[[], DataFrame],
+    read_rules: Callable[[], DataFrame | Iterable[Sequence[str]]],
     registry: VersionedTable,
     rejects_path: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep ``registry`` current: one upsert per micro-batch; rejects written per batch."""
-    rule_list = program_rules_list(rules)
+    """Keep ``registry`` current: one upsert per micro-batch; rejects written per batch.
 
+    Catalog and rules are read anew for every micro-batch, so logins to a database that was
+    added while the stream runs find its name.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        classified = rg.classify_logins(batch, databases, rule_list).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = rg.classify_logins(batch, read_databases(), program_rules_list(read_rules()))
         valid, rejects = split(classified, F.col("category") == F.lit("login"))
         Attempts(batch.sparkSession, rejects_path, "batch=").write(rejects.select(*REJECT_COLUMNS), batch_id)
         before = registry.read(below=version)
         registry.write(rg.registry_upsert(before, rg.first_login_per_day(valid)), version)
-        classified.unpersist()
 
     return raw_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(
         **(trigger or CATCH_UP)
@@ -103,21 +101,22 @@ def ledger_stream(raw_stream: DataFrame, databases: DataFrame) -> DataFrame:
 
 
 def start_ledger_stream(
-    raw_stream: DataFrame, databases: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    raw_stream: DataFrame, read_databases: Callable[[], DataFrame], path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append ledger rows and rejects to a checkpointed Parquet sink partitioned by day."""
-    return _start(
-        ledger_stream(raw_stream, databases),
-        checkpoint,
-        trigger,
-        format="parquet",
-        outputMode="append",
-        partitionBy=("event_date",),
-        option=("path", path),
-    )
+    """Append ledger rows and rejects, one committed output per micro-batch (see read_batches).
+
+    The catalog is read anew for every micro-batch.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        Attempts(batch.sparkSession, path, "batch=").write(ledger_stream(batch, read_databases()), batch_id)
+
+    return raw_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(
+        **(trigger or CATCH_UP)
+    ).start()
 
 
 def valid_login_stream(raw_stream: DataFrame, databases: DataFrame, rules) -> DataFrame:
+    """Valid logins of a stream, with catalog and rules as they are when the stream (re)starts."""
     classified = rg.classify_logins(raw_stream, databases, program_rules_list(rules))
     return classified.filter((F.col("category") == F.lit("login")) & (F.size("reasons") == 0))
 
@@ -182,9 +181,9 @@ def start_new_identity_alerts(
     ).start()
 
 
-def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """All emitted alerts: the committed attempt of every batch."""
-    paths = list(Attempts(spark, alerts_path, "batch=").committed().values())
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All that a stream emitted: the committed attempt of every batch."""
+    paths = list(Attempts(spark, path, "batch=").committed().values())
     if not paths:
         return spark.createDataFrame([], "identity_key string")
     return spark.read.parquet(*paths)

@@ -19,14 +19,14 @@ DEFAULT_RULES = [("client_app_name", "DatabaseMail - ", "DatabaseMail")]
 
 
 def parse(payload):
-    """(ok, root) for a payload; ok is False for null or malformed XML or a non-event root."""
+    """(ok, root) for a payload; ok is False for null or malformed XML; other elements are events of no kind."""
     if payload is None:
         return False, None
     try:
         root = ET.fromstring(payload)
     except ET.ParseError:
         return False, None
-    return root.tag == "event", root
+    return True, root if root.tag == "event" else ET.Element(root.tag)
 
 
 def _first(root, tag, name, child="value"):

@@ -44,7 +44,7 @@ def test_registry_stream_survives_restart(spark):
     expected = login_jobs.registry_rebuild(spark, root)
     _same(final, expected)
     _same(again, expected)
-    assert first.count() < final.count() or first.count() == final.count()
+    assert 0 < first.count() < final.count()
     assert final.groupBy("identity_key").count().filter("count > 1").count() == 0
 
 
@@ -102,3 +102,35 @@ def test_failures_per_hour_stream_emits_closed_hours(spark):
         "source_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "n_failures"
     ).filter(F.col("window_end") <= F.lit(cutoff))
     _same(got, expected)
+
+
+def test_a_database_and_a_rule_added_while_the_stream_runs_take_effect(spark):
+    from authtrail.schemas import DATABASES, RAW, REGISTRY_SCHEMA
+    from authtrail.sources.store import VersionedTable
+    from authtrail.streaming import queries
+
+    def event(minute, database):
+        action = "".join(f'<action name="{k}"><value>{v}</value></action>' for k, v in {
+            "client_app_name": f"Sync - {minute}", "client_hostname": "h", "database_id": database, "nt_username": "n",
+            "session_nt_username": "s", "username": "u"}.items())
+        return f'<event name="login" timestamp="2026-10-05T10:0{minute}:00.000Z">{action}</event>'
+
+    out = run_folder(spark, "test-stream-catalog")
+    for k in (1, 2):
+        row = ("srv", "f_0_1.xel", k, dt.datetime(2026, 10, 5, 10, k), event(k, k))
+        spark.createDataFrame([row], RAW).coalesce(1).write.mode("append").parquet(f"{out}/source")
+    reads = []
+
+    def databases():
+        reads.append(1)
+        return spark.createDataFrame([("srv", k + 1, f"db{k + 1}") for k in range(len(reads))], DATABASES)
+
+    def rules():
+        return [("client_app_name", "Sync - ", "Sync")] if len(reads) > 1 else []
+
+    registry = VersionedTable(spark, f"{out}/registry", REGISTRY_SCHEMA)
+    stream = queries.capture_stream(spark, f"{out}/source", max_files_per_trigger=1)
+    queries.start_registry_stream(stream, databases, rules, registry, f"{out}/rejects", f"{out}/checkpoint").awaitTermination()
+    rows = {(r["db_name"], r["program_name"]) for r in registry.read().collect()}
+    assert len(reads) == 2
+    assert rows == {("db1", "Sync - 1"), ("db2", "Sync")}
