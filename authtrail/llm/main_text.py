@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from authtrail.llm.tables import sample_of
+
 #: Pages that the model is trained on, and the longest of them in characters.
 LABELLED_PAGES, LONGEST_LABELLED = 400, 100_000
 TRAINING_STEPS = 200
@@ -225,9 +227,9 @@ def main_texts(pages: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFr
 
 
 def trained_on_landmarks(pages: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Train on a sample of pages whose markup names the main text, LABELLED_PAGES at most."""
+    """Train on a sample of pages whose markup names the main text, about LABELLED_PAGES."""
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") <= LONGEST_LABELLED))
-    sample = marked.orderBy(F.xxhash64("page_id", "url"), "page_id").limit(LABELLED_PAGES).select("html").collect()
+    sample = sample_of(marked, "page_id", LABELLED_PAGES).orderBy("page_id", "html").select("html").collect()
     labelled = [(page, landmark_labels(page)) for page in (Page(row["html"]) for row in sample)]
     return train([(page, label) for page, label in labelled if label is not None])
 

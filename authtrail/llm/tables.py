@@ -54,3 +54,13 @@ def most_frequent(counts: DataFrame, column: str, limit: int) -> DataFrame:
             break
         lowest = row["bar"]
     return counts.where((F.col(column) > 0) & (bar >= lowest)) if lowest is not None else counts.limit(0)
+
+
+def sample_of(df: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows, or all if there are fewer, picked by a hash of ``key``.
+
+    The same rows are picked however they are stored, and none is sorted or moved for it.
+    """
+    rows = df.count()
+    share = 1.0 if rows <= size else size / rows
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
