@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("tables", help="folder holding the capture and catalog tables")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     run.add_argument("--out", help="write the result as Parquet to this new path")
+    run.add_argument("--store", help="folder that keeps the state of track_logins and track_failures between runs")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -47,8 +48,10 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'authtrail list'")
+    if args.store and args.job not in ("track_logins", "track_failures"):
+        parser.error(f"{args.job} keeps no state, so --store does not apply")
     spark = SparkSession.builder.appName(f"authtrail {args.job}").getOrCreate()
-    result = available[args.job](spark, args.tables)
+    result = available[args.job](spark, args.tables, **({"store": args.store} if args.store else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from authtrail.functions.text import log_family
 from authtrail.operators import bookmarks as bm
 from authtrail.operators import failures as fl
 from authtrail.operators import registry as rg
@@ -39,6 +41,7 @@ from authtrail.schemas import (
 from authtrail.sources.store import Attempts, LedgerStore, VersionedTable, run_folder, write_table
 
 DEFAULT_NOW = dt.datetime(2026, 10, 21, 0, 30)
+TRACKERS = ("logins", "failures")
 LOGIN_STAGES = ["purged", "read", "bookmarked", "staged", "rejected", "updated", "inserted"]
 FAILURE_STAGES = ["purged", "read", "bookmarked", "failed_logins", "rejected", "inserted"]
 
@@ -58,7 +61,8 @@ class TrackerStores:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.registry = VersionedTable(spark, f"{self.folder}/registry", REGISTRY_SCHEMA)
-        self.bookmarks = VersionedTable(spark, f"{self.folder}/bookmarks", BOOKMARKS)
+        # A table for each tracker: both jobs may run at the same time.
+        self.bookmarks = {t: VersionedTable(spark, f"{self.folder}/bookmarks/{t}", BOOKMARKS) for t in TRACKERS}
         self.ledger = LedgerStore(spark, f"{self.folder}/ledger", LEDGER_SCHEMA)
 
     def rejects_path(self, tracker: str, run: int) -> str:
@@ -69,9 +73,10 @@ class TrackerStores:
         return Attempts(self.spark, f"{self.folder}/{kind}", "run=").new_path(run)
 
     def seed_bookmarks(self, marks: DataFrame) -> None:
-        """Start the bookmark log from an existing one (version 1)."""
-        if self.bookmarks.latest_version() is None:
-            self.bookmarks.write(marks.select(*BOOKMARK_COLUMNS), 1)
+        """Start the bookmark logs that are still missing from an existing one (version 1)."""
+        for tracker, table in self.bookmarks.items():
+            if table.latest_version() is None:
+                table.write(marks.filter(F.col("tracker") == tracker).select(*BOOKMARK_COLUMNS), 1)
 
 
 def _counts(df: DataFrame, stage: str) -> DataFrame:
@@ -93,16 +98,13 @@ def run_metrics(sources: DataFrame, stages: list[str], parts: list[DataFrame]) -
 def _record_bookmarks(
     stores: TrackerStores, run: int, marks: DataFrame, batch: DataFrame, tracker: str, now: dt.datetime
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Append the batch's marks, apply retention, write bookmark version ``run``.
+    """Append the batch's marks, apply retention, write version ``run`` of the tracker's bookmarks.
 
-    Retention applies to this tracker's marks only; other trackers' rows are kept as
-    they are. Returns (bookmarks after, marks added, marks purged).
+    Returns (bookmarks after, marks added, marks purged).
     """
-    mine = F.col("tracker") == F.lit(tracker)
     key = ["source_id", "tracker", "timestamp_utc"]
     appended = bm.bookmark_append(marks, batch, tracker)
-    kept = bm.bookmark_retention(appended.filter(mine), now).unionByName(appended.filter(~mine))
-    after = stores.bookmarks.write(kept, run)
+    after = stores.bookmarks[tracker].write(bm.bookmark_retention(appended, now), run)
     added = appended.join(marks.select(*key), key, "left_anti")
     purged = appended.join(after.select(*key), key, "left_anti")
     return after, added, purged
@@ -118,9 +120,9 @@ def run_login_tracker(
     write_bookmarks: bool = True,
 ) -> RunResult:
     """One incremental login run against ``stores``."""
-    marks_version = stores.bookmarks.latest_version()
+    marks_version = stores.bookmarks["logins"].latest_version()
     run = (marks_version or 0) + 1
-    marks = stores.bookmarks.read(marks_version)
+    marks = stores.bookmarks["logins"].read(marks_version)
     # The batch is what arrived since the last run; written once, it is not looked for again.
     batch = write_table(bm.stale_bookmark_rescan(raw, marks, "logins"), stores.run_path("batches/logins", run))
     classified = rg.classify_logins(batch, databases, rules)
@@ -164,9 +166,9 @@ def run_failure_tracker(
     write_bookmarks: bool = True,
 ) -> RunResult:
     """One incremental failure run against ``stores``."""
-    marks_version = stores.bookmarks.latest_version()
+    marks_version = stores.bookmarks["failures"].latest_version()
     run = (marks_version or 0) + 1
-    marks = stores.bookmarks.read(marks_version)
+    marks = stores.bookmarks["failures"].read(marks_version)
     batch = write_table(bm.stale_bookmark_rescan(raw, marks, "failures"), stores.run_path("batches/failures", run))
     classified = fl.classify_failures(batch, databases)
     valid, rejects = split(classified, F.col("category") == F.lit("failure"))
@@ -195,28 +197,40 @@ def run_failure_tracker(
     return RunResult(stores.ledger.read(), rejects, after, metrics)
 
 
-def _login_run(spark: SparkSession, root: str, write_bookmarks: bool = True, stores: TrackerStores | None = None):
+def _login_run(spark: SparkSession, root: str, write_bookmarks: bool = True, stores: TrackerStores | None = None,
+               now: dt.datetime = DEFAULT_NOW):
     t = Tables(spark, root)
     stores = stores or TrackerStores(spark, run_folder(spark, "track-logins"))
     stores.seed_bookmarks(t.bookmarks())
-    return stores, run_login_tracker(spark, t.login_capture, t.databases, t.rules, stores, write_bookmarks=write_bookmarks)
+    return stores, run_login_tracker(spark, t.login_capture, t.databases, t.rules, stores, now, write_bookmarks)
 
 
-def _failure_run(spark: SparkSession, root: str, write_bookmarks: bool = True, stores: TrackerStores | None = None):
+def _failure_run(spark: SparkSession, root: str, write_bookmarks: bool = True, stores: TrackerStores | None = None,
+                 now: dt.datetime = DEFAULT_NOW):
     t = Tables(spark, root)
     stores = stores or TrackerStores(spark, run_folder(spark, "track-failures"))
     stores.seed_bookmarks(t.bookmarks())
-    return stores, run_failure_tracker(spark, t.failure_capture, t.databases, stores, write_bookmarks=write_bookmarks)
+    return stores, run_failure_tracker(spark, t.failure_capture, t.databases, stores, now, write_bookmarks)
 
 
-def track_logins(spark: SparkSession, root: str) -> DataFrame:
-    """One incremental login run from an empty registry; returns the registry."""
-    return _login_run(spark, root)[1].result
+def _lasting(spark: SparkSession, store: str | None) -> dict:
+    """Arguments of a run on the lasting store in folder ``store``, as of now; none without a folder."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return {"stores": TrackerStores(spark, store), "now": now} if store else {}
 
 
-def track_failures(spark: SparkSession, root: str) -> DataFrame:
-    """One incremental failure run from an empty ledger; returns the ledger."""
-    return _failure_run(spark, root)[1].result
+def track_logins(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One incremental login run; returns the registry.
+
+    With a ``store`` folder the run continues where the last one in that folder ended;
+    without, it starts from an empty registry.
+    """
+    return _login_run(spark, root, **_lasting(spark, store))[1].result
+
+
+def track_failures(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One incremental failure run; returns the ledger. ``store`` is as for track_logins."""
+    return _failure_run(spark, root, **_lasting(spark, store))[1].result
 
 
 def login_run_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -246,6 +260,39 @@ def failure_run_replay(spark: SparkSession, root: str) -> DataFrame:
     return _failure_run(spark, root, stores=stores)[1].result
 
 
+def _first_half(capture: DataFrame) -> DataFrame:
+    """Rows of the first half of every log family's files, as an earlier run would have found them."""
+    family = [F.col("source_id"), log_family(F.col("file_name")).alias("family")]
+    files = capture.select(*family, "file_name").distinct()
+    by_family = Window.partitionBy("source_id", "family")
+    early = files.withColumn("n", F.row_number().over(by_family.orderBy("file_name"))).withColumn("all", F.count("*").over(by_family))
+    return capture.join(early.filter(F.col("n") <= F.ceil(F.col("all") / 2)), ["source_id", "file_name"], "left_semi").select(*capture.columns)
+
+
+def scheduled_tracking_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Both trackers run twice on one store, the second time with new files: rows read and stored per server."""
+    t = Tables(spark, root)
+    folder = run_folder(spark, "scheduled-runs")
+    stores = TrackerStores(spark, folder)
+    reports = []
+    for number in (1, 2):
+        for tracker, capture in (("logins", t.login_capture), ("failures", t.failure_capture)):
+            found = _first_half(capture) if number == 1 else capture
+            if tracker == "logins":
+                done = run_login_tracker(spark, found, t.databases, t.rules, stores)
+            else:
+                done = run_failure_tracker(spark, found, t.databases, stores)
+            read = done.metrics.filter(F.col("stage") == "read").select("source_id", F.col("n_rows").alias("rows_read"))
+            stored = done.result.groupBy("source_id").agg(F.count("*").alias("rows_stored"))
+            report = capture.select("source_id").distinct().join(read, "source_id", "left").join(stored, "source_id", "left")
+            reports.append(write_table(report.select(
+                F.lit(number).alias("run_number"), F.lit(tracker).alias("tracker"), "source_id",
+                F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"),
+                F.coalesce("rows_stored", F.lit(0)).cast("long").alias("rows_stored"),
+            ), f"{folder}/reports/{number}-{tracker}"))
+    return reduce(DataFrame.union, reports)
+
+
 # Upserts of an overlapping batch onto a registry built from earlier rows.
 SPLIT_AT = dt.datetime(2026, 10, 16)
 REPLAY_FROM = dt.datetime(2026, 10, 12)
@@ -342,6 +389,7 @@ def daily_registry_replay(spark: SparkSession, root: str) -> DataFrame:
 JOBS = [
     "track_logins",
     "track_failures",
+    "scheduled_tracking_runs",
     "login_run_metrics",
     "failure_run_metrics",
     "recent_connections",
