@@ -7,6 +7,9 @@ question asked again with other parameters keeps its template, so the original v
 the placeholders are compared as well: each value of the item has to stand for one value of
 the document throughout, or the match is chance.
 
+Every text is read twice, as it is and in lower case, where no word counts as a name. So items
+are also found in text that is shouted or written in another case.
+
 A bitmap of fixed size drops nearly all document windows before the join. It lets none of the
 benchmark's windows go, whatever the benchmark's size.
 """
@@ -99,18 +102,23 @@ def _windows(column: pa.Array, wanted: np.ndarray | None) -> Iterator[tuple[int,
 
 
 def _window_table(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
-    """The windows of the column text as rows: id, position, window, slots (0 for plain words)."""
+    """The windows of (id, text) as rows: id, lowered, position, window, slots (0 for plain words).
+
+    ``lowered`` tells the two readings of a text apart.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, position, window, slots in _windows(batch.column(1), shared.value):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch.column(0)[row], len(window)), pa.array(position.astype(np.int64)), pa.array(window.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW_WORDS, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))],
-                    ["id", "position", "window", "slots"])
+            for lowered in (False, True):
+                for row, position, window, slots in _windows(batch.column(1 + lowered), shared.value):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(batch.column(0)[row], len(window)), pa.repeat(lowered, len(window)), pa.array(position.astype(np.int64)),
+                         pa.array(window.view(np.int64)),
+                         pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW_WORDS, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))],
+                        ["id", "lowered", "position", "window", "slots"])
 
-    return texts.mapInArrow(cut, "id long, position long, window long, slots array<long>")
+    return texts.select("*", F.lower("text")).mapInArrow(cut, "id long, lowered boolean, position long, window long, slots array<long>")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -127,21 +135,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = np.zeros(1 << BITMAP_BITS, bool)
     wanted[items.select(F.shiftrightunsigned("window", 64 - BITMAP_BITS).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
     found = _window_table(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null"), wanted)
-    found = found.select(F.col("id").alias("doc_id"), F.col("position").alias("at"), "window", F.col("slots").alias("doc_slots"))
-    sizes = items.groupBy("id").agg(F.countDistinct("position").alias("item_windows"))
+    found = found.select(F.col("id").alias("doc_id"), "lowered", F.col("position").alias("at"), "window", F.col("slots").alias("doc_slots"))
+    sizes = items.groupBy("id", "lowered").agg(F.countDistinct("position").alias("item_windows"))
     values = F.filter(F.arrays_zip("slots", "doc_slots"), lambda x: x["slots"] != 0)
     places = (
-        found.join(items, "window").groupBy("doc_id", F.col("id").alias("item_id"), (F.col("at") - F.col("position")).alias("position"))
+        found.join(items, ["window", "lowered"]).groupBy("doc_id", F.col("id").alias("item_id"), "lowered", (F.col("at") - F.col("position")).alias("position"))
         .agg(F.countDistinct("at").alias("windows"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
     )
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda x: x["slots"])))
     return (
-        places.join(sizes.withColumnRenamed("id", "item_id"), "item_id")
+        places.join(sizes.withColumnRenamed("id", "item_id"), ["item_id", "lowered"])
         .where(consistent & (F.col("windows") >= LEAST_SHARE * F.col("item_windows")))
         .withColumn("altered", F.exists("values", lambda x: x["slots"] != x["doc_slots"]))
-        .groupBy("doc_id", "item_id", "item_windows")
-        .agg(F.max_by(F.struct("windows", "position", "altered"), F.struct("windows", -F.col("position"))).alias("best"))
-        .select("doc_id", "item_id", "best.windows", "item_windows", "best.position", "best.altered")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max_by(F.struct("windows", "item_windows", "position", "altered"), F.struct("windows", -F.col("position"), ~F.col("lowered"))).alias("best"))
+        .select("doc_id", "item_id", "best.*")
     )
 
 

@@ -96,11 +96,12 @@ def test_benchmark_items_are_found_with_other_names_and_numbers(spark, empty):
     item = "A train leaves the station with Alice and travels 60 km in 2 hours before Alice gets off at the 60 km mark today"
     texts = {
         1: f"Before it. {item} and after", 2: item.replace("Alice", "Robert").replace("60", "75"),
-        3: item.replace("60 km mark", "61 km mark").replace("before Alice", "before Peter"), 4: None, 5: "", 6: _text(5, 500)}
+        3: item.replace("60 km mark", "61 km mark").replace("before Alice", "before Peter"), 4: None, 5: "", 6: _text(5, 500),
+        10: f"SO! {item.upper()}!"}
     found = decontamination.contaminated(
         spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
         spark.createDataFrame([(7, item), (8, None), (9, "too short"), (None, item)], "item_id long, text string")).collect()
-    assert {(r["doc_id"], r["item_id"], r["altered"]) for r in found} == {(1, 7, False), (2, 7, True)}
+    assert {(r["doc_id"], r["item_id"], r["altered"]) for r in found} == {(1, 7, False), (2, 7, True), (10, 7, False)}
     assert decontamination.contaminated(empty, spark.createDataFrame([(7, item)], "item_id long, text string")).count() == 0
 
 
