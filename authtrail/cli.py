@@ -3,6 +3,7 @@
     python -m authtrail list
     python -m authtrail run registry_backfill /data/capture --show 20
     python -m authtrail run ledger_backfill /data/capture --out /data/out/ledger
+    python -m authtrail report accounts /data/audit
 
 ``--out`` writes the result as Parquet to a new path. Job outputs that must be
 stored (snapshots, ledger, rejects, bookmarks) go under ``spark.checkpoint.dir``.
@@ -15,14 +16,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authtrail.plans import bookmarks, failures, logins, runs
+from authtrail.plans import bookmarks, failures, logins, reviews, runs
 from authtrail.streaming import jobs as streams
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that takes (spark, table folder), by name."""
     found = {}
-    for module in (logins, failures, bookmarks, runs, streams):
+    for module in (logins, failures, bookmarks, runs, reviews, streams):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found
@@ -38,6 +39,11 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     run.add_argument("--out", help="write the result as Parquet to this new path")
     run.add_argument("--store", help="folder that keeps the state of track_logins and track_failures between runs")
+    report = sub.add_parser("report", help="report on the tables that runs with --store keep")
+    report.add_argument("name", choices=reviews.STORED_REPORTS)
+    report.add_argument("store", help="folder given to the runs as --store")
+    report.add_argument("--login", default="", help="login name to look up")
+    report.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -46,6 +52,10 @@ def main(argv: list[str] | None = None) -> None:
             doc = (available[name].__doc__ or "").strip().splitlines()
             print(f"{name:40s} {doc[0] if doc else ''}")
         return
+    if args.command == "report":
+        spark = SparkSession.builder.appName(f"authtrail {args.name}").getOrCreate()
+        reviews.stored_report(runs.TrackerStores(spark, args.store), args.name, args.login).show(args.show, truncate=80)
+        return
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'authtrail list'")
     if args.store and args.job not in ("track_logins", "track_failures"):

@@ -82,11 +82,10 @@ def failure_event_keys(raw: DataFrame) -> DataFrame:
     )
 
 
-def classify_failures(raw: DataFrame, databases: DataFrame) -> DataFrame:
-    """Every raw failure row once, with a ``category`` and ``reasons``.
+def failure_events(raw: DataFrame) -> DataFrame:
+    """Every raw failure row once, with a ``category`` and the ledger's columns but for ``db_name``.
 
-    Categories: ``malformed``, ``other`` (not a real failed login to the buffer) and
-    ``failure``. Failure rows carry the ledger columns.
+    Categories: ``malformed``, ``other`` (not a real failed login to the buffer) and ``failure``.
     """
     ev = F.col("event")
     shredded = parse_capture(raw).select(
@@ -102,8 +101,7 @@ def classify_failures(raw: DataFrame, databases: DataFrame) -> DataFrame:
         data_value(ev, "message").alias("message"),
         data_text(ev, "destination").alias("destination"),
     )
-    rows = resolve_database(shredded, databases)
-    rows = rows.select(
+    return shredded.select(
         *RAW_COLUMNS,
         F.when(~F.col("xml_ok"), F.lit("malformed"))
         .when(F.col("is_error") & is_failed_login() & is_buffer_destination(), F.lit("failure"))
@@ -111,7 +109,7 @@ def classify_failures(raw: DataFrame, databases: DataFrame) -> DataFrame:
         .alias("category"),
         F.col("client_hostname").alias("host_name"),
         F.col("client_app_name").alias("program_name"),
-        "db_name",
+        "database_id",
         F.col("nt_username").alias("nt_user_name"),
         _first_match(F.col("message"), LOGIN_NAME_PATTERN).alias("login_name"),
         F.col("session_nt_username").alias("original_login_name"),
@@ -119,6 +117,24 @@ def classify_failures(raw: DataFrame, databases: DataFrame) -> DataFrame:
         F.col("event_timestamp").alias("failed_at"),
         "message",
     )
+
+
+def classify_failures(raw: DataFrame, databases: DataFrame) -> DataFrame:
+    """:func:`failure_events` with database names and the ``reasons`` why a row cannot be stored."""
+    return _checked(failure_events(raw), databases)
+
+
+def candidate_failures(raw: DataFrame, databases: DataFrame) -> DataFrame:
+    """As :func:`classify_failures`, without events of category ``other``.
+
+    Those are most of a capture and reach no output, so they are dropped before database
+    names are looked up.
+    """
+    return _checked(failure_events(raw).filter(F.col("category") != F.lit("other")), databases)
+
+
+def _checked(events: DataFrame, databases: DataFrame) -> DataFrame:
+    rows = resolve_database(events, databases)
     checks = value_checks(FAILURE_NAME_CHECKS, not_null=["failed_at"])
     reasons = F.coalesce(
         payload_reasons(F.col("event_data"), F.col("category") != F.lit("malformed")),
@@ -145,7 +161,7 @@ def ledger_rows(valid_failures: DataFrame) -> DataFrame:
 
 def quarantine_failures(raw: DataFrame, databases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ledger rows, rejects) of a batch of raw failure events."""
-    valid, rejects = split(classify_failures(raw, databases), F.col("category") == F.lit("failure"))
+    valid, rejects = split(candidate_failures(raw, databases), F.col("category") == F.lit("failure"))
     return ledger_rows(valid), rejects
 
 

@@ -182,7 +182,7 @@ def groups_from_events(
     keys = [F.col("source_id")] + [fold(F.col(c)).alias(f"_k_{c}") for c in _ROW_TEXT]
     keys += [F.col("is_dac"), F.col("database_id")] + ([F.col("event_date")] if per_day else [])
     first = F.min(F.struct(*[F.col(c) for c in ["event_timestamp", "file_name", "file_offset", "event_data", "source_id", *_ROW_TEXT, "is_dac"]]))
-    pre = ok.groupBy(*keys).agg(first.alias("p"), _latest_day_first_login().alias("l"), F.count("*").alias("n"))
+    pre = ok.groupBy(*keys).agg(first.alias("p"), latest_day_first_login().alias("l"), F.count("*").alias("n"))
     resolved = catalog_status(pre, databases).filter(F.size("db_reasons") == 0)
     spelled = {c: F.col(f"p.{c}") for c in ["source_id", *_ROW_TEXT, "is_dac"]}
     spelled["db_name"] = F.col("db_name")
@@ -307,7 +307,7 @@ def first_login_per_day_raw(decoded_uncached: DataFrame) -> DataFrame:
     )
 
 
-def _latest_day_first_login(date_col: str = "event_date", ts_col: str = "event_timestamp") -> Column:
+def latest_day_first_login(date_col: str = "event_date", ts_col: str = "event_timestamp") -> Column:
     """min over (-day, time): the earliest time of the latest day."""
     return F.min(F.struct((-F.unix_date(F.col(date_col))).alias("neg_day"), F.col(ts_col).alias("ts")))
 
@@ -321,7 +321,7 @@ def registry_rebuild(valid: DataFrame, extra_aggs: dict[str, Column] | None = No
     ``extra_aggs`` adds further aggregates of the same pass (for reports).
     """
     order = ["event_timestamp", "file_name", "file_offset", "event_data"]
-    aggs = [_pick_first(order, _SPELLED).alias("f"), _latest_day_first_login().alias("l")]
+    aggs = [_pick_first(order, _SPELLED).alias("f"), latest_day_first_login().alias("l")]
     aggs += [v.alias(k) for k, v in (extra_aggs or {}).items()]
     grouped = valid.groupBy("identity_key").agg(*aggs)
     return grouped.select(
@@ -353,7 +353,7 @@ def registry_from_daily(daily: DataFrame, with_days: bool = False) -> DataFrame:
 def _batch_per_identity(daily: DataFrame, with_days: bool = False) -> DataFrame:
     """Per identity of a batch of daily candidates: earliest row and latest day's login."""
     first = F.min(F.struct(*[F.col(c) for c in ["event_timestamp", "file_name", "file_offset", *_SPELLED]]))
-    aggs = [first.alias("b_first"), _latest_day_first_login().alias("b_last")]
+    aggs = [first.alias("b_first"), latest_day_first_login().alias("b_last")]
     if with_days:
         aggs.append(F.count("*").alias("n_active_days"))
     return daily.groupBy("identity_key").agg(*aggs)

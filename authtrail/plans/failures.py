@@ -73,7 +73,7 @@ def ledger_backfill(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     folder = run_folder(spark, "ledger-backfill")
     # Each output parses the capture anew: a kept copy would be as large as the capture.
-    classified = fl.classify_failures(t.failure_capture, t.databases)
+    classified = fl.candidate_failures(t.failure_capture, t.databases)
     valid, rejects = split(classified, F.col("category") == F.lit("failure"))
     _write_rejects(rejects, folder)
     store = LedgerStore(spark, f"{folder}/ledger", LEDGER_SCHEMA)
@@ -164,7 +164,7 @@ GROUP BY source_id, file_name, file_offset, event_data
 def failures_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Failed logins per server and stated reason (locked, expired, bad password...)."""
     t = _t(spark, root)
-    valid, _ = split(fl.classify_failures(t.failure_capture, t.databases), F.col("category") == F.lit("failure"))
+    valid, _ = split(fl.candidate_failures(t.failure_capture, t.databases), F.col("category") == F.lit("failure"))
     return rp.failures_by_reason(valid)
 
 

@@ -718,3 +718,81 @@ counts AS (
 )
 {_grid(['purged', 'read', 'bookmarked', 'failed_logins', 'rejected', 'inserted'])}
 """
+
+
+# Reviews.
+
+DATABASE_USAGE_SQL = f"""
+WITH shredded AS ({SHRED_LOGINS_SQL})
+SELECT d.source_id, d.database_id, d.db_name, count(s.source_id) AS n_logins,
+       count(DISTINCT lower(rtrim(s.client_hostname))) AS n_hosts,
+       min(s.event_timestamp) AS first_login, max(s.event_timestamp) AS last_login
+FROM server_databases d LEFT JOIN shredded s ON s.source_id = d.source_id AND s.database_id = d.database_id
+GROUP BY d.source_id, d.database_id, d.db_name
+"""
+
+ACCOUNT_REPORT_SQL = f"""
+WITH {_REGISTRY_CTE}, {_LEDGER_CTE},
+used AS (SELECT lower(rtrim(login_name)) AS login_name, count(DISTINCT source_id) AS n_servers,
+                count(DISTINCT lower(rtrim(host_name))) AS n_hosts, count(*) AS n_identities,
+                min(first_seen) AS first_seen, max(last_active) AS last_active FROM registry GROUP BY 1),
+failed AS (SELECT lower(rtrim(login_name)) AS login_name, count(*) AS n_failures, max(failed_at) AS last_failed
+           FROM ledger GROUP BY 1)
+SELECT login_name, coalesce(n_servers, 0) AS n_servers, coalesce(n_hosts, 0) AS n_hosts,
+       coalesce(n_identities, 0) AS n_identities, first_seen, last_active,
+       coalesce(n_failures, 0) AS n_failures, last_failed
+FROM used FULL JOIN failed USING (login_name)
+"""
+
+FAILURE_STREAKS_SQL = f"""
+WITH {_DECODED}, {_LEDGER_CTE},
+successes AS (SELECT DISTINCT source_id, lower(rtrim(username)) AS login_name, event_timestamp AS at
+              FROM decoded WHERE NOT is_cached AND event_timestamp IS NOT NULL),
+failed AS (SELECT source_id, lower(rtrim(login_name)) AS login_name, failed_at, client_net_address
+           FROM ledger WHERE rtrim(login_name) <> ''),
+followed AS (SELECT f.*, s.at AS succeeded_at FROM failed f ASOF LEFT JOIN successes s
+             ON f.source_id = s.source_id AND f.login_name = s.login_name AND f.failed_at <= s.at)
+SELECT source_id, login_name, min(failed_at) AS first_failed, max(failed_at) AS last_failed, count(*) AS n_failures,
+       count(DISTINCT client_net_address) AS n_addresses, succeeded_at
+FROM followed GROUP BY source_id, login_name, succeeded_at
+"""
+
+
+def _registry_of(days: str) -> str:
+    """A registry over the valid logins of some days."""
+    dated = "dated AS (SELECT *, max(event_date) OVER (PARTITION BY identity_key) AS last_day FROM valid"
+    return _REGISTRY_CTE.replace(dated, f"{dated} WHERE {days}")
+
+
+REGISTRY_SNAPSHOT_DIFF_SQL = f"""
+WITH old AS (WITH {_registry_of("event_date < DATE '2026-10-20'")} SELECT * FROM registry),
+new AS (WITH {_registry_of("event_date >= DATE '2026-10-10'")} SELECT * FROM registry)
+SELECT {', '.join(f'CASE WHEN n.identity_key IS NULL THEN o.{c} ELSE n.{c} END AS {c}' for c in _SPELLED)},
+       CASE WHEN o.identity_key IS NULL THEN 'new' WHEN n.identity_key IS NULL THEN 'vanished' ELSE 'refreshed' END AS change,
+       o.first_seen AS old_first_seen, o.last_active AS old_last_active, n.first_seen, n.last_active
+FROM old o FULL JOIN new n ON o.identity_key = n.identity_key
+WHERE o.last_active IS DISTINCT FROM n.last_active
+"""
+
+REGISTRY_RELABEL_SQL = f"""
+WITH {_REGISTRY_CTE.replace('program_rules r', '(SELECT * FROM program_rules WHERE false) r')},
+named AS (
+  SELECT * REPLACE (coalesce((SELECT p.label FROM program_rules p
+      WHERE (p.column_name = 'client_app_name' AND starts_with(upper(g.program_name), upper(p.prefix)))
+         OR (p.column_name = 'session_nt_username' AND starts_with(upper(g.original_login_name), upper(p.prefix)))
+      ORDER BY p.rule_order LIMIT 1), g.program_name) AS program_name)
+  FROM registry g
+),
+keyed AS (SELECT * REPLACE ({_IDENTITY_KEY} AS identity_key) FROM named),
+latest AS (SELECT *, max(CAST(last_active AS DATE)) OVER (PARTITION BY identity_key) AS last_day FROM keyed)
+SELECT {', '.join(f"arg_min({c}, (first_seen, {', '.join(_SPELLED)})) AS {c}" for c in _SPELLED)}, min(first_seen) AS first_seen,
+       min(last_active) FILTER (WHERE CAST(last_active AS DATE) = last_day) AS last_active, identity_key
+FROM latest GROUP BY identity_key
+"""
+
+CAPTURE_ARCHIVE_SQL = f"""
+SELECT tracker, source_id, {_FAMILY} AS log_family, CAST(timestamp_utc AS DATE) AS event_date, count(*) AS n_rows,
+       min(timestamp_utc) AS first_event, max(timestamp_utc) AS last_event, min(file_name) AS first_file, max(file_name) AS last_file
+FROM (SELECT 'logins' AS tracker, * FROM login_capture UNION ALL SELECT 'failures', * FROM failure_capture)
+GROUP BY ALL
+"""

@@ -170,12 +170,12 @@ def run_failure_tracker(
     run = (marks_version or 0) + 1
     marks = stores.bookmarks["failures"].read(marks_version)
     batch = write_table(bm.stale_bookmark_rescan(raw, marks, "failures"), stores.run_path("batches/failures", run))
-    classified = fl.classify_failures(batch, databases)
+    classified = fl.candidate_failures(batch, databases)
     valid, rejects = split(classified, F.col("category") == F.lit("failure"))
     rejects = write_table(rejects.select(*REJECT_COLUMNS), stores.rejects_path("failures", run))
-    new_rows = fl.ledger_new_rows(stores.ledger.read(), fl.ledger_rows(valid))
+    new_rows = fl.ledger_new_rows(stores.ledger.read(below=run), fl.ledger_rows(valid))
     new_rows = write_table(new_rows, stores.run_path("staging/failures", run))
-    stores.ledger.append(new_rows)
+    stores.ledger.append(new_rows, run)
 
     if write_bookmarks:
         after, added, purged = _record_bookmarks(stores, run, marks, batch, "failures", now)
@@ -306,11 +306,11 @@ def _registry_and_batch(spark: SparkSession, root: str, split_at: dt.datetime, r
     """Registry of valid logins before ``split_at``; daily candidates from ``replay_from`` on.
 
     When both bounds are midnights, whole days fall on either side, so both come from
-    one set of daily candidates and the logins are parsed once.
+    one set of daily candidates, which is written once; the logins are parsed once.
     """
     t = Tables(spark, root)
     if _is_midnight(split_at) and _is_midnight(replay_from):
-        daily = rg.daily_from_capture(t.login_capture, t.databases, t.rules)
+        daily = write_table(rg.daily_from_capture(t.login_capture, t.databases, t.rules), run_folder(spark, "daily-candidates"))
         registry = rg.registry_from_daily(daily.filter(F.col("event_timestamp") < F.lit(split_at)))
         return registry, daily.filter(F.col("event_timestamp") >= F.lit(replay_from))
     valid = rg.valid_logins(t.login_capture, t.databases, t.rules)

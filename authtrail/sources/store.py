@@ -8,7 +8,8 @@ its latest committed attempt). A run that is retried writes a new attempt of the
 same version number, reading a version below its own. Nothing is overwritten or
 deleted. One writer per table is assumed.
 
-The ledger is append-only and partitioned by ``event_date``.
+The ledger grows by appends, each an attempt of its own number, partitioned by
+``event_date``. All committed appends together are the ledger.
 
 All stores live under the shared folder named by ``spark.checkpoint.dir``, which a
 cluster points at storage every executor can reach.
@@ -52,11 +53,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 class Attempts:
     """Numbered outputs (table versions, stream batches) that are never overwritten.
 
@@ -137,25 +133,39 @@ class VersionedTable:
 
 
 class LedgerStore:
-    """Append-only failure ledger, partitioned by ``event_date``."""
+    """Failure ledger: numbered appends, each partitioned by ``event_date``.
+
+    An append counts once its write has committed. One that stopped halfway is not seen, and
+    a retry under the same number takes the place of an earlier attempt, so nothing is lost
+    or doubled.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.schema = schema
+        self.attempts = Attempts(spark, path.rstrip("/"), "append=")
 
-    def read(self) -> DataFrame:
-        if not _exists(self.spark, self.path):
+    def read(self, below: int | None = None) -> DataFrame:
+        """All committed appends, or those numbered below ``below``."""
+        paths = [p for n, p in self.attempts.committed().items() if below is None or n < below]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+        return self.spark.read.schema(self.schema).option("basePath", self.attempts.path).parquet(*paths).select(*self.schema.fieldNames())
+
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        """Write one append; without a number it follows the last one.
 
-    def append(self, rows: DataFrame) -> None:
+        Spark's rebalancing collects a day's rows in few files and splits a large day.
+        """
+        if number is None:
+            number = max(self.attempts.committed(), default=0) + 1
         (
             rows.select(*self.schema.fieldNames())
+            .hint("rebalance", "event_date")
             .sortWithinPartitions("event_date", "login_name", "program_name")
-            .write.mode("append")
+            .write.mode("errorifexists")
             .partitionBy("event_date")
-            .parquet(self.path)
+            .parquet(self.attempts.new_path(number))
         )
 
 

@@ -94,8 +94,7 @@ def start_registry_stream(
 
 def ledger_stream(raw_stream: DataFrame, databases: DataFrame) -> DataFrame:
     """Ledger rows and rejects of a failure stream, as one frame flagged by ``reasons``."""
-    classified = fl.classify_failures(raw_stream, databases)
-    rows = classified.filter((F.col("category") == F.lit("failure")) | (F.size("reasons") > 0))
+    rows = fl.candidate_failures(raw_stream, databases)
     rows = fl.with_event_key(rows.withColumn("event_date", F.to_date("failed_at")))
     return rows.select(*STREAM_LEDGER_COLUMNS)
 

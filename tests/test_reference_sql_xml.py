@@ -2,7 +2,7 @@
 
 import pytest
 
-from authtrail.plans import failures, logins, reference_sql as sql, runs
+from authtrail.plans import failures, logins, reference_sql as sql, reviews, runs
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
 
@@ -38,6 +38,12 @@ CASES = [
     (runs.failure_run_metrics, sql.FAILURE_RUN_METRICS_SQL),
     (runs.track_logins, sql.TRACK_LOGINS_SQL),
     (runs.track_failures, sql.TRACK_FAILURES_SQL),
+    (reviews.database_usage, sql.DATABASE_USAGE_SQL),
+    (reviews.stored_account_report, sql.ACCOUNT_REPORT_SQL),
+    (reviews.failure_streaks, sql.FAILURE_STREAKS_SQL),
+    (reviews.registry_snapshot_diff, sql.REGISTRY_SNAPSHOT_DIFF_SQL),
+    (reviews.registry_relabel, sql.REGISTRY_RELABEL_SQL),
+    (reviews.capture_archive, sql.CAPTURE_ARCHIVE_SQL),
 ]
 
 
