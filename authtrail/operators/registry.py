@@ -430,7 +430,7 @@ def fingerprint_audit(daily: DataFrame, registry: DataFrame) -> DataFrame:
     Pairs need equal source, DAC flag and folded texts, and the registry's first_seen
     at or before the candidate's time. The registry holds one row per identity, so each
     candidate meets at most one row; the join is on the identity recomputed from the
-    registry's own columns.
+    columns of either side, so drift is found on both.
     """
     reg = registry.select(
         *_SPELLED,
@@ -439,7 +439,7 @@ def fingerprint_audit(daily: DataFrame, registry: DataFrame) -> DataFrame:
         identity_key_column().alias("match_key"),
     ).alias("r")
     cand = daily.select(
-        F.col("identity_key").alias("match_key"),
+        identity_key_column().alias("match_key"),
         F.col("identity_key").alias("candidate_key"),
         F.col("event_timestamp").alias("candidate_time"),
         *[fold(F.col(c)).alias(f"c_{c}") for c in IDENTITY_TEXT],

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from authtrail.operators import bookmarks as bm
 from authtrail.operators import failures as fl
@@ -121,3 +122,13 @@ def test_registry_diff_is_empty_for_equal_versions_and_mirrored_when_swapped(reg
     assert change(registry, registry) == {}
     assert change(old, new) == {"billing": "new", "mail-1": "vanished"}
     assert change(new, old) == {"billing": "vanished", "mail-1": "new"}
+
+
+def test_key_audit_finds_drift_on_either_side(spark, registry):
+    from authtrail.operators.registry import daily_from_capture, fingerprint_audit
+
+    daily = daily_from_capture(raw_rows(spark, [_login(1, "2026-10-04T07:00:00Z", app="billing")]), databases(spark), ())
+    drifted = lambda df: df.withColumn("identity_key", F.reverse("identity_key"))
+    assert fingerprint_audit(daily, registry).isEmpty()
+    for pair in ((drifted(daily), registry), (daily, drifted(registry))):
+        assert [r["program_name"] for r in fingerprint_audit(*pair).collect()] == ["billing"]
