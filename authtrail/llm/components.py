@@ -25,13 +25,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     turned = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     edges = stored(links.where("a <> b").select(*turned).distinct(), "links")
-    state = None
+    summary = F.count("*"), F.sum(F.hash("a", "b").cast("long")), F.max("a")
+    state = edges.select(*summary).first()
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         step = tied(both, larger=True).where("a <> b").distinct()
         step = tied(step, larger=False).where("a <> b").distinct()
         edges = stored(step, "links")
-        before, state = state, edges.select(F.count("*"), F.sum(F.hash("a", "b").cast("long")), F.max("a")).first()
+        before, state = state, edges.select(*summary).first()
         if state == before:
             break
     return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).union(

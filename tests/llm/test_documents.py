@@ -38,7 +38,8 @@ def _words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def test_near_duplicate_groups_equal_all_pairs(docs, empty):
+def _groups_by_all_pairs(docs):
+    """Number of shingles and smallest linked id of every document, from comparing all pairs."""
     sets = {}
     for row in docs.collect():
         words = _words(row["text"])
@@ -49,13 +50,35 @@ def test_near_duplicate_groups_equal_all_pairs(docs, empty):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {k: new if v == old else v for k, v in group.items()}
+    return {k: (len(sets[k]), group[k]) for k in sets}
+
+
+def test_near_duplicate_groups_equal_all_pairs(docs, empty):
+    expected = _groups_by_all_pairs(docs)
     found = {r[0]: (r[1], r[2]) for r in near_duplicates.near_duplicate_groups(docs).collect()}
-    assert found == {k: (len(sets[k]), group[k]) for k in sets}
+    assert found == expected
     kept = near_duplicates.without_near_duplicates(docs)
-    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(group.values())
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {group for _, group in expected.values()}
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_large_groups_that_share_a_passage_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIZES", (8, 16))
+    passage, texts = _text(7, 150).split(), []
+    for family, copies in enumerate((70, 40, 1, 1, 1)):
+        own = _text(50 + family, 60).split()
+        for k in range(copies):
+            text = passage + own
+            for cut in range(1 + k % 7):  # up to seven changed words: some copies are linked through others only
+                text[(31 * k + 29 * cut) % len(text)] = f"changed{k}"
+            texts.append(" ".join(text))
+    random.Random(3).shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    expected = _groups_by_all_pairs(docs)
+    assert len({group for _, group in expected.values()}) > 4
+    assert {r[0]: (r[1], r[2]) for r in near_duplicates.near_duplicate_groups(docs).collect()} == expected
+
+
 def test_small_sets_share_a_subset_whenever_they_are_similar():
     for a in range(1, 15):
         for b in range(a, 15):
