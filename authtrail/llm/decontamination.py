@@ -2,8 +2,11 @@
 
 Texts are turned into templates: numbers, names and units of measure become typed
 placeholders, all other words stay. Every run of eight template words of the benchmark is a
-window; documents that hold the same windows in the same order are joined by window hash. A
-question asked again with other parameters keeps its template, so the original values behind
+window, and documents are joined with items by window hash. Windows that follow one another in
+both texts form a chain, also where words were added or left out between them. A document holds
+an item if a chain has half of its windows, or a long passage of it word by word.
+
+A question asked again with other parameters keeps its template, so the original values behind
 the placeholders are compared as well: each value of the item has to stand for one value of
 the document throughout, or the match is chance.
 
@@ -29,8 +32,10 @@ from authtrail.llm.words import hash_ngrams, hash_words, text_chunks, word_bound
 WINDOW_WORDS = 8
 #: Words of a window that must not be placeholders.
 LEAST_PLAIN = 4
-#: Share of an item's windows that a document must hold.
-LEAST_SHARE = 0.5
+#: Share of an item's windows that a document must hold, or number of windows in a row (20 words) whatever their share.
+LEAST_SHARE, LONG_RUN = 0.5, 13
+#: Words that may be added or left out at one place of an item.
+MOST_SHIFT = 8
 BITMAP_BITS = 24
 
 #: Units of measure, currencies and time that count as units right after a number.
@@ -55,8 +60,8 @@ _NUMERIC[[*range(48, 58), *b".,:/-+$%()?!;"]] = True
 _STOP[list(b".!?:;|\"'()")] = True
 
 
-def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template word and original word hash of every word, and where each text starts.
+def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template word and original word hash of every word, whether it begins a sentence, and where each text starts.
 
     A number consists of digits and signs. A name begins with a capital A to Z and does not
     begin a text, a line or a sentence. A unit follows a number.
@@ -76,49 +81,143 @@ def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     unit = np.zeros(len(words), bool)
     unit[1:] = number[:-1] & np.isin(words[1:], _UNIT_HASHES)
     unit[first[:-1][first[:-1] < len(words)]] = False
-    return np.select([number, unit, name], [NUMBER, UNIT, NAME], words), words, first
+    return np.select([number, unit, name], [NUMBER, UNIT, NAME], words), words, begins, first
+
+
+def _joined(template: np.ndarray, words: np.ndarray, begins: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template words, slots (0 for plain words), word numbers and text starts, with numbers or names in a row as one.
+
+    So "1 200" stands where "1200" stood and "Mary Ann" where "Alice" did.
+    """
+    single = begins | (template >= UNIT)
+    single[1:] |= template[1:] != template[:-1]
+    number = np.flatnonzero(single)
+    within = np.arange(len(words)) - np.repeat(number, np.diff(np.append(number, len(words))))
+    values = np.add.reduceat(words * (2 * within + 1).astype(np.uint64), number)
+    return template[number], np.where(template[number] <= UNIT, values, np.uint64(0)), number, np.searchsorted(number, first)
 
 
-def _windows(column: pa.Array, wanted: np.ndarray | None) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
-    """Row, its number of windows, and position, hash and slots of those windows in the bitmap (all without one)."""
+def _windows(column: pa.Array, wanted: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, and position, first word, hash and slots of its windows that are in the bitmap (all without one)."""
     for row, data, bounds in text_chunks(column):
-        template, words, first = templates(data, bounds)
+        template, words, begins, first = templates(data, bounds)
+        if len(template) < WINDOW_WORDS:
+            continue
+        template, slots, number, starts = _joined(template, words, begins, first)
         if len(template) < WINDOW_WORDS:
             continue
         hashes = hash_ngrams(template, WINDOW_WORDS)
-        slots = np.where(template <= UNIT, words, np.uint64(0))
         filled = np.append(0, np.cumsum(slots > 0))
         good = filled[WINDOW_WORDS:] - filled[:-WINDOW_WORDS] <= WINDOW_WORDS - LEAST_PLAIN
         for k in range(1, WINDOW_WORDS):
-            cut = first[1:-1] - k
+            cut = starts[1:-1] - k
             good[cut[(cut >= 0) & (cut < len(good))]] = False
         if wanted is not None:
             good &= wanted[hashes >> np.uint64(64 - BITMAP_BITS)]
         at = np.flatnonzero(good)
-        text = np.searchsorted(first, at, "right") - 1
+        text = np.searchsorted(starts, at, "right") - 1
         for i in np.unique(text):
             own = at[text == i]
-            yield row + int(i), own - first[i], hashes[own], slots[own[:, None] + np.arange(WINDOW_WORDS)]
+            yield row + int(i), own - starts[i], number[own] - first[i], hashes[own], slots[own[:, None] + np.arange(WINDOW_WORDS)]
 
 
 def _window_table(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
-    """The windows of (id, text) as rows: id, lowered, position, window, slots (0 for plain words).
+    """The windows of (id, text) as rows: id, lowered, position, word, window, slots (0 for plain words).
 
-    ``lowered`` tells the two readings of a text apart.
+    ``lowered`` tells the two readings of a text apart. ``position`` counts template words,
+    ``word`` the words of the text.
     """
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lowered in (False, True):
-                for row, position, window, slots in _windows(batch.column(1 + lowered), shared.value):
+                for row, position, word, window, slots in _windows(batch.column(1 + lowered), shared.value):
                     yield pa.RecordBatch.from_arrays(
                         [pa.repeat(batch.column(0)[row], len(window)), pa.repeat(lowered, len(window)), pa.array(position.astype(np.int64)),
-                         pa.array(window.view(np.int64)),
+                         pa.array(word.astype(np.int64)), pa.array(window.view(np.int64)),
                          pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW_WORDS, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))],
-                        ["id", "lowered", "position", "window", "slots"])
+                        ["id", "lowered", "position", "word", "window", "slots"])
+
+    return texts.select("*", F.lower("text")).mapInArrow(cut, "id long, lowered boolean, position long, word long, window long, slots array<long>")
+
+
+def _chains(at: np.ndarray, position: np.ndarray) -> Iterator[np.ndarray]:
+    """Chains of windows that follow one another in document and item, the longest first, then the first in the document.
+
+    Takes where each common window is in the document and in the item; yields their numbers.
+    """
+    shift = at - position
+    order = np.lexsort((at, shift))
+    order = order[np.append(True, (np.diff(at[order]) != 0) | (np.diff(shift[order]) != 0))]
+    runs = np.split(order, np.flatnonzero((np.diff(at[order]) != 1) | (np.diff(shift[order]) != 0)) + 1)
+    runs = sorted(((int(at[run[0]]), int(position[run[0]]), run) for run in runs), key=lambda x: x[:2])
+    reach = int(position.max() - position.min()) + MOST_SHIFT
+    while runs:
+        chains = []
+        for k, (begin, place, run) in enumerate(runs):
+            best = len(run), -1, 0
+            for i in range(k - 1, -1, -1):
+                begin_before, place_before, before = runs[i]
+                if begin - begin_before > reach:
+                    break
+                if abs(begin - place - begin_before + place_before) <= MOST_SHIFT and place > place_before:
+                    common = max(0, begin_before + len(before) - begin, place_before + len(before) - place)
+                    if common < len(run):
+                        best = max(best, (chains[i][0] + len(run) - common, i, common))
+            chains.append(best)
+        k = max(range(len(runs)), key=lambda k: (chains[k][0], -k))
+        chain, used = [], set()
+        while k >= 0:
+            used.add(k)
+            chain.append(runs[k][2][chains[k][2]:])
+            k = chains[k][1]
+        yield np.concatenate(chain[::-1])
+        runs = [run for k, run in enumerate(runs) if k not in used]
+
+
+def _counted(slots: np.ndarray, doc_slots: np.ndarray) -> np.ndarray:
+    """Which windows of a chain count: all if each value of the item stands for one value of the document, else none."""
+    pairs = np.unique(np.stack([slots[slots != 0], doc_slots[slots != 0]]), axis=1)
+    return np.full(len(slots), len(np.unique(pairs[0])) == pairs.shape[1])
+
+
+def _best_place(at: np.ndarray, position: np.ndarray, slots: np.ndarray, doc_slots: np.ndarray, item_windows: int) -> tuple[int, int, bool] | None:
+    """Number of windows, first window and whether values differ, of the place that holds most of the item; None if none holds enough."""
+    best = None
+    for chain in _chains(at, position):
+        if len(chain) < min(LEAST_SHARE * item_windows, LONG_RUN) or best and len(chain) <= best[0]:
+            break
+        held = chain[_counted(slots[chain], doc_slots[chain])]
+        if not len(held) or best and len(held) <= best[0]:
+            continue
+        breaks = np.flatnonzero((np.diff(at[held]) != 1) | (np.diff(position[held]) != 1)) + 1
+        longest = np.diff(np.concatenate([[0], breaks, [len(held)]])).max()
+        if len(held) >= LEAST_SHARE * item_windows or longest >= LONG_RUN:
+            best = len(held), int(held[0]), bool((slots[chain] != doc_slots[chain]).any())
+    return best
+
 
-    return texts.select("*", F.lower("text")).mapInArrow(cut, "id long, lowered boolean, position long, window long, slots array<long>")
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs of document and item (doc_id, item_id, lowered, item_windows, common) of which the document holds enough."""
+    for batch in batches:
+        common = batch.column(4)
+        ends = np.cumsum(common.value_lengths().to_numpy(zero_copy_only=False))
+        fields = dict(zip(("at", "word", "doc_slots", "position", "item_word", "slots"), common.flatten().flatten(), strict=True))
+        at, word, position, item_word = (fields[k].to_numpy() for k in ("at", "word", "position", "item_word"))
+        slots, doc_slots = (fields[k].flatten().to_numpy().reshape(-1, WINDOW_WORDS) for k in ("slots", "doc_slots"))
+        rows = []
+        for row, (end, item_windows) in enumerate(zip(ends, batch.column(3).to_pylist(), strict=True)):
+            own = slice(ends[row - 1] if row else 0, end)
+            best = _best_place(at[own], position[own], slots[own], doc_slots[own], item_windows)
+            if best:
+                start = own.start + best[1]
+                rows.append((row, best[0], int(word[start] - item_word[start]), best[2]))
+        row, windows, begin, altered = zip(*rows, strict=True) if rows else ((), (), (), ())
+        kept = batch.take(pa.array(row, pa.int32()))
+        yield pa.RecordBatch.from_arrays(
+            [*kept.columns[:4], pa.array(windows, pa.int64()), pa.array(begin, pa.int64()), pa.array(altered, pa.bool_())],
+            ["doc_id", "item_id", "lowered", "item_windows", "windows", "position", "altered"])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -135,18 +234,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = np.zeros(1 << BITMAP_BITS, bool)
     wanted[items.select(F.shiftrightunsigned("window", 64 - BITMAP_BITS).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
     found = _window_table(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null"), wanted)
-    found = found.select(F.col("id").alias("doc_id"), "lowered", F.col("position").alias("at"), "window", F.col("slots").alias("doc_slots"))
-    sizes = items.groupBy("id", "lowered").agg(F.countDistinct("position").alias("item_windows"))
-    values = F.filter(F.arrays_zip("slots", "doc_slots"), lambda x: x["slots"] != 0)
-    places = (
-        found.join(items, ["window", "lowered"]).groupBy("doc_id", F.col("id").alias("item_id"), "lowered", (F.col("at") - F.col("position")).alias("position"))
-        .agg(F.countDistinct("at").alias("windows"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
+    found = found.select(F.col("id").alias("doc_id"), "lowered", F.col("position").alias("at"), "word", "window", F.col("slots").alias("doc_slots"))
+    sizes = items.groupBy(F.col("id").alias("item_id"), "lowered").agg(F.countDistinct("position").alias("item_windows"))
+    items = items.select(F.col("id").alias("item_id"), "lowered", "position", F.col("word").alias("item_word"), "window", "slots")
+    common = (
+        found.join(items, ["window", "lowered"]).groupBy("doc_id", "item_id", "lowered")
+        .agg(F.collect_list(F.struct("at", "word", "doc_slots", "position", "item_word", "slots")).alias("common"))
+        .join(sizes, ["item_id", "lowered"]).where(F.size("common") >= F.least(LEAST_SHARE * F.col("item_windows"), F.lit(LONG_RUN)))
     )
-    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda x: x["slots"])))
     return (
-        places.join(sizes.withColumnRenamed("id", "item_id"), ["item_id", "lowered"])
-        .where(consistent & (F.col("windows") >= LEAST_SHARE * F.col("item_windows")))
-        .withColumn("altered", F.exists("values", lambda x: x["slots"] != x["doc_slots"]))
+        common.select("doc_id", "item_id", "lowered", "item_windows", "common")
+        .mapInArrow(_judge, "doc_id long, item_id long, lowered boolean, item_windows long, windows long, position long, altered boolean")
         .groupBy("doc_id", "item_id")
         .agg(F.max_by(F.struct("windows", "item_windows", "position", "altered"), F.struct("windows", -F.col("position"), ~F.col("lowered"))).alias("best"))
         .select("doc_id", "item_id", "best.*")

@@ -128,6 +128,22 @@ def test_benchmark_items_are_found_with_other_names_and_numbers(spark, empty):
     assert decontamination.contaminated(empty, spark.createDataFrame([(7, item)], "item_id long, text string")).count() == 0
 
 
+def _found(spark, item, texts):
+    """Numbers of the texts in which the item is found."""
+    rows = decontamination.contaminated(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    return {r["doc_id"] for r in rows.collect()}
+
+
+def test_benchmark_items_are_found_in_part_and_with_words_added_or_left_out(spark):
+    words = _text(8, 59).split()
+    assert _found(spark, " ".join(words), [_text(9, 40) + " " + " ".join(words[10:42]), " ".join(words[10:22])]) == {0}
+    words = words[:30]
+    assert _found(spark, " ".join(words), [" ".join([*words[:15], "added", *words[15:]]), " ".join(words[:15] + words[16:])]) == {0, 1}
+    item = "we saw that Alice paid 1200 coins and then Alice left with 1200 more of the coins"
+    assert _found(spark, item, [item.replace("Alice", "Mary Ann").replace("1200", "1 200")]) == {0}
+
+
 def test_base_score_is_exact_and_the_model_beats_it_on_held_out_text(spark, docs, empty):
     chain = random.Random(2)
     lines = []
