@@ -10,8 +10,10 @@ A question asked again with other parameters keeps its template, so the original
 the placeholders are compared as well: each value of the item has to stand for one value of
 the document throughout, or the match is chance.
 
-Every text is read twice, as it is and in lower case, where no word counts as a name. So items
-are also found in text that is shouted or written in another case.
+A capital at the start of a sentence may belong to a name or not, so every text is read in
+three ways: with names inside sentences only, with every capitalised word as a name, and in lower
+case, where no word counts as one. So items are found whose sentences begin with another name, and
+items in text that is shouted or written in another case.
 
 A bitmap of fixed size drops nearly all document windows before the join. It lets none of the
 benchmark's windows go, whatever the benchmark's size.
@@ -45,6 +47,8 @@ UNITS = (
     "mph kph km/h % percent degrees usd eur gbp dollars euros cents"
 ).split()
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
+#: Ways to read a text: names inside sentences only, all capitalised words as names, lower case.
+INSIDE, CAPITALS, LOWERED = range(3)
 
 
 def _unit_hashes() -> np.ndarray:
@@ -60,11 +64,11 @@ _NUMERIC[[*range(48, 58), *b".,:/-+$%()?!;"]] = True
 _STOP[list(b".!?:;|\"'()")] = True
 
 
-def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template word and original word hash of every word, whether it begins a sentence, and where each text starts.
+def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Two template words and the original word hash of every word, whether it begins a sentence, and where each text starts.
 
-    A number consists of digits and signs. A name begins with a capital A to Z and does not
-    begin a text, a line or a sentence. A unit follows a number.
+    A number consists of digits and signs. A name begins with a capital A to Z; in the first
+    template it does not begin a text, a line or a sentence. A unit follows a number.
     """
     starts, ends, first = word_bounds(data, bounds)
     words = hash_words(data, starts, ends)
@@ -77,11 +81,12 @@ def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
         begins[1:] = _STOP[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]])
         begins[first[:-1][first[:-1] < len(words)]] = True
     initial = data[starts]
-    name = (initial >= 65) & (initial <= 90) & ~begins
+    capital = (initial >= 65) & (initial <= 90)
     unit = np.zeros(len(words), bool)
     unit[1:] = number[:-1] & np.isin(words[1:], _UNIT_HASHES)
     unit[first[:-1][first[:-1] < len(words)]] = False
-    return np.select([number, unit, name], [NUMBER, UNIT, NAME], words), words, begins, first
+    inside, capitals = (np.select([number, unit, name], [NUMBER, UNIT, NAME], words) for name in (capital & ~begins, capital))
+    return inside, capitals, words, begins, first
 
 
 def _joined(template: np.ndarray, words: np.ndarray, begins: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -97,49 +102,51 @@ def _joined(template: np.ndarray, words: np.ndarray, begins: np.ndarray, first:
     return template[number], np.where(template[number] <= UNIT, values, np.uint64(0)), number, np.searchsorted(number, first)
 
 
-def _windows(column: pa.Array, wanted: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Row, and position, first word, hash and slots of its windows that are in the bitmap (all without one)."""
+def _windows(
+    column: pa.Array, readings: tuple[int, ...], wanted: np.ndarray | None
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, reading, and position, first word, hash and slots of its windows that are in the bitmap (all without one)."""
     for row, data, bounds in text_chunks(column):
-        template, words, begins, first = templates(data, bounds)
-        if len(template) < WINDOW_WORDS:
-            continue
-        template, slots, number, starts = _joined(template, words, begins, first)
-        if len(template) < WINDOW_WORDS:
-            continue
-        hashes = hash_ngrams(template, WINDOW_WORDS)
-        filled = np.append(0, np.cumsum(slots > 0))
-        good = filled[WINDOW_WORDS:] - filled[:-WINDOW_WORDS] <= WINDOW_WORDS - LEAST_PLAIN
-        for k in range(1, WINDOW_WORDS):
-            cut = starts[1:-1] - k
-            good[cut[(cut >= 0) & (cut < len(good))]] = False
-        if wanted is not None:
-            good &= wanted[hashes >> np.uint64(64 - BITMAP_BITS)]
-        at = np.flatnonzero(good)
-        text = np.searchsorted(starts, at, "right") - 1
-        for i in np.unique(text):
-            own = at[text == i]
-            yield row + int(i), own - starts[i], number[own] - first[i], hashes[own], slots[own[:, None] + np.arange(WINDOW_WORDS)]
+        inside, capitals, words, begins, first = templates(data, bounds)
+        for reading in readings:
+            if len(words) < WINDOW_WORDS:
+                continue
+            template, slots, number, starts = _joined(capitals if reading == CAPITALS else inside, words, begins, first)
+            if len(template) < WINDOW_WORDS:
+                continue
+            hashes = hash_ngrams(template, WINDOW_WORDS)
+            filled = np.append(0, np.cumsum(slots > 0))
+            good = filled[WINDOW_WORDS:] - filled[:-WINDOW_WORDS] <= WINDOW_WORDS - LEAST_PLAIN
+            for k in range(1, WINDOW_WORDS):
+                cut = starts[1:-1] - k
+                good[cut[(cut >= 0) & (cut < len(good))]] = False
+            if wanted is not None:
+                good &= wanted[hashes >> np.uint64(64 - BITMAP_BITS)]
+            at = np.flatnonzero(good)
+            text = np.searchsorted(starts, at, "right") - 1
+            for i in np.unique(text):
+                own = at[text == i]
+                yield row + int(i), reading, own - starts[i], number[own] - first[i], hashes[own], slots[own[:, None] + np.arange(WINDOW_WORDS)]
 
 
 def _window_table(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
-    """The windows of (id, text) as rows: id, lowered, position, word, window, slots (0 for plain words).
+    """The windows of (id, text) as rows: id, reading, position, word, window, slots (0 for plain words).
 
-    ``lowered`` tells the two readings of a text apart. ``position`` counts template words,
-    ``word`` the words of the text.
+    ``position`` counts template words, ``word`` the words of the text.
     """
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lowered in (False, True):
-                for row, position, word, window, slots in _windows(batch.column(1 + lowered), shared.value):
+            for column, readings in ((1, (INSIDE, CAPITALS)), (2, (LOWERED,))):
+                for row, reading, position, word, window, slots in _windows(batch.column(column), readings, shared.value):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(batch.column(0)[row], len(window)), pa.repeat(lowered, len(window)), pa.array(position.astype(np.int64)),
-                         pa.array(word.astype(np.int64)), pa.array(window.view(np.int64)),
+                        [pa.repeat(batch.column(0)[row], len(window)), pa.repeat(pa.scalar(reading, pa.int32()), len(window)),
+                         pa.array(position.astype(np.int64)), pa.array(word.astype(np.int64)), pa.array(window.view(np.int64)),
                          pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW_WORDS, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))],
-                        ["id", "lowered", "position", "word", "window", "slots"])
+                        ["id", "reading", "position", "word", "window", "slots"])
 
-    return texts.select("*", F.lower("text")).mapInArrow(cut, "id long, lowered boolean, position long, word long, window long, slots array<long>")
+    return texts.select("*", F.lower("text")).mapInArrow(cut, "id long, reading int, position long, word long, window long, slots array<long>")
 
 
 def _chains(at: np.ndarray, position: np.ndarray) -> Iterator[np.ndarray]:
@@ -199,7 +206,7 @@ def _best_place(at: np.ndarray, position: np.ndarray, slots: np.ndarray, doc_slo
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs of document and item (doc_id, item_id, lowered, item_windows, common) of which the document holds enough."""
+    """Keep the pairs of document and item (doc_id, item_id, reading, item_windows, common) of which the document holds enough."""
     for batch in batches:
         common = batch.column(4)
         ends = np.cumsum(common.value_lengths().to_numpy(zero_copy_only=False))
@@ -217,7 +224,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = batch.take(pa.array(row, pa.int32()))
         yield pa.RecordBatch.from_arrays(
             [*kept.columns[:4], pa.array(windows, pa.int64()), pa.array(begin, pa.int64()), pa.array(altered, pa.bool_())],
-            ["doc_id", "item_id", "lowered", "item_windows", "windows", "position", "altered"])
+            ["doc_id", "item_id", "reading", "item_windows", "windows", "position", "altered"])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -234,19 +241,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = np.zeros(1 << BITMAP_BITS, bool)
     wanted[items.select(F.shiftrightunsigned("window", 64 - BITMAP_BITS).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
     found = _window_table(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null"), wanted)
-    found = found.select(F.col("id").alias("doc_id"), "lowered", F.col("position").alias("at"), "word", "window", F.col("slots").alias("doc_slots"))
-    sizes = items.groupBy(F.col("id").alias("item_id"), "lowered").agg(F.countDistinct("position").alias("item_windows"))
-    items = items.select(F.col("id").alias("item_id"), "lowered", "position", F.col("word").alias("item_word"), "window", "slots")
+    found = found.select(F.col("id").alias("doc_id"), "reading", F.col("position").alias("at"), "word", "window", F.col("slots").alias("doc_slots"))
+    sizes = items.groupBy(F.col("id").alias("item_id"), "reading").agg(F.countDistinct("position").alias("item_windows"))
+    items = items.select(F.col("id").alias("item_id"), "reading", "position", F.col("word").alias("item_word"), "window", "slots")
     common = (
-        found.join(items, ["window", "lowered"]).groupBy("doc_id", "item_id", "lowered")
+        found.join(items, ["window", "reading"]).groupBy("doc_id", "item_id", "reading")
         .agg(F.collect_list(F.struct("at", "word", "doc_slots", "position", "item_word", "slots")).alias("common"))
-        .join(sizes, ["item_id", "lowered"]).where(F.size("common") >= F.least(LEAST_SHARE * F.col("item_windows"), F.lit(LONG_RUN)))
+        .join(sizes, ["item_id", "reading"]).where(F.size("common") >= F.least(LEAST_SHARE * F.col("item_windows"), F.lit(LONG_RUN)))
     )
     return (
-        common.select("doc_id", "item_id", "lowered", "item_windows", "common")
-        .mapInArrow(_judge, "doc_id long, item_id long, lowered boolean, item_windows long, windows long, position long, altered boolean")
+        common.select("doc_id", "item_id", "reading", "item_windows", "common")
+        .mapInArrow(_judge, "doc_id long, item_id long, reading int, item_windows long, windows long, position long, altered boolean")
         .groupBy("doc_id", "item_id")
-        .agg(F.max_by(F.struct("windows", "item_windows", "position", "altered"), F.struct("windows", -F.col("position"), ~F.col("lowered"))).alias("best"))
+        .agg(F.max_by(F.struct("windows", "item_windows", "position", "altered"), F.struct("windows", -F.col("position"), -F.col("reading"))).alias("best"))
         .select("doc_id", "item_id", "best.*")
     )
 

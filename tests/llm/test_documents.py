@@ -144,6 +144,11 @@ def test_benchmark_items_are_found_in_part_and_with_words_added_or_left_out(spar
     assert _found(spark, item, [item.replace("Alice", "Mary Ann").replace("1200", "1 200")]) == {0}
 
 
+def test_benchmark_items_are_found_when_their_sentences_begin_with_another_name(spark):
+    item = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have?"
+    assert _found(spark, item, [item.replace("Tom", "Ben").replace("5", "7").replace("3", "4"), "Tom has 5 apples."]) == {0}
+
+
 def test_base_score_is_exact_and_the_model_beats_it_on_held_out_text(spark, docs, empty):
     chain = random.Random(2)
     lines = []
