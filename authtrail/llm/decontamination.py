@@ -8,7 +8,8 @@ an item if a chain has half of its windows, or a long passage of it word by word
 
 A question asked again with other parameters keeps its template, so the original values behind
 the placeholders are compared as well: each value of the item has to stand for one value of
-the document throughout, or the match is chance.
+the document. An item found as a whole may have one exception, as two of its values may be equal by
+accident; otherwise only windows count that are unaltered or agree with most others.
 
 A capital at the start of a sentence may belong to a name or not, so every text is read in
 three ways: with names inside sentences only, with every capitalised word as a name, and in lower
@@ -36,6 +37,8 @@ WINDOW_WORDS = 8
 LEAST_PLAIN = 4
 #: Share of an item's windows that a document must hold, or number of windows in a row (20 words) whatever their share.
 LEAST_SHARE, LONG_RUN = 0.5, 13
+#: Share of its windows with which an item counts as found as a whole.
+WHOLE_SHARE = 0.9
 #: Words that may be added or left out at one place of an item.
 MOST_SHIFT = 8
 BITMAP_BITS = 24
@@ -183,10 +186,26 @@ def _chains(at: np.ndarray, position: np.ndarray) -> Iterator[np.ndarray]:
         runs = [run for k, run in enumerate(runs) if k not in used]
 
 
-def _counted(slots: np.ndarray, doc_slots: np.ndarray) -> np.ndarray:
-    """Which windows of a chain count: all if each value of the item stands for one value of the document, else none."""
-    pairs = np.unique(np.stack([slots[slots != 0], doc_slots[slots != 0]]), axis=1)
-    return np.full(len(slots), len(np.unique(pairs[0])) == pairs.shape[1])
+def _counted(slots: np.ndarray, doc_slots: np.ndarray, item_windows: int) -> np.ndarray:
+    """Which windows of a chain count.
+
+    All do if each value of the item stands for one value of the document, with one exception
+    at most where the chain is a whole item. Else those do in which it stands for the value that it has in most windows, or
+    the unaltered ones if they are more.
+    """
+    filled = slots != 0
+    pairs, pair = np.unique(np.stack([slots[filled], doc_slots[filled]]), axis=1, return_inverse=True)
+    if pairs.shape[1] <= len(np.unique(pairs[0])) + (len(slots) >= WHOLE_SHARE * item_windows):
+        return np.ones(len(slots), bool)
+    window = np.nonzero(filled)[0]
+    often = np.bincount(np.unique(np.stack([pair.ravel(), window]), axis=1)[0])
+    order = np.lexsort((pairs[0] != pairs[1], -often, pairs[0]))
+    usual = np.zeros(len(often), bool)
+    usual[order[np.append(True, np.diff(pairs[0][order]) != 0)]] = True
+    agreeing = np.ones(len(slots), bool)
+    agreeing[window[~usual[pair.ravel()]]] = False
+    unaltered = (slots == doc_slots).all(axis=1)
+    return unaltered if unaltered.sum() >= agreeing.sum() else agreeing
 
 
 def _best_place(at: np.ndarray, position: np.ndarray, slots: np.ndarray, doc_slots: np.ndarray, item_windows: int) -> tuple[int, int, bool] | None:
@@ -195,12 +214,14 @@ def _best_place(at: np.ndarray, position: np.ndarray, slots: np.ndarray, doc_slo
     for chain in _chains(at, position):
         if len(chain) < min(LEAST_SHARE * item_windows, LONG_RUN) or best and len(chain) <= best[0]:
             break
-        held = chain[_counted(slots[chain], doc_slots[chain])]
+        held = chain[_counted(slots[chain], doc_slots[chain], item_windows)]
         if not len(held) or best and len(held) <= best[0]:
             continue
         breaks = np.flatnonzero((np.diff(at[held]) != 1) | (np.diff(position[held]) != 1)) + 1
         longest = np.diff(np.concatenate([[0], breaks, [len(held)]])).max()
-        if len(held) >= LEAST_SHARE * item_windows or longest >= LONG_RUN:
+        least = LEAST_SHARE * item_windows
+        # Where values contradict each other, half is not enough.
+        if len(held) > least or len(held) == least and len(held) == len(chain) or longest >= LONG_RUN:
             best = len(held), int(held[0]), bool((slots[chain] != doc_slots[chain]).any())
     return best
 
@@ -233,7 +254,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns one row for each such document and item: doc_id, item_id, windows (of the item
     that the document holds in order), item_windows, position (the word where the item would
     begin) and altered, which tells that names, numbers or units differ. Of several places
-    the one with the most windows counts, then the first. Items of fewer than eight words, or
+    the one with the most windows counts, then an unaltered one, then the first. Items of fewer than eight words, or
     of placeholders only, have no windows and are never found; nulls and empty texts neither.
     Repeated items are found alike.
     """
@@ -253,7 +274,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         common.select("doc_id", "item_id", "reading", "item_windows", "common")
         .mapInArrow(_judge, "doc_id long, item_id long, reading int, item_windows long, windows long, position long, altered boolean")
         .groupBy("doc_id", "item_id")
-        .agg(F.max_by(F.struct("windows", "item_windows", "position", "altered"), F.struct("windows", -F.col("position"), -F.col("reading"))).alias("best"))
+        .agg(F.max_by(F.struct("windows", "item_windows", "position", "altered"), F.struct("windows", ~F.col("altered"), -F.col("position"), -F.col("reading"))).alias("best"))
         .select("doc_id", "item_id", "best.*")
     )
 

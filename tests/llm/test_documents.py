@@ -149,6 +149,18 @@ def test_benchmark_items_are_found_when_their_sentences_begin_with_another_name(
     assert _found(spark, item, [item.replace("Tom", "Ben").replace("5", "7").replace("3", "4"), "Tom has 5 apples."]) == {0}
 
 
+def test_benchmark_items_are_found_when_equal_values_become_different_ones(spark):
+    words = _text(11, 59).split()
+    words[12], words[40] = "60", "60"
+    assert _found(spark, " ".join(words), [" ".join([*words[:40], "61", *words[41:]])]) == {0}
+    item = "if a basket holds 5 apples and 5 pears how many fruits does it hold"
+    assert _found(spark, item, [item.replace("5 apples", "6 apples").replace("5 pears", "8 pears")]) == {0}
+    words = _text(12, 60).split()
+    words[5], words[8], words[11], words[14] = "60", "60", "60", "60"
+    changed = [*words[:5], "61", *words[6:8], "62", *words[9:11], "63", *words[12:14], "64", *words[15:]]
+    assert _found(spark, " ".join(words), [" ".join(changed)]) == {0}
+
+
 def test_base_score_is_exact_and_the_model_beats_it_on_held_out_text(spark, docs, empty):
     chain = random.Random(2)
     lines = []
