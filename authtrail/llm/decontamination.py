@@ -16,6 +16,9 @@ three ways: with names inside sentences only, with every capitalised word as a n
 case, where no word counts as one. So items are found whose sentences begin with another name, and
 items in text that is shouted or written in another case.
 
+An item of fewer than eight words, or of hardly anything but placeholders, has no such windows. It
+is looked for by its exact words, whatever their case and the punctuation around them.
+
 A bitmap of fixed size drops nearly all document windows before the join. It lets none of the
 benchmark's windows go, whatever the benchmark's size.
 """
@@ -52,6 +55,8 @@ UNITS = (
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 #: Ways to read a text: names inside sentences only, all capitalised words as names, lower case.
 INSIDE, CAPITALS, LOWERED = range(3)
+#: With a number of words from 1 to WINDOW_WORDS added: exact windows of so many words.
+EXACT = 2
 
 
 def _unit_hashes() -> np.ndarray:
@@ -65,6 +70,10 @@ _DIGIT, _NUMERIC, _STOP = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256
 _DIGIT[48:58] = True
 _NUMERIC[[*range(48, 58), *b".,:/-+$%()?!;"]] = True
 _STOP[list(b".!?:;|\"'()")] = True
+_INNER = np.ones(256, bool)
+_INNER[list(b"\"'`.,:;!?()[]{}*_")] = False
+#: Quotation marks that count as the plain ones.
+_QUOTES = "“”„«»‘’‚", "\"\"\"\"\"'''"
 
 
 def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -132,24 +141,63 @@ def _windows(
                 yield row + int(i), reading, own - starts[i], number[own] - first[i], hashes[own], slots[own[:, None] + np.arange(WINDOW_WORDS)]
 
 
-def _window_table(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
+def _exact_windows(
+    column: pa.Array, lengths: tuple[int, ...] | None, wanted: np.ndarray | None
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Like ``_windows``, for exact windows of the given lengths; without any, of WINDOW_WORDS or all words of a single text."""
+    for row, data, bounds in text_chunks(column):
+        starts, ends, first = word_bounds(data, bounds)
+        if not len(starts):
+            continue
+        inner = np.append(np.flatnonzero(_INNER[data] & (data > 32)), len(data))
+        begin, end = inner[np.searchsorted(inner, starts)], inner[np.searchsorted(inner, ends) - 1] + 1
+        bare = begin >= ends
+        words = hash_words(data, np.where(bare, starts, begin), np.where(bare, ends, end))
+        for length in lengths or (min(WINDOW_WORDS, len(words)),):
+            if len(words) < length:
+                continue
+            hashes = hash_ngrams(words, length)
+            at = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted[hashes >> np.uint64(64 - BITMAP_BITS)])
+            text = np.searchsorted(first, at, "right") - 1
+            at, text = at[at + length <= first[text + 1]], text[at + length <= first[text + 1]]
+            for i in np.unique(text):
+                own = at[text == i]
+                yield row + int(i), EXACT + length, own - first[i], own - first[i], hashes[own], np.zeros((len(own), WINDOW_WORDS), np.uint64)
+
+
+def _window_table(texts: DataFrame, wanted: np.ndarray | None, lengths: tuple[int, ...] = ()) -> DataFrame:
     """The windows of (id, text) as rows: id, reading, position, word, window, slots (0 for plain words).
 
-    ``position`` counts template words, ``word`` the words of the text.
+    ``position`` counts template words, ``word`` the words of the text. With a bitmap there
+    are also exact windows of the given lengths; without one, only of texts that have no others.
     """
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
+    def windows(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        having = set()
+        for column, readings in ((1, (INSIDE, CAPITALS)), (2, (LOWERED,))):
+            for found in _windows(batch.column(column), readings, shared.value):
+                having.add(found[0])
+                yield found
+        if lengths:
+            yield from _exact_windows(batch.column(3), lengths, shared.value)
+        elif shared.value is None:
+            for row in set(range(len(batch))) - having:
+                for found in _exact_windows(batch.column(3).slice(row, 1), None, None):
+                    yield row, *found[1:]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for column, readings in ((1, (INSIDE, CAPITALS)), (2, (LOWERED,))):
-                for row, reading, position, word, window, slots in _windows(batch.column(column), readings, shared.value):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(batch.column(0)[row], len(window)), pa.repeat(pa.scalar(reading, pa.int32()), len(window)),
-                         pa.array(position.astype(np.int64)), pa.array(word.astype(np.int64)), pa.array(window.view(np.int64)),
-                         pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW_WORDS, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))],
-                        ["id", "reading", "position", "word", "window", "slots"])
+            for row, reading, position, word, window, slots in windows(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(batch.column(0)[row], len(window)), pa.repeat(pa.scalar(reading, pa.int32()), len(window)),
+                     pa.array(position.astype(np.int64)), pa.array(word.astype(np.int64)), pa.array(window.view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW_WORDS, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))],
+                    ["id", "reading", "position", "word", "window", "slots"])
 
-    return texts.select("*", F.lower("text")).mapInArrow(cut, "id long, reading int, position long, word long, window long, slots array<long>")
+    lower = F.lower("text")
+    columns = [lower, F.translate(lower, *_QUOTES)] if lengths or wanted is None else [lower]
+    return texts.select("*", *columns).mapInArrow(cut, "id long, reading int, position long, word long, window long, slots array<long>")
 
 
 def _chains(at: np.ndarray, position: np.ndarray) -> Iterator[np.ndarray]:
@@ -254,14 +302,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns one row for each such document and item: doc_id, item_id, windows (of the item
     that the document holds in order), item_windows, position (the word where the item would
     begin) and altered, which tells that names, numbers or units differ. Of several places
-    the one with the most windows counts, then an unaltered one, then the first. Items of fewer than eight words, or
-    of placeholders only, have no windows and are never found; nulls and empty texts neither.
-    Repeated items are found alike.
+    the one with the most windows counts, then an unaltered one, then the first.
+    Items of fewer than eight words are found where their exact words stand, so one of a single
+    common word is found in many documents. Nulls and empty texts are never found. Repeated items
+    are found alike.
     """
     items = stored(_window_table(benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null"), None), "benchmark-windows")
     wanted = np.zeros(1 << BITMAP_BITS, bool)
     wanted[items.select(F.shiftrightunsigned("window", 64 - BITMAP_BITS).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
-    found = _window_table(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null"), wanted)
+    lengths = tuple(sorted(row["reading"] - EXACT for row in items.where(F.col("reading") > EXACT).select("reading").distinct().collect()))
+    found = _window_table(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null"), wanted, lengths)
     found = found.select(F.col("id").alias("doc_id"), "reading", F.col("position").alias("at"), "word", "window", F.col("slots").alias("doc_slots"))
     sizes = items.groupBy(F.col("id").alias("item_id"), "reading").agg(F.countDistinct("position").alias("item_windows"))
     items = items.select(F.col("id").alias("item_id"), "reading", "position", F.col("word").alias("item_word"), "window", "slots")

@@ -161,6 +161,13 @@ def test_benchmark_items_are_found_when_equal_values_become_different_ones(spark
     assert _found(spark, " ".join(words), [" ".join(changed)]) == {0}
 
 
+def test_short_benchmark_items_are_found_by_their_exact_words(spark):
+    item = "What is the capital of France?"
+    texts = [item, f"They asked: “{item}” Then they left.", "What is the capital of Spain?", "What is the capital of", "x " * 9 + item.upper()]
+    assert _found(spark, item, texts) == {0, 1, 4}
+    assert _found(spark, "1 + 2 = 3", ["so 1 + 2 = 3, as we know", "so 1 + 2 = 4"]) == {0}
+
+
 def test_base_score_is_exact_and_the_model_beats_it_on_held_out_text(spark, docs, empty):
     chain = random.Random(2)
     lines = []
