@@ -31,6 +31,8 @@ _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 
 #: Elements whose content is never shown as text, or is a control.
 HIDDEN = frozenset("script style title template noscript textarea select button iframe svg object canvas".split())
+#: Those of them that hold plain characters, so that nothing but their own closing tag ends them.
+RAW = frozenset("script style title textarea iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
@@ -41,6 +43,11 @@ ENDS_PARAGRAPH = frozenset(
     "header hr main menu nav ol p pre section table ul".split())
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("ul ol dl table article section div body".split())
+#: Comments and raw elements, in which tags are no tags; tags of other hidden elements; and tags that end such an element if it is not closed.
+_NO_TAGS = rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW))})(?=[\s/>]).*?(?:</\1[^>]*>|\Z)"
+_HIDDEN_TAG = re.compile(
+    rf"""{_NO_TAGS}|<(/?)({'|'.join(sorted(HIDDEN - RAW))})(?=[\s/>])(?:(?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S | re.I)
+_BOUNDARY = re.compile(rf"{_NO_TAGS}|</?({'|'.join(sorted(ENDS_PARAGRAPH | SIBLINGS.keys() - {'option'} | {'body'}))})(?=[\s/>])", re.S | re.I)
 #: Elements that stand around the main text, and words in names of such elements.
 AROUND = frozenset("nav footer header aside form menu dialog".split())
 AROUND_NAMES = frozenset(
@@ -57,6 +64,22 @@ FIRST_WEIGHTS = np.array([-0.5, 3, 2.5, -4, -4, 0, 0.3, -0.5, -2, 0.5, 0.5])
 FIRST_PAIRS = np.array([[1.0, -1.0], [-1.0, 1.0]])
 
 
+def _hidden_ends(source: str) -> dict[int, int]:
+    """Where each hidden element that is closed ends, by where it starts. Raw ones are left out."""
+    ends, opened = {}, {}
+    for match in _HIDDEN_TAG.finditer(source):
+        if match.group(3):
+            tag = match.group(3).lower()
+            if match.group(2):
+                if opened.get(tag):
+                    ends[opened[tag].pop()] = match.end()
+            elif tag == "svg" and source[match.end() - 2] == "/":
+                ends[match.start()] = match.end()
+            else:
+                opened.setdefault(tag, []).append(match.start())
+    return ends
+
+
 class Page:
     """The tree of one page: for each node its parent, features and, of a leaf, its text."""
 
@@ -80,7 +103,7 @@ class Page:
 
     def _read(self, source: str) -> None:
         stack, parts, linked, in_link, at = [(0, "html")], [], 0, 0, 0
-        size = len(source)
+        size, hidden_ends = len(source), None
 
         def close_block() -> None:
             nonlocal linked
@@ -110,7 +133,11 @@ class Page:
             if tag in INLINE:
                 continue
             if tag in HIDDEN:
-                if not closing:
+                if not closing and tag not in RAW:
+                    if hidden_ends is None:
+                        hidden_ends = _hidden_ends(source)
+                    at = hidden_ends.get(match.start()) or next((x.start() for x in _BOUNDARY.finditer(source, at) if x.group(2)), size)
+                elif not closing:
                     close = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(source, at)
                     at = close.end() if close else size
                 parts.append(" ")

@@ -22,6 +22,17 @@ def test_main_text_keeps_the_article_only(spark):
     assert main_text.main_texts(pages.limit(0), main_text.train([])).count() == 0
 
 
+def test_text_after_hidden_elements_stays():
+    def read(source):
+        return [text for text in main_text.Page(source).texts if text]
+
+    assert read('<p>One <svg class="icon"/> two.</p><p>Three.</p><svg><path d="M0"/></svg><p>Four.') == ["One two.", "Three.", "Four."]
+    for tag in ("button", "select", "svg", "object"):
+        assert read(f"<div><{tag}>Menu<!-- <p> --></div><p>One.</p><{tag}><div>More</div></{tag}><p>Two.") == ["One.", "Two."]
+    assert read("<select><option>A<option>B<p>One.") == ["One."]
+    assert read("<object>a<object>b</object>c</object><p>One.<script>if (a) '<p>x'") == ["One."]
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     forest = main_text.Forest([main_text.Page("<div><p>one two<p>three</div><nav>x</nav>")])
     n = len(forest.parents)
