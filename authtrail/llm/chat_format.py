@@ -77,7 +77,10 @@ def fingerprint(paths: set[str]) -> str:
 
 
 _BY_FINGERPRINT = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
-_BY_FINGERPRINT |= {fingerprint({f"{layout.messages}[]"}): layout for layout in LAYOUTS if layout.messages}
+#: Many writers leave null fields out, so no message of a record may have a role, or none a text.
+_BY_FINGERPRINT |= {
+    fingerprint({f"{layout.messages}[]", *(f"{layout.messages}[].{field}" for field in fields)}): layout
+    for layout in LAYOUTS if layout.messages for fields in ((), (layout.role,), (layout.text,))}
 
 
 def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:

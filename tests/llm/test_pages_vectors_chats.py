@@ -75,6 +75,12 @@ def test_chats_of_all_layouts_read_back(spark):
     assert all(found[k]["formatted"] is None for k in (10, 11, 12)) and found[13]["formatted"] == ""
 
 
+def test_messages_without_any_role_or_text_are_read():
+    # Chat turns made up for the test.
+    assert chat_format.canonical_turns('{"messages": [{"content": "Hello"}]}') == [("", "Hello")]
+    assert chat_format.canonical_turns('{"conversations": [{"from": "human"}]}') == [("user", "")]
+
+
 def test_escapes_can_be_undone():
     pieces = ["<", "[", "\\", "|", "/", "s>", "INST]", "end|>", "\n", "a", "é"]
     for seed in range(3000):
