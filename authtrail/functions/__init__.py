@@ -10,7 +10,7 @@ from authtrail.functions.times import (
     ntz_to_instant,
     parse_event_timestamp,
 )
-from authtrail.functions.xml import action_value, data_text, data_value, parse_event
+from authtrail.functions.xml import action_value, data_text, data_value, parse_payload
 
 __all__ = [
     "action_value",
@@ -25,6 +25,6 @@ __all__ = [
     "log_family",
     "ntz_micros",
     "ntz_to_instant",
-    "parse_event",
+    "parse_payload",
     "parse_event_timestamp",
 ]

@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authtrail.functions.keys import event_key
-from authtrail.functions.times import parse_event_timestamp
-from authtrail.functions.xml import action_value, data_text, data_value
 from authtrail.operators.logins import resolve_database
 from authtrail.operators.quality import FAILURE_NAME_CHECKS, payload_reasons, split, value_checks
-from authtrail.operators.shred import ACTIONS, parse_capture
+from authtrail.operators.shred import error_fields, parse_capture
 from authtrail.schemas import LEDGER_COLUMNS, RAW_COLUMNS
 
 #: Attempted login name: the text between the first two apostrophes after the first
@@ -87,20 +85,8 @@ def failure_events(raw: DataFrame) -> DataFrame:
 
     Categories: ``malformed``, ``other`` (not a real failed login to the buffer) and ``failure``.
     """
-    ev = F.col("event")
-    shredded = parse_capture(raw).select(
-        *RAW_COLUMNS,
-        "xml_ok",
-        (F.col("xml_ok") & (ev["_name"] == F.lit("error_reported"))).alias("is_error"),
-        *[action_value(ev, a).alias(a) for a in ACTIONS],
-        action_value(ev, "database_id").try_cast("int").alias("database_id"),
-        parse_event_timestamp(ev["_timestamp"]).alias("event_timestamp"),
-        data_value(ev, "error_number").try_cast("int").alias("error_number"),
-        data_value(ev, "severity").try_cast("int").alias("severity"),
-        data_value(ev, "state").try_cast("int").alias("state"),
-        data_value(ev, "message").alias("message"),
-        data_text(ev, "destination").alias("destination"),
-    )
+    shredded = parse_capture(raw.select(*RAW_COLUMNS), lambda event: [event["_name"].alias("kind"), *error_fields(event)])
+    shredded = shredded.withColumn("is_error", F.col("xml_ok") & F.col("kind").eqNullSafe("error_reported"))
     return shredded.select(
         *RAW_COLUMNS,
         F.when(~F.col("xml_ok"), F.lit("malformed"))

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from authtrail.functions.keys import identity_key
 from authtrail.functions.text import fold
-from authtrail.functions.xml import action_value, data_value
-from authtrail.functions.times import parse_event_timestamp
 from authtrail.operators.logins import (
     DEFAULT_PROGRAM_RULES,
     decode_login_fields,
@@ -28,10 +26,12 @@ from authtrail.operators.logins import (
     resolve_database,
 )
 from authtrail.operators.quality import payload_reasons, split, value_checks
-from authtrail.operators.shred import ACTIONS, parse_capture
+from authtrail.operators.shred import login_fields, parse_capture
+from authtrail.sources.store import run_folder, write_table
 from authtrail.schemas import DAILY_COLUMNS, IDENTITY_TEXT, MAX_NAME_LENGTH, RAW_COLUMNS, REGISTRY_COLUMNS
 
 _SPELLED = ["source_id", *IDENTITY_TEXT, "is_dac"]
+_POSITION = ["event_timestamp", "file_name", "file_offset"]
 
 
 def identity_key_column() -> Column:
@@ -59,17 +59,8 @@ def login_events(
     name), ``original_login_name``, ``database_id``, ``is_dac``, ``event_timestamp``
     and ``event_date``; ``row_reasons`` lists failed checks of the row's own fields.
     """
-    ev = F.col("event")
-    shredded = parse_capture(raw).select(
-        *RAW_COLUMNS,
-        "xml_ok",
-        (F.col("xml_ok") & (ev["_name"] == F.lit("login"))).alias("is_login"),
-        *[action_value(ev, a).alias(a) for a in ACTIONS],
-        action_value(ev, "database_id").try_cast("int").alias("database_id"),
-        data_value(ev, "is_dac").alias("is_dac"),
-        data_value(ev, "is_cached").alias("is_cached"),
-        parse_event_timestamp(ev["_timestamp"]).alias("event_timestamp"),
-    )
+    shredded = parse_capture(raw.select(*RAW_COLUMNS), lambda event: [event["_name"].alias("kind"), *login_fields(event)])
+    shredded = shredded.withColumn("is_login", F.col("xml_ok") & F.col("kind").eqNullSafe("login"))
     rows = normalize_program(decode_login_fields(shredded), rules).select(
         *RAW_COLUMNS,
         F.when(~F.col("xml_ok"), F.lit("malformed"))
@@ -160,11 +151,11 @@ def identity_groups(
     """Valid logins aggregated per identity (and day), names looked up after aggregating.
 
     First level: valid rows grouped by server, folded texts, DAC flag and *database id*
-    (plus day), combining on the map side, so one payload per group and task is shuffled. Second
+    (plus day), combining on the map side, so one row per group and task is shuffled. Second
     level: those groups (about one per identity) get their database name from the
     catalog, the name check, the identity key, and are merged by identity. The result
     equals grouping the valid rows by identity directly. Columns: ``identity_key``,
-    [``event_date``], ``f`` (earliest row: time, file, offset, payload and spellings),
+    [``event_date``], ``f`` (earliest row: time, file, offset and spellings),
     ``l`` (first login of the latest day) and ``n_rows``.
     """
     return groups_from_events(login_events(raw, rules), databases, per_day)
@@ -177,25 +168,40 @@ def groups_from_events(
 
     With ``merge=False`` the name-resolved first-level groups are returned unmerged
     (several rows may share an ``identity_key``), which suits distinct counts.
+
+    Of logins at one time, file and offset, the smallest payload gives the spelling. Payloads
+    are too long to carry through the aggregation for that. Instead, a group remembers the
+    smallest and the greatest hash of the spellings at its first position; merged groups are
+    written, and payloads are read only for those where the two differ.
     """
     ok = events.filter((F.col("category") == F.lit("login")) & (F.size("row_reasons") == 0))
     keys = [F.col("source_id")] + [fold(F.col(c)).alias(f"_k_{c}") for c in _ROW_TEXT]
     keys += [F.col("is_dac"), F.col("database_id")] + ([F.col("event_date")] if per_day else [])
-    first = F.min(F.struct(*[F.col(c) for c in ["event_timestamp", "file_name", "file_offset", "event_data", "source_id", *_ROW_TEXT, "is_dac"]]))
-    pre = ok.groupBy(*keys).agg(first.alias("p"), latest_day_first_login().alias("l"), F.count("*").alias("n"))
+    spelling = F.xxhash64(*_ROW_TEXT)
+    pre = ok.groupBy(*keys).agg(
+        _pick_first(_POSITION, ["source_id", *_ROW_TEXT, "is_dac"]).alias("p"),
+        F.min(F.struct(*_POSITION, spelling.alias("h"))).alias("low"), F.min(F.struct(*_POSITION, F.bitwise_not(spelling).alias("h"))).alias("high"),
+        latest_day_first_login().alias("l"), F.count("*").alias("n"))
     resolved = catalog_status(pre, databases).filter(F.size("db_reasons") == 0)
-    spelled = {c: F.col(f"p.{c}") for c in ["source_id", *_ROW_TEXT, "is_dac"]}
-    spelled["db_name"] = F.col("db_name")
-    key = identity_key(*[spelled[c] for c in _SPELLED])
-    merged_first = F.struct(
-        *[F.col(f"p.{c}").alias(c) for c in ["event_timestamp", "file_name", "file_offset", "event_data"]],
-        *[spelled[c].alias(c) for c in _SPELLED],
-    )
-    staged = resolved.select(key.alias("identity_key"), *(["event_date"] if per_day else []), merged_first.alias("f"), "l", "n")
-    if not merge:
-        return staged
+    spelled = {c: F.col("db_name") if c == "db_name" else F.col(f"p.{c}") for c in _SPELLED}
+    position = [F.col(f"p.{c}").alias(c) for c in _POSITION]
+    ends = F.xxhash64("low.h", "db_name"), F.xxhash64(F.bitwise_not("high.h"), F.col("db_name"))
     group = ["identity_key"] + (["event_date"] if per_day else [])
-    return staged.groupBy(*group).agg(F.min("f").alias("f"), F.min("l").alias("l"), F.sum("n").alias("n_rows"))
+    staged = resolved.select(
+        identity_key(*[spelled[c] for c in _SPELLED]).alias("identity_key"), *group[1:],
+        F.struct(*position, *[spelled[c].alias(c) for c in _SPELLED]).alias("f"),
+        F.struct(*position, F.least(*ends).alias("h")).alias("low"), F.struct(*position, F.bitwise_not(F.greatest(*ends)).alias("h")).alias("high"), "l", "n")
+    if not merge:
+        return staged.drop("low", "high")
+    merged = staged.groupBy(*group).agg(*[F.min(c).alias(c) for c in ("f", "low", "high", "l")], F.sum("n").alias("n_rows"))
+    merged = write_table(merged.withColumn("tied", F.col("low.h") != F.bitwise_not("high.h")).drop("low", "high"), run_folder(merged.sparkSession, "identity-groups"))
+    tied = merged.filter("tied").select(*group, *[F.col(f"f.{c}").alias(c) for c in _POSITION], F.col("f.source_id").alias("source_id"))
+    if tied.isEmpty():
+        return merged.drop("tied")
+    rows = identity_fingerprint(resolve_database(ok.join(tied.select("source_id", *_POSITION).distinct(), ["source_id", *_POSITION], "left_semi"), databases))
+    settled = rows.join(tied.drop("source_id"), [*group, *_POSITION], "left_semi").groupBy(*group).agg(
+        F.min(F.struct("event_data", F.struct(*_POSITION, *_SPELLED).alias("f")))["f"].alias("settled"))
+    return merged.join(settled, group, "left").withColumn("f", F.coalesce("settled", "f")).drop("tied", "settled")
 
 
 def registry_from_capture(

@@ -46,14 +46,14 @@ PROGRAM_RULES = T.StructType(
     ]
 )
 
-#: Shape of one capture event payload as read by ``from_xml``. The root element's
-#: attributes are ``_name`` and ``_timestamp``; ``data`` and ``action`` children hold a
-#: ``value`` child and, for some data children, a ``text`` child.
-EVENT_XML = (
-    "`_name` string, `_timestamp` string, "
-    "data array<struct<`_name`: string, value: string, text: string>>, "
-    "action array<struct<`_name`: string, value: string>>, "
-    "_corrupt_record string"
+#: Shape of a capture payload as read by ``from_xml`` inside an element of its own. The
+#: root element's attributes are ``_name`` and ``_timestamp``; ``data`` and ``action``
+#: children hold a ``value`` child and, for some data children, a ``text`` child.
+PAYLOAD_XML = (
+    "event array<struct<`_name`: string, `_timestamp`: string, "
+    "data: array<struct<`_name`: string, value: string, text: string>>, "
+    "action: array<struct<`_name`: string, value: string>>>>, "
+    "payload_end array<string>, others array<string>, `_VALUE` string, _corrupt_record string"
 )
 
 #: The six identity text columns of a registry row, in display order.

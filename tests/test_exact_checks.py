@@ -28,6 +28,16 @@ def test_one_root_element_and_nothing_after_it(spark, kind):
         (f'<event name="{kind}"/><event name="{kind}"/>', False, False),
         (f'<foo name="{kind}"/>', True, False),
         (f'<foo name="{kind}"><value>1</value></foo>', True, False),
+        (event.replace("1", "<![CDATA[</event> <event>]]>"), True, True),
+        (f"{event}<!-- another </event> -->", True, True),
+        (f"<!DOCTYPE event>{event}", True, True),
+        (f"<?xml version='1.0'?><!-- </event> -->\n<!DOCTYPE event [<!ELEMENT event ANY>]>\n{event}", True, True),
+        (f" <?xml version='1.0'?>{event}", False, False),
+        (f"{event}<other/>", False, False),
+        (f"{event}<!-- open", False, False),
+        (f"{event}</payload><payload>", False, False),
+        (f"{event}<payload_end/>", False, False),
+        (f"{event}<![CDATA[text]]>", False, False),
         ("<event", False, False),
         ("", False, False),
         (None, False, False),
@@ -60,3 +70,12 @@ def test_reading_a_capture_moves_no_rows(spark, tmp_path):
 
     for job in (newest_events, resume_scan):
         assert "RoundRobin" not in job(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
+
+
+def test_elements_without_a_kind_are_neither_logins_nor_rejects(spark):
+    from authtrail.operators.registry import quarantine_logins
+    from tests.builders import databases
+
+    raw = _raw(spark, ["<event/>", "<other name='login'/>", "<event name='logout'/>"])
+    valid, rejects = quarantine_logins(raw, databases(spark))
+    assert valid.count() == 0 and rejects.count() == 0

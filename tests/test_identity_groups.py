@@ -38,3 +38,13 @@ def test_two_databases_with_one_folded_name_merge(spark):
     assert (r.db_name, r.first_seen.hour) == ("sales ", 7)
     rejects = rg.login_rejects(raw_rows(spark, rows), cat).collect()
     assert [(x.file_offset, x.reasons) for x in rejects] == [(2, ["db_name is null"])]
+
+
+def test_of_logins_at_one_position_the_smallest_payload_gives_the_spelling(spark):
+    f, t = "logs/trk_logins_s1_20260901__0_1.xel", "2026-10-01T08:00:00Z"
+    spellings = ["Host-1", "HOST-1", "host-1 ", "host-1"]
+    rows = [("s1", f, 0, t, login_xml(t, host=h, db=5 + k % 2)) for k, h in enumerate(spellings)]
+    cat = databases(spark, [("s1", 5, "Sales"), ("s1", 6, "sales")])
+    for build in (rg.registry_from_capture, rg.daily_from_capture):
+        (row,) = build(raw_rows(spark, rows), cat).collect()
+        assert (row.host_name, row.db_name) == ("HOST-1", "sales")
