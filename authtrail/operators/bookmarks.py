@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from authtrail.functions.text import log_family as log_family_of
 from authtrail.schemas import BOOKMARK_COLUMNS
 
+#: What tells one bookmark from another.
+BOOKMARK_KEY = ["source_id", "tracker", "log_family", "timestamp_utc"]
+
 #: Bookmarks older than the current UTC hour minus this many hours are purged.
 RETENTION_HOURS = 24
 
@@ -68,7 +71,8 @@ def _marks_for(marks: DataFrame, tracker: str | None) -> DataFrame:
     )
 
 
-def _past_marks(raw: DataFrame, newest_marks: DataFrame) -> DataFrame:
+def past_marks(raw: DataFrame, newest_marks: DataFrame) -> DataFrame:
+    """Rows past their family's mark (mark_file, mark_offset); all rows of a family without one."""
     rows = log_family(raw)
     j = rows.join(newest_marks, ["source_id", "log_family"], "left")
     past = F.struct(F.col("file_name"), F.col("file_offset")) > F.struct(F.col("mark_file"), F.col("mark_offset"))
@@ -77,7 +81,7 @@ def _past_marks(raw: DataFrame, newest_marks: DataFrame) -> DataFrame:
 
 def resume_scan(raw: DataFrame, marks: DataFrame, tracker: str | None = None) -> DataFrame:
     """Rows past their family's newest bookmark; all rows of a family without one."""
-    return _past_marks(raw, _marks_for(marks, tracker))
+    return past_marks(raw, _marks_for(marks, tracker))
 
 
 def present_files(raw: DataFrame) -> DataFrame:
@@ -93,7 +97,7 @@ def live_marks(raw: DataFrame, marks: DataFrame, tracker: str | None = None) ->
 
 def stale_bookmark_rescan(raw: DataFrame, marks: DataFrame, tracker: str | None = None) -> DataFrame:
     """As ``resume_scan``, but a family whose newest mark names a vanished file is reread whole."""
-    return _past_marks(raw, live_marks(raw, marks, tracker))
+    return past_marks(raw, live_marks(raw, marks, tracker))
 
 
 def new_bookmarks(batch: DataFrame, tracker: str) -> DataFrame:
@@ -103,9 +107,12 @@ def new_bookmarks(batch: DataFrame, tracker: str) -> DataFrame:
 
 
 def bookmark_append(marks: DataFrame, batch: DataFrame, tracker: str) -> DataFrame:
-    """Bookmarks after recording the batch; a mark already present is not added twice."""
+    """Bookmarks after recording the batch; a mark already present is not added twice.
+
+    Log families have their own marks, also where their newest events have the same time.
+    """
     fresh = new_bookmarks(batch, tracker)
-    fresh = fresh.join(marks.select("source_id", "tracker", "timestamp_utc"), ["source_id", "tracker", "timestamp_utc"], "left_anti")
+    fresh = fresh.join(marks.select(*BOOKMARK_KEY), BOOKMARK_KEY, "left_anti")
     return marks.select(*BOOKMARK_COLUMNS).unionByName(fresh.select(*BOOKMARK_COLUMNS))
 
 

@@ -17,7 +17,7 @@ from authtrail.plans.logins import registry_backfill
 from authtrail.plans.runs import TrackerStores
 from authtrail.plans.tables import Tables
 from authtrail.schemas import REGISTRY_SCHEMA
-from authtrail.sources.archive import write_archive
+from authtrail.sources.archive import CaptureArchive, archived_manifest
 from authtrail.sources.store import VersionedTable, run_folder, write_table
 
 
@@ -67,7 +67,11 @@ def registry_relabel(spark: SparkSession, root: str) -> DataFrame:
 def capture_archive(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite both captures as an archive by tracker, server and day; returns its manifest."""
     t = Tables(spark, root)
-    return write_archive({"logins": t.login_capture, "failures": t.failure_capture}, run_folder(spark, "capture-archive"))
+    folder = run_folder(spark, "capture-archive")
+    archives = {tracker: CaptureArchive(spark, folder, tracker) for tracker in ("logins", "failures")}
+    archives["logins"].append(t.login_capture)
+    archives["failures"].append(t.failure_capture)
+    return archived_manifest(list(archives.values()))
 
 
 def stored_report(stores: TrackerStores, name: str, login: str = "") -> DataFrame:

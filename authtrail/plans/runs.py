@@ -38,6 +38,7 @@ from authtrail.schemas import (
     REGISTRY_SCHEMA,
     REJECT_COLUMNS,
 )
+from authtrail.sources.archive import CaptureArchive
 from authtrail.sources.store import Attempts, LedgerStore, VersionedTable, run_folder, write_table
 
 DEFAULT_NOW = dt.datetime(2026, 10, 21, 0, 30)
@@ -48,6 +49,7 @@ FAILURE_STAGES = ["purged", "read", "bookmarked", "failed_logins", "rejected", "
 
 @dataclass
 class RunResult:
+    batch: DataFrame
     result: DataFrame
     rejects: DataFrame
     bookmarks: DataFrame
@@ -64,6 +66,7 @@ class TrackerStores:
         # A table for each tracker: both jobs may run at the same time.
         self.bookmarks = {t: VersionedTable(spark, f"{self.folder}/bookmarks/{t}", BOOKMARKS) for t in TRACKERS}
         self.ledger = LedgerStore(spark, f"{self.folder}/ledger", LEDGER_SCHEMA)
+        self.archives = {t: CaptureArchive(spark, f"{self.folder}/archive", t) for t in TRACKERS}
 
     def rejects_path(self, tracker: str, run: int) -> str:
         return Attempts(self.spark, f"{self.folder}/rejects/{tracker}", "run=").new_path(run)
@@ -102,7 +105,7 @@ def _record_bookmarks(
 
     Returns (bookmarks after, marks added, marks purged).
     """
-    key = ["source_id", "tracker", "timestamp_utc"]
+    key = bm.BOOKMARK_KEY
     appended = bm.bookmark_append(marks, batch, tracker)
     after = stores.bookmarks[tracker].write(bm.bookmark_retention(appended, now), run)
     added = appended.join(marks.select(*key), key, "left_anti")
@@ -110,9 +113,19 @@ def _record_bookmarks(
     return after, added, purged
 
 
+def _unread(capture: DataFrame | CaptureArchive, marks: DataFrame, tracker: str) -> DataFrame:
+    """Rows past the bookmarks: an archive opens only the parts that hold some, a plain capture is read as a whole."""
+    return capture.unread(marks) if isinstance(capture, CaptureArchive) else bm.stale_bookmark_rescan(capture, marks, tracker)
+
+
+def _servers(capture: DataFrame | CaptureArchive) -> DataFrame:
+    rows = capture.contents() if isinstance(capture, CaptureArchive) else capture
+    return rows.select("source_id").distinct()
+
+
 def run_login_tracker(
     spark: SparkSession,
-    raw: DataFrame,
+    raw: DataFrame | CaptureArchive,
     databases: DataFrame,
     rules,
     stores: TrackerStores,
@@ -124,7 +137,7 @@ def run_login_tracker(
     run = (marks_version or 0) + 1
     marks = stores.bookmarks["logins"].read(marks_version)
     # The batch is what arrived since the last run; written once, it is not looked for again.
-    batch = write_table(bm.stale_bookmark_rescan(raw, marks, "logins"), stores.run_path("batches/logins", run))
+    batch = write_table(_unread(raw, marks, "logins"), stores.run_path("batches/logins", run))
     classified = rg.classify_logins(batch, databases, rules)
     valid, rejects = split(classified, F.col("category") == F.lit("login"))
     rejects = write_table(rejects.select(*REJECT_COLUMNS), stores.rejects_path("logins", run))
@@ -140,7 +153,7 @@ def run_login_tracker(
         after, added, purged = marks, marks.limit(0), marks.limit(0)
     changes = upserted.filter(F.col("change").isNotNull())
     metrics = run_metrics(
-        raw.select("source_id").distinct(),
+        _servers(raw),
         LOGIN_STAGES,
         [
             _counts(purged, "purged"),
@@ -154,12 +167,12 @@ def run_login_tracker(
     )
     metrics = write_table(metrics, stores.run_path("metrics/logins", run))
     upserted.unpersist()
-    return RunResult(registry, rejects, after, metrics)
+    return RunResult(batch, registry, rejects, after, metrics)
 
 
 def run_failure_tracker(
     spark: SparkSession,
-    raw: DataFrame,
+    raw: DataFrame | CaptureArchive,
     databases: DataFrame,
     stores: TrackerStores,
     now: dt.datetime = DEFAULT_NOW,
@@ -169,7 +182,7 @@ def run_failure_tracker(
     marks_version = stores.bookmarks["failures"].latest_version()
     run = (marks_version or 0) + 1
     marks = stores.bookmarks["failures"].read(marks_version)
-    batch = write_table(bm.stale_bookmark_rescan(raw, marks, "failures"), stores.run_path("batches/failures", run))
+    batch = write_table(_unread(raw, marks, "failures"), stores.run_path("batches/failures", run))
     classified = fl.candidate_failures(batch, databases)
     valid, rejects = split(classified, F.col("category") == F.lit("failure"))
     rejects = write_table(rejects.select(*REJECT_COLUMNS), stores.rejects_path("failures", run))
@@ -182,7 +195,7 @@ def run_failure_tracker(
     else:
         after, added, purged = marks, marks.limit(0), marks.limit(0)
     metrics = run_metrics(
-        raw.select("source_id").distinct(),
+        _servers(raw),
         FAILURE_STAGES,
         [
             _counts(purged, "purged"),
@@ -194,36 +207,43 @@ def run_failure_tracker(
         ],
     )
     metrics = write_table(metrics, stores.run_path("metrics/failures", run))
-    return RunResult(stores.ledger.read(), rejects, after, metrics)
+    return RunResult(batch, stores.ledger.read(), rejects, after, metrics)
+
+
+def _found(capture: DataFrame, stores: TrackerStores, tracker: str, archived: bool) -> DataFrame | CaptureArchive:
+    """The capture itself, or the store's archive after what is new in the capture was added to it."""
+    if archived:
+        stores.archives[tracker].append(capture)
+    return stores.archives[tracker] if archived else capture
 
 
 def _login_run(spark: SparkSession, root: str, write_bookmarks: bool = True, stores: TrackerStores | None = None,
-               now: dt.datetime = DEFAULT_NOW):
+               now: dt.datetime = DEFAULT_NOW, archived: bool = False):
     t = Tables(spark, root)
     stores = stores or TrackerStores(spark, run_folder(spark, "track-logins"))
     stores.seed_bookmarks(t.bookmarks())
-    return stores, run_login_tracker(spark, t.login_capture, t.databases, t.rules, stores, now, write_bookmarks)
+    return stores, run_login_tracker(spark, _found(t.login_capture, stores, "logins", archived), t.databases, t.rules, stores, now, write_bookmarks)
 
 
 def _failure_run(spark: SparkSession, root: str, write_bookmarks: bool = True, stores: TrackerStores | None = None,
-                 now: dt.datetime = DEFAULT_NOW):
+                 now: dt.datetime = DEFAULT_NOW, archived: bool = False):
     t = Tables(spark, root)
     stores = stores or TrackerStores(spark, run_folder(spark, "track-failures"))
     stores.seed_bookmarks(t.bookmarks())
-    return stores, run_failure_tracker(spark, t.failure_capture, t.databases, stores, now, write_bookmarks)
+    return stores, run_failure_tracker(spark, _found(t.failure_capture, stores, "failures", archived), t.databases, stores, now, write_bookmarks)
 
 
 def _lasting(spark: SparkSession, store: str | None) -> dict:
     """Arguments of a run on the lasting store in folder ``store``, as of now; none without a folder."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return {"stores": TrackerStores(spark, store), "now": now} if store else {}
+    return {"stores": TrackerStores(spark, store), "now": now, "archived": True} if store else {}
 
 
 def track_logins(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """One incremental login run; returns the registry.
 
-    With a ``store`` folder the run continues where the last one in that folder ended;
-    without, it starts from an empty registry.
+    With a ``store`` folder the run adds new capture rows to the archive there and continues
+    in it where the last run ended; without, it starts from an empty registry.
     """
     return _login_run(spark, root, **_lasting(spark, store))[1].result
 
@@ -293,6 +313,32 @@ def scheduled_tracking_runs(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+def archive_and_track(
+    spark: SparkSession, captures: dict[str, DataFrame], databases: DataFrame, rules, stores: TrackerStores, now: dt.datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Archive what is new in the captures (by tracker), then let each tracker go on from its bookmarks in the archive.
+
+    Returns per tracker and server the rows archived, the unread rows and the days they lie
+    in, and the rows of the registry or ledger afterwards.
+    """
+    reports = []
+    for tracker, capture in captures.items():
+        archive = stores.archives[tracker]
+        archived = archive.append(capture).groupBy("source_id").agg(F.sum("n_rows").alias("rows_archived"))
+        if tracker == "logins":
+            done = run_login_tracker(spark, archive, databases, rules, stores, now)
+        else:
+            done = run_failure_tracker(spark, archive, databases, stores, now)
+        read = done.batch.groupBy("source_id").agg(F.count("*").alias("rows_read"), F.count_distinct(F.to_date("timestamp_utc")).alias("parts_read"))
+        stored = done.result.groupBy("source_id").agg(F.count("*").alias("rows_stored"))
+        report = _servers(archive)
+        for counts in (archived, read, stored):
+            report = report.join(counts, "source_id", "left")
+        reports.append(write_table(report.fillna(0).select(
+            F.lit(tracker).alias("tracker"), "source_id", "rows_archived", "rows_read", "parts_read", "rows_stored"), stores.run_path(f"reports/{tracker}", 1)))
+    return reduce(DataFrame.union, reports)
+
+
 # Upserts of an overlapping batch onto a registry built from earlier rows.
 SPLIT_AT = dt.datetime(2026, 10, 16)
 REPLAY_FROM = dt.datetime(2026, 10, 12)

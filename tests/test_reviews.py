@@ -10,7 +10,7 @@ from authtrail.operators import failures as fl
 from authtrail.operators import reviews as rv
 from authtrail.plans import reviews, runs
 from authtrail.schemas import LEDGER_SCHEMA, RAW_COLUMNS
-from authtrail.sources import archive
+from authtrail.sources.archive import CaptureArchive
 from authtrail.sources.store import LedgerStore, run_folder
 from tests.builders import bookmarks, databases, error_xml, login_xml, raw_rows
 from tests.compare import as_multiset
@@ -34,19 +34,38 @@ def test_archive_keeps_every_row_and_resumes_past_the_bookmark(spark):
         ("s1", OLD, 1, "2026-10-01T08:00:00Z", None), ("s1", OLD, 1, "2026-10-01T08:00:00Z", None), ("s1", OLD, 2, "2026-10-02T08:00:00Z", "<x"),
         ("s1", NEW, 1, "2026-10-03T08:00:00Z", "a"), ("s1", NEW, 2, "2026-10-02T09:00:00Z", "late"), (odd, OLD, 1, "2026-10-01T08:00:00Z", "b")]
     capture = raw_rows(spark, rows)
-    path = run_folder(spark, "test-archive")
-    manifest = archive.write_archive({"logins": capture, "failures": capture.limit(0)}, path).collect()
+    archived = CaptureArchive(spark, run_folder(spark, "test-archive"), "logins")
+    archived.append(capture)
+    manifest = archived.manifest().collect()
     assert sum(r["n_rows"] for r in manifest) == len(rows) and {r["source_id"] for r in manifest} == {"s1", odd}
     multiset = lambda df: as_multiset([r.asDict() for r in df.collect()], RAW_COLUMNS)
-    assert multiset(archive.read_archive(spark, path)) == multiset(capture)
+    assert multiset(archived.read()) == multiset(capture)
 
     marks = bookmarks(spark, [("s1", "logins", FAMILY, "2026-10-02T08:00:00Z", NEW, 1)])
-    resumed = archive.resume_archived(spark, path, marks, "logins")
+    resumed = archived.unread(marks)
     assert multiset(resumed) == multiset(bm.resume_scan(capture, marks, "logins"))
     assert {r["event_data"] for r in resumed.collect()} == {"late", "b"}
+    stale = bookmarks(spark, [("s1", "logins", FAMILY, "2026-10-02T08:00:00Z", NEW + "x", 1)])
+    assert archived.unread(stale).count() == len(rows)
     assert "dynamicpruning" in resumed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_archive_grows_by_what_is_new_and_runs_open_only_new_appends(spark):
+    day = "2026-10-0{}T08:00:00Z".format
+    rows = [("s1", OLD, 1, day(1), "a"), ("s1", OLD, 1, day(1), "a"), ("s1", OLD, 2, day(2), "b"), ("s1", NEW, 1, day(3), "c"), ("s2", OLD, 7, day(1), None)]
+    archived = CaptureArchive(spark, run_folder(spark, "test-archive-growth"), "logins")
+    assert archived.read().count() == archived.unread(bookmarks(spark, [])).count() == 0
+    added = [archived.append(raw_rows(spark, rows[:n])).agg(F.sum("n_rows")).first()[0] for n in (2, 4, 4, 5)]
+    assert added == [2, 2, None, 1]
+    columns = lambda df: as_multiset([r.asDict() for r in df.collect()], RAW_COLUMNS)
+    assert columns(archived.read()) == columns(raw_rows(spark, rows))
+    marks = bookmarks(spark, [("s1", "logins", FAMILY, day(2), OLD, 2)])
+    unread = archived.unread(marks)
+    assert {r["event_data"] for r in unread.collect()} == {"c", None}
+    opened = {name.split("append=")[1][:8] for name in unread.inputFiles() if "/rows/" in name}
+    assert opened == {"00000002", "00000004"}
+
+
 def test_append_that_stopped_halfway_loses_no_repeated_row(spark):
     store = LedgerStore(spark, f"{run_folder(spark, 'test-append')}/ledger", LEDGER_SCHEMA)
     assert store.read().count() == 0
