@@ -418,6 +418,16 @@ def registry_upsert(registry: DataFrame, daily: DataFrame) -> DataFrame:
     return _upsert(registry, daily).select(*REGISTRY_COLUMNS)
 
 
+def changed_registry_rows(registry: DataFrame, daily: DataFrame) -> DataFrame:
+    """The registry rows that an upsert inserts or refreshes, as they are afterwards.
+
+    Only the registry rows of the batch's identities take part, so the work after reading the
+    registry grows with the batch.
+    """
+    known = registry.join(daily.select("identity_key").distinct(), "identity_key", "left_semi")
+    return _upsert(known, daily).filter(F.col("change").isNotNull()).select(*REGISTRY_COLUMNS)
+
+
 def registry_changes(registry: DataFrame, daily: DataFrame) -> DataFrame:
     """What an upsert changes: inserted identities and refreshed ones, with the old time."""
     out = _upsert(registry, daily).filter(F.col("change").isNotNull())

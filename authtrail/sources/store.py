@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -132,6 +134,51 @@ class VersionedTable:
         return 1 if latest is None else latest + 1
 
 
+class ChangedRowsTable(VersionedTable):
+    """A versioned table of which most versions hold only the rows that changed.
+
+    Rows with one ``key`` replace one another. A version is the latest full snapshot up to it
+    with the changes since, merged on reading; ``compact`` turns them into a new snapshot, so
+    readers never merge many. A version whose changes were written again counts once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self.changes = Attempts(spark, f"{self.path}/changes", "v=")
+
+    def committed_versions(self) -> list[int]:
+        return sorted({*self.attempts.committed(), *self.changes.committed()})
+
+    def _since_snapshot(self, version: int) -> tuple[int, dict[int, str]]:
+        """The snapshot that ``version`` builds on (0 for none), and the changes since."""
+        base = max((v for v in self.attempts.committed() if v <= version), default=0)
+        return base, {v: p for v, p in self.changes.committed().items() if base < v <= version}
+
+    def read(self, version: int | None = None, below: int | None = None) -> DataFrame:
+        version = version or self.latest_version(below=below)
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        base, later = self._since_snapshot(version)
+        rows = super().read(base) if base else self.spark.createDataFrame([], self.schema)
+        if not later:
+            return rows
+        row = F.struct(*self.schema.fieldNames()).alias("row")
+        changed = reduce(DataFrame.union, [self.spark.read.schema(self.schema).parquet(p).select(self.key, F.lit(v).alias("v"), row) for v, p in later.items()])
+        newest = changed.groupBy(self.key).agg(F.max_by("row", "v").alias("row")).select("row.*")
+        return rows.join(newest.select(self.key), self.key, "left_anti").select(*newest.columns).union(newest)
+
+    def write_changes(self, rows: DataFrame, version: int) -> None:
+        """Write only the new and changed rows of ``version``."""
+        self.changes.write(rows.select(*self.schema.fieldNames()), version)
+
+    def compact(self, below: int, after: int = 20) -> None:
+        """Store the version before ``below`` as a snapshot if it merges ``after`` changes or more."""
+        version = self.latest_version(below=below)
+        if version is not None and len(self._since_snapshot(version)[1]) >= after:
+            self.write(self.read(version), version)
+
+
 class LedgerStore:
     """Failure ledger: numbered appends, each partitioned by ``event_date``.
 

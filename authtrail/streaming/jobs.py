@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from authtrail.plans.tables import Tables
 from authtrail.schemas import IDENTITY_TEXT, LEDGER_COLUMNS, REGISTRY_SCHEMA
-from authtrail.sources.store import VersionedTable, run_folder
+from authtrail.sources.store import ChangedRowsTable, run_folder
 from authtrail.streaming import queries as sq
 
 
@@ -19,7 +19,7 @@ def registry_stream_run(spark: SparkSession, root: str, folder: str, trigger: di
                         max_files_per_trigger: int | None = None, source_path: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     raw = sq.capture_stream(spark, source_path or t.login_capture_path(), max_files_per_trigger)
-    registry = VersionedTable(spark, f"{folder}/registry", REGISTRY_SCHEMA)
+    registry = ChangedRowsTable(spark, f"{folder}/registry", REGISTRY_SCHEMA, "identity_key")
     q = sq.start_registry_stream(raw, lambda: t.databases, lambda: t.rules, registry, f"{folder}/rejects", f"{folder}/checkpoint", trigger)
     q.awaitTermination()
     return registry.read()
@@ -45,12 +45,19 @@ def stream_failures(spark: SparkSession, root: str) -> DataFrame:
     return sink.filter(F.size("reasons") == 0).select(*LEDGER_COLUMNS)
 
 
+def _valid_logins(t: Tables, folder: str, trigger: dict | None, max_files_per_trigger: int | None, source_path: str | None) -> DataFrame:
+    """Bring the stream of valid logins up to date and return it as a source for the next one."""
+    raw = sq.capture_stream(t.spark, source_path or t.login_capture_path(), max_files_per_trigger)
+    path = f"{folder}/valid-logins"
+    sq.start_valid_login_stream(raw, lambda: t.databases, lambda: t.rules, path, f"{folder}/valid-checkpoint", trigger).awaitTermination()
+    return sq.valid_login_stream(t.spark, path)
+
+
 def first_login_stream_run(spark: SparkSession, root: str, folder: str, delay: str = "6 hours",
                            trigger: dict | None = None, max_files_per_trigger: int | None = None,
                            source_path: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    raw = sq.capture_stream(spark, source_path or t.login_capture_path(), max_files_per_trigger)
-    daily = sq.first_login_per_day_stream(sq.valid_login_stream(raw, t.databases, t.rules), delay)
+    daily = sq.first_login_per_day_stream(_valid_logins(t, folder, trigger, max_files_per_trigger, source_path), delay)
     q = sq._start(daily, f"{folder}/checkpoint", trigger, format="parquet", outputMode="append",
                   option=("path", f"{folder}/out"))
     q.awaitTermination()
@@ -67,11 +74,10 @@ def stream_first_login_per_day(spark: SparkSession, root: str) -> DataFrame:
 def alerts_stream_run(spark: SparkSession, root: str, folder: str, trigger: dict | None = None,
                       max_files_per_trigger: int | None = None, source_path: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    raw = sq.capture_stream(spark, source_path or t.login_capture_path(), max_files_per_trigger)
-    q = sq.start_new_identity_alerts(sq.valid_login_stream(raw, t.databases, t.rules), f"{folder}/alerts",
-                                     f"{folder}/checkpoint", trigger)
+    alerts = sq.new_identity_alerts(_valid_logins(t, folder, trigger, max_files_per_trigger, source_path))
+    q = sq._start(alerts, f"{folder}/checkpoint", trigger, format="parquet", outputMode="append", option=("path", f"{folder}/alerts"))
     q.awaitTermination()
-    return sq.read_batches(spark, f"{folder}/alerts").select("source_id", *IDENTITY_TEXT, "is_dac", "first_seen")
+    return spark.read.parquet(f"{folder}/alerts").select("source_id", *IDENTITY_TEXT, "is_dac", "first_seen")
 
 
 def stream_new_identity_alerts(spark: SparkSession, root: str) -> DataFrame:

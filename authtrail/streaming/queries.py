@@ -1,16 +1,19 @@
 """Streaming queries over capture exports that arrive as files.
 
 * The registry stream applies one replay-safe upsert per micro-batch in
-  ``foreachBatch``; micro-batch ``n`` writes registry version ``n + 1`` and reads the
-  version below its own, so a batch re-run after a restart writes a new attempt of
-  the same version instead of applying its rows twice.
+  ``foreachBatch``; micro-batch ``n`` writes the changed rows of registry version
+  ``n + 1`` and reads the version below its own, so a batch re-run after a restart
+  writes a new attempt of the same version instead of applying its rows twice.
 * The ledger stream is stateless and writes to a checkpointed file sink, which
   commits each micro-batch exactly once.
 * Daily first logins and hourly failure counts use event-time windows with
   watermarks. Watermarks need zoned timestamps, so UTC wall-clock times are turned
   into instants explicitly (independent of the session time zone) and back.
-* New-identity alerts keep "already emitted" as the alert table itself: each batch
-  emits only identities absent from earlier batches' alerts. State never expires.
+* Daily first logins and new-identity alerts are chains of two streams. The first looks
+  database names up per micro-batch and writes valid logins; the second reads these. The
+  first may write a micro-batch twice around a restart, which neither of the others minds.
+* New-identity alerts keep one flag per identity as streaming state, so a micro-batch costs
+  what its own identities cost, however many came before. State never expires.
 
 Late rows are never dropped by the registry, ledger and alert streams.
 """
@@ -18,11 +21,14 @@ Late rows are never dropped by the registry, ledger and alert streams.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from authtrail.functions.text import fold
 from authtrail.functions.times import instant_to_ntz, ntz_to_instant
@@ -31,12 +37,18 @@ from authtrail.operators import registry as rg
 from authtrail.operators.logins import program_rules_list
 from authtrail.operators.quality import split
 from authtrail.schemas import IDENTITY_TEXT, LEDGER_COLUMNS, RAW, REJECT_COLUMNS
-from authtrail.sources.store import Attempts, VersionedTable
+from authtrail.sources.store import Attempts, ChangedRowsTable
 
 #: Default trigger: run until caught up, then stop. A scheduled deployment passes
 #: ``{"processingTime": "15 minutes"}`` instead.
 CATCH_UP = {"availableNow": True}
 
+#: What the stream of valid logins hands on.
+VALID_LOGIN = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in ("identity_key", "source_id", *IDENTITY_TEXT)], T.StructField("is_dac", T.BooleanType()),
+    T.StructField("event_timestamp", T.TimestampNTZType()), T.StructField("file_name", T.StringType()),
+    T.StructField("file_offset", T.LongType()), T.StructField("event_data", T.StringType())])
+
 STREAM_LEDGER_COLUMNS = [*LEDGER_COLUMNS, "file_name", "file_offset", "timestamp_utc", "reasons"]
 
 
@@ -69,13 +81,15 @@ def start_registry_stream(
     raw_stream: DataFrame,
     read_databases: Callable[[], DataFrame],
     read_rules: Callable[[], DataFrame | Iterable[Sequence[str]]],
-    registry: VersionedTable,
+    registry: ChangedRowsTable,
     rejects_path: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep ``registry`` current: one upsert per micro-batch; rejects written per batch.
 
+    A micro-batch writes only the identities it changes; now and then they are merged.
+
     Catalog and rules are read anew for every micro-batch, so logins to a database that was
     added while the stream runs find its name.
     """
@@ -84,8 +98,8 @@ def start_registry_stream(
         classified = rg.classify_logins(batch, read_databases(), program_rules_list(read_rules()))
         valid, rejects = split(classified, F.col("category") == F.lit("login"))
         Attempts(batch.sparkSession, rejects_path, "batch=").write(rejects.select(*REJECT_COLUMNS), batch_id)
-        before = registry.read(below=version)
-        registry.write(rg.registry_upsert(before, rg.first_login_per_day(valid)), version)
+        registry.compact(below=version)
+        registry.write_changes(rg.changed_registry_rows(registry.read(below=version), rg.first_login_per_day(valid)), version)
 
     return raw_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(
         **(trigger or CATCH_UP)
@@ -114,10 +128,30 @@ def start_ledger_stream(
     ).start()
 
 
-def valid_login_stream(raw_stream: DataFrame, databases: DataFrame, rules) -> DataFrame:
-    """Valid logins of a stream, with catalog and rules as they are when the stream (re)starts."""
-    classified = rg.classify_logins(raw_stream, databases, program_rules_list(rules))
-    return classified.filter((F.col("category") == F.lit("login")) & (F.size("reasons") == 0))
+def start_valid_login_stream(
+    raw_stream: DataFrame,
+    read_databases: Callable[[], DataFrame],
+    read_rules: Callable[[], DataFrame | Iterable[Sequence[str]]],
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append the valid logins of each micro-batch to ``path``, for another stream to read.
+
+    Catalog and rules are read anew for every micro-batch.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        valid = split(rg.classify_logins(batch, read_databases(), program_rules_list(read_rules())), F.col("category") == F.lit("login"))[0]
+        valid.select(*VALID_LOGIN.fieldNames()).write.mode("append").parquet(path)
+
+    return raw_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(
+        **(trigger or CATCH_UP)
+    ).start()
+
+
+def valid_login_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Valid logins that another stream wrote to ``path``."""
+    return spark.readStream.schema(VALID_LOGIN).parquet(path)
 
 
 def first_login_per_day_stream(valid_stream: DataFrame, delay: str = "6 hours") -> DataFrame:
@@ -150,34 +184,25 @@ def failures_per_hour_stream(ledger_rows: DataFrame, delay: str = "2 hours") ->
     )
 
 
-def start_new_identity_alerts(
-    valid_stream: DataFrame, alerts_path: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Emit each identity once, in the micro-batch where it first appears.
+def new_identity_alerts(valid_stream: DataFrame) -> DataFrame:
+    """Each identity once, in the micro-batch where it first appears, as its earliest login there.
 
-    A batch's alerts are one attempt of output ``batch_id``; a re-run batch writes a
-    new attempt that readers prefer, and compares only with earlier batches, so a
-    restart emits nothing twice.
+    Ties are as for daily candidates. A hot identity's rows are read piece by piece, and only
+    the earliest is kept.
     """
-    alerts = Attempts(valid_stream.sparkSession, alerts_path, "batch=")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = F.min(F.struct("event_timestamp", "file_name", "file_offset", "event_data", "source_id", *IDENTITY_TEXT, "is_dac"))
-        per_identity = batch.groupBy("identity_key").agg(first.alias("f")).select(
-            "identity_key",
-            *[F.col(f"f.{c}").alias(c) for c in ["source_id", *IDENTITY_TEXT, "is_dac"]],
-            F.col("f.event_timestamp").alias("first_seen"),
-        )
-        earlier = [p for n, p in alerts.committed().items() if n < batch_id]
-        if earlier:
-            seen = spark.read.parquet(*earlier).select("identity_key")
-            per_identity = per_identity.join(seen, "identity_key", "left_anti")
-        alerts.write(per_identity, batch_id)
-
-    return valid_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(
-        **(trigger or CATCH_UP)
-    ).start()
+    order = ["event_timestamp", "file_name", "file_offset", "event_data"]
+
+    def first_seen(key: tuple, logins: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
+        earliest = None
+        for piece in logins:
+            earliest = pd.concat([earliest, piece]).sort_values(order, kind="stable").head(1)
+        state.update((True,))
+        yield earliest[VALID_LOGIN.fieldNames()]
+
+    seen = valid_stream.groupBy("identity_key").applyInPandasWithState(first_seen, VALID_LOGIN, "seen boolean", "append", "NoTimeout")
+    return seen.select("identity_key", "source_id", *IDENTITY_TEXT, "is_dac", F.col("event_timestamp").alias("first_seen"))
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:

@@ -106,7 +106,7 @@ def test_failures_per_hour_stream_emits_closed_hours(spark):
 
 def test_a_database_and_a_rule_added_while_the_stream_runs_take_effect(spark):
     from authtrail.schemas import DATABASES, RAW, REGISTRY_SCHEMA
-    from authtrail.sources.store import VersionedTable
+    from authtrail.sources.store import ChangedRowsTable
     from authtrail.streaming import queries
 
     def event(minute, database):
@@ -128,9 +128,15 @@ def test_a_database_and_a_rule_added_while_the_stream_runs_take_effect(spark):
     def rules():
         return [("client_app_name", "Sync - ", "Sync")] if len(reads) > 1 else []
 
-    registry = VersionedTable(spark, f"{out}/registry", REGISTRY_SCHEMA)
+    registry = ChangedRowsTable(spark, f"{out}/registry", REGISTRY_SCHEMA, "identity_key")
     stream = queries.capture_stream(spark, f"{out}/source", max_files_per_trigger=1)
     queries.start_registry_stream(stream, databases, rules, registry, f"{out}/rejects", f"{out}/checkpoint").awaitTermination()
     rows = {(r["db_name"], r["program_name"]) for r in registry.read().collect()}
     assert len(reads) == 2
     assert rows == {("db1", "Sync - 1"), ("db2", "Sync")}
+
+    reads.clear()
+    queries.start_valid_login_stream(stream, databases, rules, f"{out}/valid", f"{out}/valid-checkpoint").awaitTermination()
+    alerts = queries.new_identity_alerts(queries.valid_login_stream(spark, f"{out}/valid"))
+    queries._start(alerts, f"{out}/alert-checkpoint", None, format="parquet", outputMode="append", option=("path", f"{out}/alerts")).awaitTermination()
+    assert {(r["db_name"], r["program_name"]) for r in spark.read.parquet(f"{out}/alerts").collect()} == rows
