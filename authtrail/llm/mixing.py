@@ -59,29 +59,30 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Add _size, _source_size, _target and _copies to every row of ``docs``.
 
     ``docs`` needs doc_id, source and _size (see word_count); other columns are carried
-    along. Null sources form one source; a source without words gets the target 0 and no
+    along, but none may begin with an underscore. Null sources form one source; a source without words gets the target 0 and no
     copies. The result depends on the rows and the seed only, not on how they are stored.
     """
     order = [F.asc_nulls_last("source"), F.asc("_size"), F.asc("doc_id")]
-    if "text" in docs.columns:
-        order.append(F.xxhash64("text"))
+    if "_text" in docs.columns:
+        order.append(F.asc("_text"))
     placed = numbered(docs, order, "mix", "_row")
-    sources = stored(placed.groupBy("source").agg(F.sum("_size").alias("source_size"), F.min("_row").alias("first_row")), "sources")
+    sources = stored(placed.groupBy("source").agg(F.sum("_size").alias("source_size"), F.min("_row").alias("_first_row")), "sources")
     targets = stored(source_targets(sources), "source-targets")
     step = F.coalesce(F.floor(F.try_divide("target", "source_size") * (1 << _UNIT_BITS)), F.lit(0)).cast("long")
     targets = targets.select(F.col("source").alias("_source"), F.col("source_size").alias("_source_size"),
-                             F.col("target").alias("_target"), "first_row", step.alias("step"))
+                             F.col("target").alias("_target"), "_first_row", step.alias("_step"))
     offset = random.Random(seed).randrange(1 << _UNIT_BITS)
-    before = (F.col("_row") - F.col("first_row")) * F.col("step") + F.lit(offset)
+    before = (F.col("_row") - F.col("_first_row")) * F.col("_step") + F.lit(offset)
     return placed.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
-        "_copies", (F.shiftright(before + F.col("step"), _UNIT_BITS) - F.shiftright(before, _UNIT_BITS)).cast("int")
-    ).drop("_source", "_row", "first_row", "step")
+        "_copies", (F.shiftright(before + F.col("_step"), _UNIT_BITS) - F.shiftright(before, _UNIT_BITS)).cast("int")
+    ).drop("_source", "_row", "_first_row", "_step")
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: every document as often as it was drawn, with its columns unchanged."""
-    drawn = mix_sources(docs.withColumn("_size", word_count("text")), seed)
-    return drawn.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    # The document travels as one column, so its columns may have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source", F.xxhash64("text").alias("_text"), word_count("text").alias("_size"))
+    return mix_sources(rows, seed).where("_copies > 0").select("document", F.explode(F.sequence(F.lit(1), "_copies"))).select("document.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,22 +58,25 @@ def sharded(docs: DataFrame, order: list, shards: int = SHARDS, seed: int = 0) -
     ``order`` numbers the rows; rows equal in all of it may change places. Shards are filled
     evenly whatever the ids, texts or sources are; an empty table stays empty.
     """
-    placed = numbered(docs.drop("shard", "slot"), order, "shuffle", "_row")
+    # The row travels as one column, so its columns may have any names.
+    kept = F.struct(*[c for c in docs.columns if c not in ("shard", "slot")]).alias("doc")
+    keys = {f"key_{k}": F.col(c) if isinstance(c, str) else c for k, c in enumerate(order)}
+    placed = numbered(docs.select(kept, *[c.alias(name) for name, c in keys.items()]), list(keys), "shuffle", "row")
     rows = placed.count()
 
     @F.pandas_udf("long")
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), rows, seed))
 
-    return placed.withColumn("_place", place("_row")).withColumns({
+    return placed.withColumn("_place", place("row")).withColumns({
         "shard": (F.col("_place") % shards).cast("int"),
         "slot": F.floor(F.col("_place") / shards).cast("long"),
-    }).drop("_row", "_place")
+    }).select("doc.*", "shard", "slot")
 
 
 def sharded_documents(docs: DataFrame) -> DataFrame:
     """Shuffle whole documents into shards; every row keeps its columns and gets shard and slot."""
-    return sharded(docs, [F.asc("doc_id"), F.xxhash64("text")])
+    return sharded(docs, ["doc_id", F.xxhash64("text")])
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,5 +84,5 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce("text", F.lit("")).cast("binary")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharded(docs, [F.asc("doc_id"), F.asc("text_crc32"), F.asc("size")]).select(
+    return sharded(docs, ["doc_id", "text_crc32", "size"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

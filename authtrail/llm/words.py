@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time; a longer text is handled alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = pow(0x9E3779B97F4A7C15, 3, 1 << 64) | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -41,7 +41,7 @@ def _power_table(base: int, size: int) -> np.ndarray:
         table = np.full(1 << int(size - 1).bit_length(), base, np.uint64)
         table[0] = 1
         table = np.multiply.accumulate(table)
-        if size <= 2 * CHUNK_BYTES:
+        if size <= CHUNK_BYTES:
             _powers[base] = table
     return table
 
@@ -96,10 +96,18 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * _power_table(_BASE, len(data) + 1)[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
+    """A 64-bit hash of each word. A long text is hashed in runs of words of about CHUNK_BYTES."""
+    hashes, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        low = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, low + CHUNK_BYTES, "right")))
+        size = int(ends[last - 1] - low)
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(_CODES[data[low:low + size]] * _power_table(_BASE, size)[:size], out=sums[1:])
+        begin = starts[first:last] - low
+        hashes[first:last] = mix((sums[ends[first:last] - low] - sums[begin]) * _power_table(_INVERSE, size)[begin])
+        first = last
+    return hashes
 
 
 def hash_ngrams(words: np.ndarray, size: int) -> np.ndarray:

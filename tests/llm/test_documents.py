@@ -213,9 +213,69 @@ def test_quality_rejects_what_does_not_read_like_trusted_text(spark, empty):
     assert all(r["accepted"] for r in quality.judged(docs, labels.limit(0)).collect())
 
 
-def test_kneser_ney_probabilities_add_up_to_one():
-    counts = np.random.default_rng(1).poisson(0.7, (6, 6, 6)).astype(np.int32)
-    assert np.allclose(np.exp(quality.kneser_ney(counts)).sum(axis=-1), 1, atol=1e-4)
+def _smoothed(texts, order):
+    """Interpolated modified Kneser-Ney by plain dictionaries: a function from (history, letter) to its probability."""
+    levels = {order: Counter(t[k:k + order] for t in texts for k in range(len(t) - order + 1))}
+    # Lower orders count different longer n-grams; the longer ones are those that end where the highest order ends.
+    seen = {size: {t[k - size:k] for t in texts for k in range(order, len(t) + 1)} for size in range(1, order + 1)}
+    for size in range(order - 1, 0, -1):
+        levels[size] = Counter(g[1:] for g in seen[size + 1])
+    letters = len(levels[1])
+
+    def discounts(level):
+        n1, n2, n3, n4 = (max(1, sum(n == k for n in level.values())) for k in range(1, 5))
+        y = n1 / (n1 + 2 * n2)
+        return [0, *(min(max(d, 0), k) for k, d in enumerate((1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3), start=1))]
+
+    def probability(history, letter):
+        level, d = levels[len(history) + 1], discounts(levels[len(history) + 1])
+        after = {g: n for g, n in level.items() if g[:-1] == history}
+        below = probability(history[1:], letter) if history else 1 / (letters + 1)
+        if not after:
+            return below
+        own, total = after.get(history + letter, 0), sum(after.values())
+        return (own - d[min(own, 3)]) / total + sum(d[min(n, 3)] for n in after.values()) / total * below
+
+    return probability
+
+
+def test_letter_probabilities_equal_a_plain_model(spark, monkeypatch):
+    draw = random.Random(8)
+    texts = ["".join(draw.choices("abcdé ж", (9, 5, 3, 2, 1, 4, 1), k=60)) for _ in range(25)] + ["", "ab"]
+    model = quality.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    plain = _smoothed(texts, quality.ORDER)
+    monkeypatch.setattr(quality, "LEAST_PROBABILITY", 1e-12)
+    for text in ("abcd éжabba cad", "xyz abжx", "ddddжж  жé"):
+        letters = quality._letters(text)
+        ends = np.arange(quality.ORDER - 1, len(letters))
+        expected = [plain(text[k - quality.ORDER + 1:k], text[k]) for k in ends]
+        assert np.allclose(np.exp(quality.log_probabilities(letters, ends, model)), expected, rtol=1e-4)
+
+
+def test_quality_tells_letters_of_every_script_apart(spark):
+    latin = [(k, _text(k, 80), "en") for k in range(600)]
+    greek = str.maketrans("bakoritunslem", "βακοριτυνσλεμ")
+    own = [(1000 + k, _text(k, 80).translate(greek), "el") for k in range(620)]
+    junk = [(2000 + k, "".join(random.Random(k).sample(t, len(t))), "el") for k, (_, t, _) in enumerate(own[:20])]
+    docs = spark.createDataFrame(latin + own + junk, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, 1) for k, *_ in latin + own[:600]], "doc_id long, quality int")
+    verdict = {r["doc_id"]: r["accepted"] for r in quality.judged(docs, labels).collect()}
+    assert sum(verdict[1000 + k] for k in range(600, 620)) >= 19 and not any(verdict[2000 + k] for k in range(20))
+
+
+def test_quality_without_text_to_trust_accepts_everything(spark):
+    docs = spark.createDataFrame([(k, None if k % 2 else "ab", "en") for k in range(20)] + [(99, "some text", "en")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, 1) for k in range(20)], "doc_id long, quality int")
+    assert all(r["accepted"] for r in quality.judged(docs, labels).collect())
+
+
+def test_columns_of_any_name_survive_mixing_and_sharding_and_full_repeats_go(spark):
+    names = "doc_id long, text string, source string, step int, _row int, _size int, row int, key_0 int, doc int, _place int"
+    rows = [(k, _text(k, 30), "a", *range(7)) for k in range(12)] + [(0, _text(0, 30), "a", *range(7))] * 2
+    docs = spark.createDataFrame(rows, names)
+    for found in (mixing.mixed_documents(docs), sharding.sharded_documents(docs).drop("shard", "slot")):
+        assert found.columns == docs.columns and {tuple(r)[3:] for r in found.collect()} == {tuple(range(7))}
+    assert near_duplicates.without_near_duplicates(docs).count() == 12
 
 
 def test_context_limits_equal_direct_counts(spark, docs, empty):
