@@ -16,14 +16,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authtrail.plans import bookmarks, failures, logins, reviews, runs
+from authtrail.plans import bookmarks, failures, logins, reviews, runs, triage
 from authtrail.streaming import jobs as streams
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that takes (spark, table folder), by name."""
     found = {}
-    for module in (logins, failures, bookmarks, runs, reviews, streams):
+    for module in (logins, failures, bookmarks, runs, reviews, triage, streams):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found
