@@ -9,8 +9,9 @@ finds how many ends of either list come before it, so every piece can be merged
 however unequal the tokens are. Pieces emit their overlaps; a pair of equal ends that a cut
 separates is noticed by the piece that follows, and groups are put together from all pieces.
 
-How often two tokens meet is counted over documents. The counts are a table that Spark joins
-back to the documents' own pairs: as a broadcast while its files are small, else by a shuffle.
+How often two tokens meet is counted over documents. Documents encoded one after another form
+a block, and only a block's distinct pairs are counted, looked up and sent back to it, so a
+pair that nearly every document holds costs one row a block.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ PIECES_FILE = "piece_bpe_32k.model"
 PIECE_STEPS = 1 << 16
 #: Characters of text that are aligned together; a longer text is aligned alone.
 CHUNK_CHARACTERS = 1 << 19
+#: Characters of text in a block of documents; the chunk that reaches them is its last.
+BLOCK_CHARACTERS = 1 << 23
 
 _DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
@@ -68,7 +72,7 @@ def merge_piece(a: np.ndarray, b: np.ndarray, i: int, i_end: int, j: int, j_end:
     return *overlaps, met_a[closes] - 1, np.arange(j, j_end)[closes]
 
 
-def align(a: np.ndarray, b: np.ndarray, steps: int = PIECE_STEPS) -> tuple[np.ndarray, ...]:
+def align(a: np.ndarray, b: np.ndarray, steps: int) -> tuple[np.ndarray, ...]:
     """Overlaps and common ends, as for merge_piece, of two whole lists of ends; the last ends are equal."""
     starts = [np.append(cuts, size) for cuts, size in zip(piece_starts(a, b, steps), (len(a), len(b)), strict=True)]
     pieces = [merge_piece(a, b, *starts[0][k:k + 2], *starts[1][k:k + 2]) for k in range(len(starts[0]) - 1)]
@@ -102,13 +106,13 @@ class _Tokenizers:
                 first[k], second[k] = [], []
         return first, second
 
-    def aligned(self, texts: list[str]) -> pa.RecordBatch:
+    def aligned(self, texts: list[str], steps: int) -> pa.RecordBatch:
         """One row per text: the columns of _DOCUMENT, and its distinct pairs of overlapping tokens with their numbers."""
         tokens = self.encode(texts)
         ids = [np.fromiter((t for text in side for t in text), np.int64) for side in tokens]
         bounds = [np.cumsum([0, *map(len, side)]) for side in tokens]
         ends = [np.cumsum(lengths[side]) for lengths, side in zip(self.lengths, ids, strict=True)]
-        link_a, link_b, last_a, last_b = align(*ends)
+        link_a, link_b, last_a, last_b = align(*ends, steps)
 
         # In print, the tokens of a group follow one another: those of a, then those of b.
         closing = np.zeros(len(ids[0]), bool), np.zeros(len(ids[1]), bool)
@@ -137,10 +141,10 @@ class _Tokenizers:
         })
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
+def _chunks(texts: list[str], limit: int) -> Iterator[list[str]]:
     chunk, size = [], 0
     for text in texts:
-        if chunk and size + len(text) > CHUNK_CHARACTERS:
+        if chunk and size + len(text) > limit:
             yield chunk
             chunk, size = [], 0
         chunk.append(text)
@@ -152,8 +156,8 @@ def _chunks(texts: list[str]) -> Iterator[list[str]]:
 def aligned_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Token counts, groups and overlapping pairs of every row of ``docs`` (doc_id, text), stored.
 
-    Both tokenizers read the text after a space. Returns doc_id; row, a number of its own for
-    every row; n_a and n_b, the tokens of either; n_groups and n_links, the groups and the
+    Both tokenizers read the text after a space. Returns doc_id; block, the number of a run of
+    documents; n_a and n_b, the tokens of either; n_groups and n_links, the groups and the
     overlapping pairs; groups_sha256, a digest of the groups in print (``a1,a2|b1;a3|b2,b3``);
     and the distinct pairs (first token << 32 | second token) with the times each occurs.
 
@@ -166,34 +170,55 @@ def aligned_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> D
         with open(os.path.join(folder, name), "rb") as file:
             files.append(file.read())
     shared = docs.sparkSession.sparkContext.broadcast(files)
+    steps, chunk_characters, block_characters = PIECE_STEPS, CHUNK_CHARACTERS, BLOCK_CHARACTERS
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _Tokenizers(*shared.value)
+        block, characters = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             row = 0
-            for texts in _chunks([text or "" for text in batch.column(1).to_pylist()]):
-                done = tokenizers.aligned(texts)
-                ids = batch.column(0).slice(row, len(texts))
-                yield pa.record_batch([ids, *done.columns], ["doc_id", *done.schema.names])
-                row += len(texts)
+            for texts in _chunks([text or "" for text in batch.column(1).to_pylist()], chunk_characters):
+                done = tokenizers.aligned(texts, steps)
+                known = [batch.column(0).slice(row, len(texts)), pa.array(np.full(len(texts), block))]
+                yield pa.record_batch([*known, *done.columns], ["doc_id", "block", *done.schema.names])
+                row, characters = row + len(texts), characters + sum(map(len, texts))
+                if characters >= block_characters:
+                    block, characters = block + 1, 0
 
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, f"doc_id long, {_DOCUMENT}, pairs array<long>, times array<int>")
-    return stored(found.withColumn("row", F.monotonically_increasing_id()), "aligned-documents")
+    schema = f"doc_id long, block long, {_DOCUMENT}, pairs array<long>, times array<int>"
+    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema), "aligned-documents")
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
-    """In how many documents each pair of tokens overlaps (pair, documents), and whether no partner of its first token has more (best)."""
-    counts = aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("documents"))
+    """For every block the pairs it holds (block, pair), with the documents of the whole table that hold them, and best.
+
+    ``best`` marks pairs whose first token meets no other token in more documents.
+    """
+    held = stored(aligned.select("block", F.explode("pairs").alias("pair")).groupBy("block", "pair").agg(F.count("*").alias("held")), "block-pairs")
+    counts = held.groupBy("pair").agg(F.sum("held").alias("documents"))
     most = F.max("documents").over(Window.partitionBy(F.shiftright("pair", 32)))
-    return stored(counts.withColumn("best", F.col("documents") == most), "token-pairs")
+    return held.select("block", "pair").join(stored(counts.withColumn("best", F.col("documents") == most), "token-pairs"), "pair")
 
 
 def with_pair_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add n_best, the overlaps whose pair is a best one, and count_sum, the documents of the pairs of all overlaps."""
-    pairs = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), "link.times")
-    sums = pairs.join(counts, "pair").groupBy("row").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("documents")).alias("count_sum"))
-    return aligned.drop("pairs", "times").join(sums, "row", "left").fillna(0, ["n_best", "count_sum"]).drop("row")
+    """Add n_best, the overlaps whose pair is a best one, and count_sum, the documents of the pairs of all overlaps.
+
+    A block's documents meet the counts of the block's pairs, each sent once however many of
+    the documents hold it.
+    """
+    def add(documents: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known["pair"].to_numpy())
+        pair, n, best = (known[name].to_numpy()[order] for name in ("pair", "documents", "best"))
+        lists, times = documents["pairs"].combine_chunks(), documents["times"].combine_chunks().flatten().to_numpy()
+        place = np.searchsorted(pair, lists.flatten().to_numpy())
+        bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        sums = [np.append(0, np.cumsum(times * values[place])) for values in (best.astype(np.int64), n)]
+        documents = documents.drop_columns(["block", "pairs", "times"])
+        for name, running in zip(("n_best", "count_sum"), sums, strict=True):
+            documents = documents.append_column(name, pa.array(running[bounds[1:]] - running[bounds[:-1]]))
+        return documents
+
+    return aligned.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(add, f"doc_id long, {_DOCUMENT}, n_best long, count_sum long")
 
 
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
