@@ -153,7 +153,7 @@ SELECT source_id, tracker, log_family, timestamp_utc, file_name, file_offset FRO
 UNION ALL
 SELECT f.* FROM fresh f
 WHERE NOT EXISTS (SELECT 1 FROM capture_bookmarks b
-                  WHERE b.source_id = f.source_id AND b.tracker = f.tracker AND b.timestamp_utc = f.timestamp_utc)
+                  WHERE b.source_id = f.source_id AND b.tracker = f.tracker AND b.log_family = f.log_family AND b.timestamp_utc = f.timestamp_utc)
 """
 
 BOOKMARK_RETENTION_SQL = """
