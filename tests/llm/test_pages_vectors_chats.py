@@ -87,3 +87,13 @@ def test_escapes_can_be_undone():
         text = "".join(random.Random(seed).choices(pieces, k=8))
         assert chat_format.unescape(chat_format.escape(text)) == text
         assert chat_format.read_back(chat_format.render([(text, text), ("assistant", text)])[0]) == [(text, text), ("assistant", text)]
+
+
+def test_a_long_unclosed_tag_is_read_once():
+    import time
+
+    from authtrail.llm.main_text import _TOKEN
+
+    start = time.perf_counter()
+    assert len(list(_TOKEN.finditer("<p>text</p><" + "a" * 1_000_000))) == 3
+    assert time.perf_counter() - start < 1
