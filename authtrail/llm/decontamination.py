@@ -45,6 +45,8 @@ WHOLE_SHARE = 0.9
 #: Words that may be added or left out at one place of an item.
 MOST_SHIFT = 8
 BITMAP_BITS = 24
+#: Words of a document that are compared with an item at a time, more for very long items.
+BLOCK_WORDS = 4096
 
 #: Units of measure, currencies and time that count as units right after a number.
 UNITS = (
@@ -256,39 +258,68 @@ def _counted(slots: np.ndarray, doc_slots: np.ndarray, item_windows: int) -> np.
     return unaltered if unaltered.sum() >= agreeing.sum() else agreeing
 
 
-def _best_place(at: np.ndarray, position: np.ndarray, slots: np.ndarray, doc_slots: np.ndarray, item_windows: int) -> tuple[int, int, bool] | None:
-    """Number of windows, first window and whether values differ, of the place that holds most of the item; None if none holds enough."""
-    best = None
-    for chain in _chains(at, position):
-        if len(chain) < min(LEAST_SHARE * item_windows, LONG_RUN) or best and len(chain) <= best[0]:
-            break
-        held = chain[_counted(slots[chain], doc_slots[chain], item_windows)]
-        if not len(held) or best and len(held) <= best[0]:
-            continue
-        breaks = np.flatnonzero((np.diff(at[held]) != 1) | (np.diff(position[held]) != 1)) + 1
-        longest = np.diff(np.concatenate([[0], breaks, [len(held)]])).max()
-        least = LEAST_SHARE * item_windows
-        # Where values contradict each other, half is not enough.
-        if len(held) > least or len(held) == least and len(held) == len(chain) or longest >= LONG_RUN:
-            best = len(held), int(held[0]), bool((slots[chain] != doc_slots[chain]).any())
-    return best
+def _pairs(doc_windows: np.ndarray, item_windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of all equal windows, in the document and in the item."""
+    order = np.argsort(item_windows, kind="stable")
+    low, high = (np.searchsorted(item_windows[order], doc_windows, side) for side in ("left", "right"))
+    ends = np.cumsum(high - low)
+    in_doc = np.repeat(np.arange(len(doc_windows)), high - low)
+    return in_doc, order[np.arange(len(in_doc)) - (ends - high)[in_doc]]
+
+
+def _best_place(doc: dict[str, np.ndarray], item: dict[str, np.ndarray], item_windows: int) -> tuple[int, int, bool] | None:
+    """Number of windows, first word and whether values differ, of the place that holds most of the item; None if none holds enough.
+
+    A document that repeats itself has far more pairs of equal windows than windows. So it is
+    read in blocks, which overlap by as much as any chain can cover.
+    """
+    best, least = None, LEAST_SHARE * item_windows
+    order = np.argsort(doc["at"], kind="stable")
+    sorted_at = doc["at"][order]
+    longest_chain = (1 + MOST_SHIFT) * int(np.ptp(item["position"]) + 1)
+    size = max(BLOCK_WORDS, 2 * longest_chain)
+    begin = int(sorted_at[0])
+    while True:
+        first, end = np.searchsorted(sorted_at, [begin, begin + size])
+        block = order[first:end]
+        in_doc, in_item = _pairs(doc["window"][block], item["window"])
+        in_doc = block[in_doc]
+        at, position = doc["at"][in_doc], item["position"][in_item]
+        for chain in _chains(at, position):
+            if len(chain) < min(least, LONG_RUN) or best and len(chain) <= best[0]:
+                break
+            slots, doc_slots = item["slots"][in_item[chain]], doc["slots"][in_doc[chain]]
+            held = chain[_counted(slots, doc_slots, item_windows)]
+            if not len(held) or best and len(held) <= best[0]:
+                continue
+            breaks = np.flatnonzero((np.diff(at[held]) != 1) | (np.diff(position[held]) != 1)) + 1
+            longest = np.diff(np.concatenate([[0], breaks, [len(held)]])).max()
+            # Where values contradict each other, half is not enough.
+            if len(held) > least or len(held) == least and len(held) == len(chain) or longest >= LONG_RUN:
+                word = int(doc["word"][in_doc[held[0]]] - item["word"][in_item[held[0]]])
+                best = len(held), word, bool((slots != doc_slots).any())
+        if end == len(order) or best and best[0] >= item_windows:
+            return best
+        begin = int(sorted_at[end]) - longest_chain
+
+
+def _window_lists(column: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
+    """Each row's list of windows as arrays by field."""
+    ends = np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))
+    windows = column.flatten()
+    fields = {windows.type.field(k).name: values for k, values in enumerate(windows.flatten())}
+    arrays = {name: values.flatten().to_numpy().reshape(-1, WINDOW_WORDS) if name == "slots" else values.to_numpy() for name, values in fields.items()}
+    for begin, end in zip(np.append(0, ends[:-1]), ends, strict=True):
+        yield {name: values[begin:end] for name, values in arrays.items()}
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs of document and item (doc_id, item_id, reading, item_windows, common) of which the document holds enough."""
+    """Keep the pairs of document and item (doc_id, item_id, reading, item_windows, common, item) of which the document holds enough."""
     for batch in batches:
-        common = batch.column(4)
-        ends = np.cumsum(common.value_lengths().to_numpy(zero_copy_only=False))
-        fields = dict(zip(("at", "word", "doc_slots", "position", "item_word", "slots"), common.flatten().flatten(), strict=True))
-        at, word, position, item_word = (fields[k].to_numpy() for k in ("at", "word", "position", "item_word"))
-        slots, doc_slots = (fields[k].flatten().to_numpy().reshape(-1, WINDOW_WORDS) for k in ("slots", "doc_slots"))
-        rows = []
-        for row, (end, item_windows) in enumerate(zip(ends, batch.column(3).to_pylist(), strict=True)):
-            own = slice(ends[row - 1] if row else 0, end)
-            best = _best_place(at[own], position[own], slots[own], doc_slots[own], item_windows)
-            if best:
-                start = own.start + best[1]
-                rows.append((row, best[0], int(word[start] - item_word[start]), best[2]))
+        if not len(batch):
+            continue
+        found = zip(_window_lists(batch.column(4)), _window_lists(batch.column(5)), batch.column(3).to_pylist(), strict=True)
+        rows = [(row, *best) for row, pair in enumerate(found) if (best := _best_place(*pair))]
         row, windows, begin, altered = zip(*rows, strict=True) if rows else ((), (), (), ())
         kept = batch.take(pa.array(row, pa.int32()))
         yield pa.RecordBatch.from_arrays(
@@ -312,16 +343,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted[items.select(F.shiftrightunsigned("window", 64 - BITMAP_BITS).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
     lengths = tuple(sorted(row["reading"] - EXACT for row in items.where(F.col("reading") > EXACT).select("reading").distinct().collect()))
     found = _window_table(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null"), wanted, lengths)
-    found = found.select(F.col("id").alias("doc_id"), "reading", F.col("position").alias("at"), "word", "window", F.col("slots").alias("doc_slots"))
-    sizes = items.groupBy(F.col("id").alias("item_id"), "reading").agg(F.countDistinct("position").alias("item_windows"))
-    items = items.select(F.col("id").alias("item_id"), "reading", "position", F.col("word").alias("item_word"), "window", "slots")
+    items = items.withColumnRenamed("id", "item_id")
+    sizes = items.groupBy("item_id", "reading").agg(F.countDistinct("position").alias("item_windows"))
+    whole = items.groupBy("item_id", "reading").agg(F.collect_set(F.struct("window", "position", "word", "slots")).alias("item"))
+    # A document's window is listed once for an item, however often the item repeats it.
     common = (
-        found.join(items, ["window", "reading"]).groupBy("doc_id", "item_id", "reading")
-        .agg(F.collect_list(F.struct("at", "word", "doc_slots", "position", "item_word", "slots")).alias("common"))
+        found.join(items.select("item_id", "reading", "window").distinct(), ["window", "reading"]).groupBy(F.col("id").alias("doc_id"), "item_id", "reading")
+        .agg(F.collect_list(F.struct("window", F.col("position").alias("at"), "word", "slots")).alias("common"))
         .join(sizes, ["item_id", "reading"]).where(F.size("common") >= F.least(LEAST_SHARE * F.col("item_windows"), F.lit(LONG_RUN)))
+        .join(whole, ["item_id", "reading"])
     )
     return (
-        common.select("doc_id", "item_id", "reading", "item_windows", "common")
+        common.select("doc_id", "item_id", "reading", "item_windows", "common", "item")
         .mapInArrow(_judge, "doc_id long, item_id long, reading int, item_windows long, windows long, position long, altered boolean")
         .groupBy("doc_id", "item_id")
         .agg(F.max_by(F.struct("windows", "item_windows", "position", "altered"), F.struct("windows", ~F.col("altered"), -F.col("position"), -F.col("reading"))).alias("best"))

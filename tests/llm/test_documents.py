@@ -168,6 +168,35 @@ def test_short_benchmark_items_are_found_by_their_exact_words(spark):
     assert _found(spark, "1 + 2 = 3", ["so 1 + 2 = 3, as we know", "so 1 + 2 = 4"]) == {0}
 
 
+def test_benchmark_passages_equal_the_longest_common_runs(spark):
+    rng = random.Random(13)
+    items = {k: _text(200 + k, rng.randrange(10, 70)).split() for k in range(12)}
+    texts = []
+    for k in range(150):
+        item = items[k % 12]
+        begin = rng.randrange(len(item))
+        texts.append(_text(300 + k, rng.choice([0, 5, 9000])).split() + item[begin:begin + rng.randrange(60)] + _text(500 + k, 30).split())
+    expected = set()
+    for doc_id, words in enumerate(texts):
+        for item_id, item in items.items():
+            runs, longest = [0] * (len(item) + 1), 0
+            for word in words:
+                runs = [0] + [runs[k] + 1 if word == item[k] else 0 for k in range(len(item))]
+                longest = max(longest, *runs)
+            windows = len(item) - 7
+            if longest - 7 >= min(windows / 2, 13):
+                expected.add((doc_id, item_id, longest - 7))
+    found = decontamination.contaminated(
+        spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(t)) for k, t in items.items()], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["windows"]) for r in found.collect()} == expected and len(expected) > 30
+
+
+def test_benchmark_items_in_texts_that_repeat_one_word(spark):
+    item = "ha " * 60 + "end of the joke"
+    assert _found(spark, item, ["ha " * 200_000, "ho " * 200_000, "ha " * 100_000 + "end of the joke", "ha ha"]) == {0, 2}
+
+
 def test_base_score_is_exact_and_the_model_beats_it_on_held_out_text(spark, docs, empty):
     chain = random.Random(2)
     lines = []
