@@ -4,6 +4,7 @@
     python -m authtrail run registry_backfill /data/capture --show 20
     python -m authtrail run ledger_backfill /data/capture --out /data/out/ledger
     python -m authtrail report accounts /data/audit
+    python -m authtrail takeover /data/old_registry /data/audit
 
 ``--out`` writes the result as Parquet to a new path. Job outputs that must be
 stored (snapshots, ledger, rejects, bookmarks) go under ``spark.checkpoint.dir``.
@@ -44,6 +45,9 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("store", help="folder given to the runs as --store")
     report.add_argument("--login", default="", help="login name to look up")
     report.add_argument("--show", type=int, default=20, help="rows to print")
+    takeover = sub.add_parser("takeover", help="start a new store from an older registry, before its first run")
+    takeover.add_argument("registry", help="Parquet folder with the identity columns, registered and updated")
+    takeover.add_argument("store", help="folder to give to the runs as --store")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -56,6 +60,10 @@ def main(argv: list[str] | None = None) -> None:
         spark = SparkSession.builder.appName(f"authtrail {args.name}").getOrCreate()
         reviews.stored_report(runs.TrackerStores(spark, args.store), args.name, args.login).show(args.show, truncate=80)
         return
+    if args.command == "takeover":
+        spark = SparkSession.builder.appName("authtrail takeover").getOrCreate()
+        print(runs.take_over_registry(spark.read.parquet(args.registry), runs.TrackerStores(spark, args.store)).count(), "identities taken over")
+        return
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'authtrail list'")
     if args.store and args.job not in ("track_logins", "track_failures"):

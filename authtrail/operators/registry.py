@@ -356,6 +356,19 @@ def registry_from_daily(daily: DataFrame, with_days: bool = False) -> DataFrame:
     )
 
 
+def registry_from_legacy(legacy: DataFrame) -> DataFrame:
+    """The registry from one that repeats identities and has no identity keys.
+
+    ``legacy`` has the identity columns and two times, ``registered`` and ``updated``. An
+    identity keeps its earliest registration, spelled as there, and the first update of its
+    latest updated day.
+    """
+    rows = legacy.select(*_SPELLED, "registered", "updated", F.to_date("updated").alias("updated_day"), identity_key_column().alias("identity_key"))
+    merged = rows.groupBy("identity_key").agg(
+        _pick_first(["registered"], _SPELLED).alias("f"), latest_day_first_login("updated_day", "updated").alias("l"))
+    return merged.select(*[F.col(f"f.{c}").alias(c) for c in _SPELLED], F.col("f.registered").alias("first_seen"), F.col("l.ts").alias("last_active"), "identity_key")
+
+
 def _batch_per_identity(daily: DataFrame, with_days: bool = False) -> DataFrame:
     """Per identity of a batch of daily candidates: earliest row and latest day's login."""
     first = F.min(F.struct(*[F.col(c) for c in ["event_timestamp", "file_name", "file_offset", *_SPELLED]]))

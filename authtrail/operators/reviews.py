@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from authtrail.functions.text import fold
 from authtrail.functions.times import hour_start
+from authtrail.operators.components import connected_components
 from authtrail.operators.logins import normalize_program
 from authtrail.operators.registry import identity_fingerprint, latest_day_first_login
 from authtrail.schemas import IDENTITY_TEXT, REGISTRY_COLUMNS
+from authtrail.sources.store import run_folder, write_table
 
 _IDENTITY = ["source_id", *IDENTITY_TEXT, "is_dac"]
 
+SYSTEM_DATABASES = ["master", "tempdb", "model", "msdb"]
+#: A client that uses databases on more servers than this is a shared tool, such as monitoring or backup.
+MOST_SERVERS = 3
+
 
 def database_usage(logins: DataFrame, databases: DataFrame) -> DataFrame:
     """Logins, client hosts and time range of every catalog database, also of unused ones.
@@ -35,6 +41,33 @@ def database_usage(logins: DataFrame, databases: DataFrame) -> DataFrame:
     )
 
 
+def database_move_groups(registry: DataFrame, databases: DataFrame) -> DataFrame:
+    """Which databases have to move together in a migration, because the same clients use them.
+
+    A client is a host, program and login name; its databases form one group, also across
+    servers, and groups with a database in common are one. Shared tools tie nothing together but
+    count as clients. Names are compared and shown without trailing spaces and in lower case;
+    system databases are left out, and a database that nobody uses is a group of its own.
+    ``move_group`` is the first database of the group, as server and name.
+
+    Each client's databases are tied to the first of them only, so there are no more ties than uses.
+    """
+    client = ["host_name", "program_name", "login_name"]
+    name = fold(F.col("db_name")).alias("db_name")
+    catalog = databases.select("source_id", name).where(~F.col("db_name").isin(SYSTEM_DATABASES)).distinct()
+    catalog = catalog.withColumn("database", F.concat_ws("/", "source_id", "db_name"))
+    uses = registry.select("source_id", name, *[fold(F.col(c)).alias(c) for c in client]).distinct().join(catalog, ["source_id", "db_name"])
+    uses = write_table(uses, run_folder(registry.sparkSession, "database-clients"))
+    applications = uses.groupBy(*client).agg(F.min("database").alias("a"), F.countDistinct("source_id").alias("servers")).where(F.col("servers") <= MOST_SERVERS)
+    tied = connected_components(uses.join(applications, client).select("a", F.col("database").alias("b")))
+    placed = catalog.join(tied.withColumnRenamed("node", "database"), "database", "left").withColumn("move_group", F.coalesce("component", "database"))
+    return (
+        placed.join(uses.groupBy("database").agg(F.count("*").alias("n_clients")), "database", "left")
+        .join(placed.groupBy("move_group").agg(F.count("*").alias("n_databases")), "move_group")
+        .select("source_id", "db_name", F.coalesce("n_clients", F.lit(0)).alias("n_clients"), "move_group", "n_databases")
+    )
+
+
 def account_report(registry: DataFrame, ledger: DataFrame) -> DataFrame:
     """Where each login name is used, since when, and how often it failed, over all servers.
 

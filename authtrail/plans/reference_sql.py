@@ -731,6 +731,20 @@ FROM server_databases d LEFT JOIN shredded s ON s.source_id = d.source_id AND s.
 GROUP BY d.source_id, d.database_id, d.db_name
 """
 
+DATABASE_MOVE_GROUPS_SQL = f"""
+WITH RECURSIVE {_REGISTRY_CTE},
+catalog AS (SELECT DISTINCT source_id, lower(rtrim(db_name)) AS db_name, source_id || '/' || lower(rtrim(db_name)) AS node
+            FROM server_databases WHERE lower(rtrim(db_name)) NOT IN ('master', 'tempdb', 'model', 'msdb')),
+uses AS (SELECT DISTINCT c.node, c.source_id, lower(rtrim(host_name)) || chr(1) || lower(rtrim(program_name)) || chr(1) || lower(rtrim(login_name)) AS client
+         FROM registry r JOIN catalog c ON c.source_id = r.source_id AND c.db_name = lower(rtrim(r.db_name))),
+tools AS (SELECT client FROM uses GROUP BY client HAVING count(DISTINCT source_id) > 3),
+ties AS (SELECT DISTINCT a.node AS a, b.node AS b FROM uses a JOIN uses b USING (client) WHERE client NOT IN (SELECT client FROM tools)),
+reached AS (SELECT node, node AS other FROM catalog UNION SELECT r.node, t.b FROM reached r JOIN ties t ON t.a = r.other),
+placed AS (SELECT node, min(other) AS move_group, count(*) AS n_databases FROM reached GROUP BY node)
+SELECT c.source_id, c.db_name, (SELECT count(*) FROM uses u WHERE u.node = c.node) AS n_clients, move_group, n_databases
+FROM catalog c JOIN placed USING (node)
+"""
+
 ACCOUNT_REPORT_SQL = f"""
 WITH {_REGISTRY_CTE}, {_LEDGER_CTE},
 used AS (SELECT lower(rtrim(login_name)) AS login_name, count(DISTINCT source_id) AS n_servers,

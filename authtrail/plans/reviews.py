@@ -27,6 +27,12 @@ def database_usage(spark: SparkSession, root: str) -> DataFrame:
     return rv.database_usage(shred.shred_logins(t.login_capture), t.databases)
 
 
+def database_move_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Which databases have to move together in a migration, because the same clients use them."""
+    t = Tables(spark, root)
+    return rv.database_move_groups(rg.registry_from_capture(t.login_capture, t.databases, t.rules), t.databases)
+
+
 def stored_account_report(spark: SparkSession, root: str) -> DataFrame:
     """Use and failures of each login name, from the registry and ledger that two backfills write."""
     return rv.account_report(registry_backfill(spark, root), ledger_backfill(spark, root))
@@ -90,4 +96,4 @@ def stored_report(stores: TrackerStores, name: str, login: str = "") -> DataFram
 STORED_REPORTS = ["recent_connections", "recent_failures", "registry_lookup_by_login", "ledger_lookup_by_login", "accounts"]
 
 #: Jobs of this module that take (spark, table folder).
-JOBS = ["database_usage", "stored_account_report", "failure_streaks", "registry_snapshot_diff", "registry_relabel", "capture_archive"]
+JOBS = ["database_usage", "database_move_groups", "stored_account_report", "failure_streaks", "registry_snapshot_diff", "registry_relabel", "capture_archive"]

@@ -82,6 +82,17 @@ class TrackerStores:
                 table.write(marks.filter(F.col("tracker") == tracker).select(*BOOKMARK_COLUMNS), 1)
 
 
+def take_over_registry(legacy: DataFrame, stores: TrackerStores) -> DataFrame:
+    """Start the registry of new stores from an older one; the next login run goes on from there.
+
+    ``legacy`` is as :func:`authtrail.operators.registry.registry_from_legacy` takes it. Stores
+    that have a registry already are left as they are, with an error.
+    """
+    if stores.registry.latest_version() is not None:
+        raise ValueError(f"{stores.folder} has a registry already")
+    return stores.registry.write(rg.registry_from_legacy(legacy), 0)
+
+
 def _counts(df: DataFrame, stage: str) -> DataFrame:
     return df.groupBy("source_id").agg(F.count("*").alias("n_rows")).withColumn("stage", F.lit(stage))
 

@@ -39,6 +39,7 @@ CASES = [
     (runs.track_logins, sql.TRACK_LOGINS_SQL),
     (runs.track_failures, sql.TRACK_FAILURES_SQL),
     (reviews.database_usage, sql.DATABASE_USAGE_SQL),
+    (reviews.database_move_groups, sql.DATABASE_MOVE_GROUPS_SQL),
     (reviews.stored_account_report, sql.ACCOUNT_REPORT_SQL),
     (reviews.failure_streaks, sql.FAILURE_STREAKS_SQL),
     (reviews.registry_snapshot_diff, sql.REGISTRY_SNAPSHOT_DIFF_SQL),
