@@ -75,7 +75,14 @@ _STOP[list(b".!?:;|\"'()")] = True
 _INNER = np.ones(256, bool)
 _INNER[list(b"\"'`.,:;!?()[]{}*_")] = False
 #: Quotation marks that count as the plain ones.
-_QUOTES = "“”„«»‘’‚", "\"\"\"\"\"'''"
+_QUOTES = str.maketrans("“”„«»‘’‚", "\"\"\"\"\"'''")
+#: Texts that are turned to lower case at a time.
+LOWERED_TEXTS = 500
+
+
+def _lowered(column: pa.Array, plain_quotes: bool = False) -> pa.Array:
+    texts = (text and text.decode("utf-8", "replace").lower() for text in column.cast(pa.binary()).to_pylist())
+    return pa.array([text.translate(_QUOTES) if text and plain_quotes else text or None for text in texts], pa.string())
 
 
 def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -175,31 +182,30 @@ def _window_table(texts: DataFrame, wanted: np.ndarray | None, lengths: tuple[in
     """
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
-    def windows(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    def windows(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         having = set()
-        for column, readings in ((1, (INSIDE, CAPITALS)), (2, (LOWERED,))):
-            for found in _windows(batch.column(column), readings, shared.value):
+        for column, readings in ((texts, (INSIDE, CAPITALS)), (_lowered(texts), (LOWERED,))):
+            for found in _windows(column, readings, shared.value):
                 having.add(found[0])
                 yield found
         if lengths:
-            yield from _exact_windows(batch.column(3), lengths, shared.value)
+            yield from _exact_windows(_lowered(texts, plain_quotes=True), lengths, shared.value)
         elif shared.value is None:
-            for row in set(range(len(batch))) - having:
-                for found in _exact_windows(batch.column(3).slice(row, 1), None, None):
+            for row in set(range(len(texts))) - having:
+                for found in _exact_windows(_lowered(texts.slice(row, 1), plain_quotes=True), None, None):
                     yield row, *found[1:]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, reading, position, word, window, slots in windows(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch.column(0)[row], len(window)), pa.repeat(pa.scalar(reading, pa.int32()), len(window)),
-                     pa.array(position.astype(np.int64)), pa.array(word.astype(np.int64)), pa.array(window.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW_WORDS, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))],
-                    ["id", "reading", "position", "word", "window", "slots"])
-
-    lower = F.lower("text")
-    columns = [lower, F.translate(lower, *_QUOTES)] if lengths or wanted is None else [lower]
-    return texts.select("*", *columns).mapInArrow(cut, "id long, reading int, position long, word long, window long, slots array<long>")
+            for part in (batch.slice(begin, LOWERED_TEXTS) for begin in range(0, len(batch), LOWERED_TEXTS)):
+                for row, reading, position, word, window, slots in windows(part.column(1)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(part.column(0)[row], len(window)), pa.repeat(pa.scalar(reading, pa.int32()), len(window)),
+                         pa.array(position.astype(np.int64)), pa.array(word.astype(np.int64)), pa.array(window.view(np.int64)),
+                         pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW_WORDS, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))],
+                        ["id", "reading", "position", "word", "window", "slots"])
+
+    return texts.mapInArrow(cut, "id long, reading int, position long, word long, window long, slots array<long>")
 
 
 def _chains(at: np.ndarray, position: np.ndarray) -> Iterator[np.ndarray]:
