@@ -79,6 +79,28 @@ def test_large_groups_that_share_a_passage_stay_apart(spark, monkeypatch):
     assert {r[0]: (r[1], r[2]) for r in near_duplicates.near_duplicate_groups(docs).collect()} == expected
 
 
+def test_sketches_rule_out_different_sets_and_never_similar_ones():
+    numbers = np.random.default_rng(5)
+    for size in (1, 5, 63, 64, 65, 130, 500, 3000):
+        shingles = numbers.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+        for shared in {0, size // 2, size * 9 // 10, size}:
+            x, y = shingles[:size], shingles[size - shared:2 * size - shared]
+            least = near_duplicates.least_difference(near_duplicates.sketch(x), near_duplicates.sketch(y))
+            assert least <= len(np.setxor1d(x, y))
+            if size >= 63 and not shared:
+                assert least > near_duplicates._most_difference(size, size)
+        half = shingles[:size + size // 5]
+        assert near_duplicates.least_difference(near_duplicates.sketch(half), near_duplicates.sketch(shingles[:size])) <= size // 5
+
+
+def test_near_copies_are_connected_without_comparing_all_their_pairs(spark):
+    copies = [(k, _text(4, 200) + f" copy{k}") for k in range(24)]
+    pairs = [(a, b) for a in range(24) for b in range(a + 1, 24)]
+    links = near_duplicates._confirmed(spark.createDataFrame(pairs, "a long, b long"), spark.createDataFrame(copies, "id long, text string"))
+    assert links.count() == 23
+    assert {r["component"] for r in near_duplicates.connected_components(links).collect()} == {0}
+
+
 def test_small_sets_share_a_subset_whenever_they_are_similar():
     for a in range(1, 15):
         for b in range(a, 15):
