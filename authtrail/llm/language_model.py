@@ -43,13 +43,16 @@ SMOOTHING = 0.1
 #: Words whose counts every task holds (16 bytes each); the rest are joined.
 HELD_WORDS = 1 << 18
 
+#: Bytes with ASCII letters in lower case: spellings of one word share its class.
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
 Parameters = dict[str, np.ndarray]
 
 
 def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and shared class of every token, the ends of texts included, and where each text starts."""
     starts, ends, first = word_bounds(data, bounds)
-    last = np.where(ends - starts > 1, data[ends - 2], 0).astype(np.int32) * 31 + data[ends - 1]
+    last = np.where(ends - starts > 1, _LOWER[data[ends - 2]], 0).astype(np.int32) * 31 + _LOWER[data[ends - 1]]
     hashes = np.insert(hash_words(data, starts, ends), first[1:], np.uint64(END_HASH)).view(np.int64)
     shared = np.insert(OWN_CLASSES + last % SHARED_CLASSES, first[1:], END)
     return hashes, shared, first + np.arange(len(first))

@@ -241,6 +241,16 @@ def test_base_score_is_exact_and_the_model_beats_it_on_held_out_text(spark, docs
     assert language_model.scored(empty, texts).count() == 0
 
 
+def test_capital_letters_make_no_word_of_their_own(spark):
+    upper, lower = (spark.createDataFrame([(k, text)], "doc_id long, text string") for k, text in enumerate(("It IS so", "it is so it")))
+    counts = Counter({"it": 3, "is": 2, "so": 2, "": 2})
+    for r in language_model.scored(upper.union(lower), upper.union(lower)).collect():
+        words = ["it", "is", "so", *["it"] * r["doc_id"], ""]
+        expected = sum(math.log10((counts[w] + 0.1) / (9 + 0.1 * 5)) for w in words)
+        assert r["n_known"] == r["n_tokens"] == len(words) and r["train_tokens"] == 9
+        assert math.isclose(r["base_score"], expected, rel_tol=1e-9)
+
+
 def test_probabilities_of_all_next_classes_add_up_to_one():
     parameters = language_model.new_parameters(np.arange(language_model.CLASSES))
     sums = language_model.log_sums(parameters)
