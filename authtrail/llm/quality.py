@@ -8,9 +8,10 @@ of its language get.
 
 Counting and smoothing are joins of tables sharded by n-gram: every order's counts meet the
 totals of their histories and the probabilities of the next lower order. All letters of all
-scripts are told apart. The finished model has as many rows as the training documents, whose
-number is bounded, have different n-grams. Every task holds it and looks up the n-grams of its
-documents in place, so no n-gram of the corpus is ever shuffled.
+scripts are told apart. Half of the trusted documents are counted, the other half set the
+thresholds. The finished model has a row for every different n-gram counted; their number depends
+on the languages and soon hardly grows with the documents. Every task holds it and looks up the
+n-grams of its documents in place, so those of the other documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -23,12 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authtrail.llm.tables import sample_of, stored
+from authtrail.llm.tables import stored
 from authtrail.llm.words import hash_ngrams
 
 ORDER = 4
-#: Trusted documents that the model is trained on, about; the others set the thresholds.
-TRAINING_DOCUMENTS = 20_000
 #: Share of trusted documents of a language that a threshold accepts.
 ACCEPTED_SHARE = 0.999
 #: Trusted documents a language needs for a threshold of its own.
@@ -132,7 +131,7 @@ def train(trusted: DataFrame) -> Model:
         level = level.join(histories, "history").select("gram", ((F.col("n") - taken) / F.col("total") + F.col("spare") * below).alias("p"))
         lower = stored(level, "letter-model")
         for part, rows in ((model.grams, lower), (model.histories, histories.select("history", "spare"))):
-            table = rows.toArrow()  # bounded by the training documents
+            table = rows.toArrow()  # bounded by the runs of letters that occur in the languages
             keys, values = table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
             order = np.argsort(keys)
             part.append((keys[order], np.log(np.maximum(values[order], 1e-9)).astype(np.float32)))
@@ -190,11 +189,11 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     is everything when no trusted document has text.
     """
     trusted = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
-    half = trusted.where(F.pmod(F.hash("doc_id"), F.lit(2)) == 0)
-    training = F.broadcast(stored(sample_of(half, "doc_id", TRAINING_DOCUMENTS), "trusted"))  # about TRAINING_DOCUMENTS ids
-    scores = stored(log_likelihood(docs, train(docs.join(training, "doc_id", "left_semi"))), "log-likelihood")
+    counted = F.pmod(F.hash(F.col("doc_id").cast("long")), F.lit(2)) == 0
+    training = stored(trusted.where(counted), "trusted")
+    scores = stored(log_likelihood(docs, train(docs.where(counted).join(training, "doc_id", "left_semi"))), "log-likelihood")
 
-    held_out = trusted.join(training, "doc_id", "left_anti")
+    held_out = trusted.where(~counted)
     reference = scores.where("symbols > 0").join(held_out, "doc_id", "left_semi")
     average = reference.agg(F.try_divide(F.sum("log_p"), F.sum("symbols"))).first()[0] or 0.0
     perplexity: Column = F.exp(-(F.col("log_p") + PRIOR_SYMBOLS * average) / (F.col("symbols") + PRIOR_SYMBOLS))

@@ -274,6 +274,19 @@ def test_quality_rejects_what_does_not_read_like_trusted_text(spark, empty):
     assert all(r["accepted"] for r in quality.judged(docs, labels.limit(0)).collect())
 
 
+def test_every_trusted_document_is_counted_or_sets_the_thresholds(spark, monkeypatch):
+    train, counted = quality.train, []
+
+    def counting(trusted):
+        counted.append(trusted.count())
+        return train(trusted.limit(50))
+
+    monkeypatch.setattr(quality, "train", counting)
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('text ', id) as text", "'en' as lang")
+    quality.judged(docs, docs.selectExpr("doc_id", "1 as quality"))
+    assert counted == [docs.where("pmod(hash(doc_id), 2) = 0").count()] and 29_000 < counted[0] < 31_000
+
+
 def _smoothed(texts, order):
     """Interpolated modified Kneser-Ney by plain dictionaries: a function from (history, letter) to its probability."""
     levels = {order: Counter(t[k:k + order] for t in texts for k in range(len(t) - order + 1))}
