@@ -38,3 +38,18 @@ def test_scheduled_runs_end_where_a_backfill_does(spark):
     for r in rows:
         read[r["run_number"], r["tracker"]] += r["rows_read"]
     assert all(read[2, t] < spark.read.parquet(f"{root}/{c}.parquet").count() for t, c in (("logins", "login_capture"), ("failures", "failure_capture")))
+
+
+def test_a_run_parses_every_payload_once(spark, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    for module, name in ((runs.rg, "classify_logins"), (runs.fl, "candidate_failures")):
+        monkeypatch.setattr(module, name, lambda raw, *others, parse=getattr(module, name): parse(raw.mapInArrow(count, raw.schema), *others))
+    for run in (runs._login_run, runs._failure_run):
+        before = parsed.value
+        assert run(spark, data_dir("odd"))[1].batch.count() == parsed.value - before > 0
