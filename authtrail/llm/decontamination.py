@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authtrail.llm.tables import stored
+from authtrail.llm.tables import stored, without_ids
 from authtrail.llm.words import hash_ngrams, hash_words, text_chunks, word_bounds
 
 WINDOW_WORDS = 8
@@ -371,7 +371,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their columns unchanged. Rows without an id stay."""
     found = stored(contaminated(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, found)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authtrail.llm.tables import stored
+from authtrail.llm.tables import stored, with_ids, without_ids
 from authtrail.llm.words import hash_ngrams
 
 ORDER = 4
@@ -191,7 +191,7 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
     counted = F.pmod(F.hash(F.col("doc_id").cast("long")), F.lit(2)) == 0
     training = stored(trusted.where(counted), "trusted")
-    scores = stored(log_likelihood(docs, train(docs.where(counted).join(training, "doc_id", "left_semi"))), "log-likelihood")
+    scores = stored(log_likelihood(docs, train(with_ids(docs.where(counted), training))), "log-likelihood")
 
     held_out = trusted.where(~counted)
     reference = scores.where("symbols > 0").join(held_out, "doc_id", "left_semi")
@@ -215,7 +215,7 @@ def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Of several texts under one id, all stay if one is accepted.
     """
     rejected = stored(judged(docs, labels).groupBy("doc_id").agg(F.bool_or("accepted").alias("accepted")).where("not accepted"), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, rejected)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from authtrail.llm import decontamination, language_model, mixing, near_duplicates, quality, sharding, token_lengths
+from authtrail.llm import decontamination, language_model, mixing, near_duplicates, quality, sharding, tables, token_lengths
 
 WORDS = [f"{a}{b}{c}" for a in ("ba", "ko", "ri", "tu") for b in ("n", "s", "ll") for c in ("a", "e", "o", "um")]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shingles string"
@@ -352,6 +353,30 @@ def test_columns_of_any_name_survive_mixing_and_sharding_and_full_repeats_go(spa
     assert near_duplicates.without_near_duplicates(docs).count() == 12
 
 
+def test_rows_are_picked_by_id_exactly_however_few_marks_there_are(spark, monkeypatch):
+    rows = spark.createDataFrame([(k % 50 if k % 9 else None, k) for k in range(120)], "doc_id int, n int")
+    ids = spark.createDataFrame([(k,) for k in [*range(0, 80, 3), None, 3]], "doc_id long")
+    wanted = {k for k in range(120) if k % 9 and k % 50 % 3 == 0}
+    for marks in (1, 7, 1 << 22):
+        monkeypatch.setattr(tables, "ID_MARKS", marks)
+        assert sorted(r["n"] for r in tables.with_ids(rows, ids).collect()) == sorted(wanted)
+        assert sorted(r["n"] for r in tables.without_ids(rows, ids).collect()) == sorted(set(range(120)) - wanted)
+
+
+def test_documents_without_copies_are_not_moved(spark):
+    """Each row names the partition that it was made in, and joins may not broadcast."""
+    made = spark.range(0, 400, 1, 4).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 9, "the same few words in many rows").otherwise(
+        F.concat_ws(" ", *[F.hash("id", F.lit(k)) for k in range(12)])).alias("text"), F.spark_partition_id().alias("made_in"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = near_duplicates.without_near_duplicates(made).select("doc_id", "made_in", F.spark_partition_id().alias("found_in")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(r["doc_id"] for r in kept) == [k for k in range(400) if k % 10 != 9 or k == 9]
+    assert sum(r["made_in"] == r["found_in"] for r in kept) >= 355
+
+
 def test_context_limits_equal_direct_counts(spark, docs, empty):
     lengths = [0, 0, 3, 5, 5, 2000, 70_000]
     rows = token_lengths.context_limits(spark.createDataFrame([(n,) for n in lengths], "tokens long")).collect()
